@@ -25,12 +25,17 @@ def dedupe_prediction_log(log: DataFrame) -> DataFrame:
             .select(*[F.col(f"r.{c}").alias(c) for c in LOG_COLUMNS], "n_writes"))
 
 
-def is_correct(label: Column = F.col("label"), prediction: Column = F.col("prediction")) -> Column:
+def is_correct(label: Column | None = None, prediction: Column | None = None) -> Column:
+    """True when a non-null label equals a non-null prediction; never null."""
+    label = F.col("label") if label is None else label
+    prediction = F.col("prediction") if prediction is None else prediction
     return F.coalesce(label.isNotNull() & prediction.isNotNull() & (label.cast("double") == prediction), F.lit(False))
 
 
-def score(label: Column = F.col("label"), prediction: Column = F.col("prediction")) -> Column:
+def score(label: Column | None = None, prediction: Column | None = None) -> Column:
     """1.0 when prediction equals label, 0.0 when both are set and differ, else null."""
+    label = F.col("label") if label is None else label
+    prediction = F.col("prediction") if prediction is None else prediction
     return F.when(label.isNull() | prediction.isNull(), F.lit(None).cast("double")) \
         .when(label.cast("double") == prediction, F.lit(1.0)).otherwise(F.lit(0.0))
 
