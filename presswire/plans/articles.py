@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswire.functions import text as T
-from presswire.functions.language import detect_language, is_english
+from presswire.functions import language as LG
 from presswire.operators import articles as A
 from presswire.operators import labels as L
 from presswire.plans import sql_parts as S
@@ -182,12 +182,12 @@ def detect_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_language_column(docs: DataFrame):
-    return detect_language(F.col("text")).alias("lang")
+    return LG.detect_language(docs["text"]).alias("lang")
 
 
 def filter_english_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Current articles written in English, judged on headline followed by body."""
-    return complete_articles(spark, folder).where(is_english(F.col("text"))).select("article_id", "section")
+    return complete_articles(spark, folder).where(LG.is_english(F.col("text"))).select("article_id", "section")
 
 
 def fold_to_ascii(spark: SparkSession, folder: str) -> DataFrame:

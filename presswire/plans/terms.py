@@ -1 +1,53 @@
-"""placeholder"""
+"""Term and feature jobs over cleaned article text (no language filter)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from presswire.operators import features as FE
+from presswire.operators import terms as TM
+from presswire.plans.corpus import TRAIN_RANGE, clean, complete_articles, in_range, lexicon_entries
+
+
+def tokenized_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Current articles with headline and body, their section and word arrays."""
+    arts = complete_articles(spark, folder)
+    return clean(arts, lexicon_entries(spark, folder)).select("article_id", "section", "published_at", "words")
+
+
+def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences and article counts of each cleaned term per section."""
+    return TM.term_frequencies(tokenized_articles(spark, folder))
+
+
+def top_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most frequent cleaned terms of each section."""
+    return TM.top_terms(term_frequencies(spark, folder), k).select("section", "rank", "term", "n", "n_docs")
+
+
+def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms holding at least half a percent of all words, with their counts."""
+    tokens = tokenized_articles(spark, folder).select("words").persist()
+    return TM.heavy_hitters(tokens)
+
+
+def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct cleaned terms per section."""
+    return TM.distinct_terms_estimate(tokenized_articles(spark, folder))
+
+
+def hashed_term_frequency(spark: SparkSession, folder: str, num_features: int = 1000) -> DataFrame:
+    """Per article, word counts in each of ``num_features`` hash buckets."""
+    return FE.hashed_term_frequency(tokenized_articles(spark, folder), num_features)
+
+
+def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed counts weighted by idf over all articles (minimum document frequency 3)."""
+    tokens = tokenized_articles(spark, folder).persist()
+    counts = FE.hashed_term_frequency(tokens, 1000).persist()
+    idf = FE.idf_weights(spark, counts, tokens.count(), 1000)
+    return FE.tf_idf(counts, idf)
+
+
+def training_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return in_range(tokenized_articles(spark, folder), TRAIN_RANGE)
