@@ -253,3 +253,13 @@ def model_round_trip(spark: SparkSession, folder: str, kind: str = "naive_bayes"
         "article_id", F.col("prediction").alias("prediction_loaded"))
     return saved.join(loaded, "article_id", "full")
 
+
+
+def fit_and_save(spark: SparkSession, folder: str, kind: str = "naive_bayes", num_features: int = 1000,
+                 path: str | None = None) -> str:
+    """Fit one classifier with the default settings on the training corpus and save it; returns the path."""
+    corpus, dictionary = training_corpus(spark, folder)
+    trained = C.fit_classifier(corpus, kind, num_features)
+    target = path or f"{run_dir(spark, 'models')}/{kind}"
+    save_model(trained, target, dictionary, lexicon(spark, folder), {"train_range": list(TRAIN_RANGE)})
+    return target
