@@ -57,7 +57,7 @@ def _member_of(words):
 def language_scores(col: Column) -> dict[str, Column]:
     """Score of each language for the text in ``col`` (case-insensitive)."""
     lowered = F.lower(col)
-    tokens = F.regexp_extract_all(lowered, F.lit("\\p{L}+"), 0)
+    tokens = F.split(lowered, "[^\\p{L}]+")
     vocab = _vocabularies()
     return {code: F.size(F.filter(tokens, _member_of(vocab[code]))) * STOP_WORD_WEIGHT
             + F.regexp_count(lowered, F.lit(LETTER_CUES[code])) * CUE_WEIGHT
@@ -65,14 +65,17 @@ def language_scores(col: Column) -> dict[str, Column]:
 
 
 def detect_language(col: Column) -> Column:
-    """Code of the most likely language among en, fr, de, es, or ``und``."""
+    """Code of the most likely language among en, fr, de, es, or ``und``.
+
+    One ``greatest`` over (score, order, code) candidates evaluates every
+    score once.  The ``und`` candidate scores 0 but ranks first among
+    equals, so it wins exactly when no language scores anything.
+    """
     scores = language_scores(col)
     ranked = [F.struct(score.alias("n"), F.lit(-i).alias("order"), F.lit(code).alias("code"))
               for i, (code, score) in enumerate(scores.items())]
-    best = F.greatest(*ranked)
-    return (F.when(col.isNull(), F.lit(UNDETERMINED))
-            .when(best["n"] > 0, best["code"])
-            .otherwise(F.lit(UNDETERMINED)))
+    undetermined = F.struct(F.lit(0).alias("n"), F.lit(1).alias("order"), F.lit(UNDETERMINED).alias("code"))
+    return F.when(col.isNull(), F.lit(UNDETERMINED)).otherwise(F.greatest(*ranked, undetermined)["code"])
 
 
 def is_english(col: Column) -> Column:

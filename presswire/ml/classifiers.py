@@ -40,7 +40,7 @@ DEFAULT_PARAMS = {
     "naive_bayes": {"smoothing": 1.0},
     "logistic_regression": {"reg_param": 0.1, "max_iter": 10},
     "random_forest": {"num_trees": 3, "max_depth": 5, "seed": FOREST_SEED},
-    "linear_svm": {"reg_param": 0.1, "max_iter": 100},
+    "linear_svm": {"reg_param": 0.1, "max_iter": 30},
 }
 
 
@@ -111,16 +111,29 @@ def with_label_index(df: DataFrame, labels: list[int], label_col: str = "label")
                          .cast("double"))
 
 
+# Rows per training partition: iterative solvers run one Spark job per
+# iteration, so tiny partitions only add scheduling overhead.
+ROWS_PER_PARTITION = 50_000
+
+
 def stable_order(df: DataFrame, key: str = "article_id", partitions: int | None = None) -> DataFrame:
-    """Deterministic partitioning and row order, so seeded fits repeat exactly."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n, key).sortWithinPartitions(key)
+    """Deterministic partitioning and row order, so seeded fits repeat exactly.
+
+    The partition count grows with the rows, up to the cluster's parallelism.
+    """
+    if partitions is None:
+        rows = df.count()
+        partitions = max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def fit_classifier(train: DataFrame, kind: str, num_features: int = 1000, params: dict | None = None,
                    weighting: str = "tfidf", key: str = "article_id") -> TrainedClassifier:
     """Fit one pipeline on rows with ``cleaned_text`` and ``label``."""
     labels = class_labels(train)
-    rows = with_label_index(stable_order(train.select(key, "cleaned_text", "label"), key), labels)
-    model = make_pipeline(kind, num_features, weighting, params).fit(rows)
+    rows = with_label_index(stable_order(train.select(key, "cleaned_text", "label"), key), labels).persist()
+    try:
+        model = make_pipeline(kind, num_features, weighting, params).fit(rows)
+    finally:
+        rows.unpersist()
     return TrainedClassifier(kind, model, labels, num_features, {**DEFAULT_PARAMS[kind], **(params or {})})
