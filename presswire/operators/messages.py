@@ -35,14 +35,15 @@ def with_reasons(decoded: DataFrame, codes: DataFrame) -> DataFrame:
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """Keep the earliest send of each distinct value, by (timestamp, partition, offset).
 
-    Null values are all kept.  Grouping on the value bytes is exact; the
-    aggregation pre-reduces per map task, so a value resent many times is
-    not gathered row by row.
+    Messages with a null value are all kept (once per topic position).  One
+    aggregation does both: non-null values group by the value bytes, null
+    values by their (topic, partition, offset), so repeated deliveries and
+    resends collapse in a single shuffle, pre-reduced on the map side.
     """
-    distinct = distinct_messages(messages)
+    position = F.when(F.col("value").isNull(), F.struct(*MESSAGE_KEY))
     earliest = F.min_by(F.struct(*MESSAGE_COLUMNS), F.struct("timestamp", "partition", "offset"))
-    kept = distinct.where(F.col("value").isNotNull()).groupBy("value").agg(earliest.alias("m")).select("m.*")
-    return kept.unionByName(distinct.where(F.col("value").isNull()).select(*MESSAGE_COLUMNS))
+    return messages.groupBy(F.col("value").alias("_value"), position.alias("_position")) \
+        .agg(earliest.alias("m")).select("m.*")
 
 
 def resent_messages(messages: DataFrame) -> DataFrame:

@@ -197,6 +197,11 @@ def fold_to_ascii(spark: SparkSession, folder: str) -> DataFrame:
         T.fold_to_ascii(F.col("body")).alias("body"))
 
 
+FOLD_TO_ASCII_SQL = "WITH" + S.CURRENT_ARTICLES + """
+SELECT article_id, """ + S.fold_sql("headline") + """ AS headline, """ + S.fold_sql("body") + """ AS body
+FROM current_articles"""
+
+
 def _composed(spark: SparkSession, folder: str) -> DataFrame:
     return A.compose_article_text(current_articles(spark, folder)).where(F.col("text").isNotNull())
 
@@ -206,12 +211,20 @@ def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     return _composed(spark, folder).select("article_id", T.normalize_text(F.col("text")).alias("normalized"))
 
 
+NORMALIZE_TEXT_SQL = "WITH" + S.CLEANED_TEXT + """
+SELECT article_id, normalized FROM cleaned"""
+
+
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized article text without English stop words."""
     return _composed(spark, folder).select(
         "article_id", T.remove_stop_words(T.normalize_text(F.col("text"))).alias("text"))
 
 
+REMOVE_STOP_WORDS_SQL = "WITH" + S.CLEANED_TEXT + """
+SELECT article_id, stopped_text AS text FROM cleaned"""
+
+
 def lemmatize_words(spark: SparkSession, folder: str) -> DataFrame:
     """Stop-word-free article text with each word replaced by its lemma."""
     entries = lexicon_entries(spark, folder)
@@ -219,6 +232,10 @@ def lemmatize_words(spark: SparkSession, folder: str) -> DataFrame:
         "article_id", T.lemmatize_words(T.remove_stop_words(T.normalize_text(F.col("text"))), entries).alias("text"))
 
 
+LEMMATIZE_WORDS_SQL = "WITH" + S.CLEANED_TEXT + """
+SELECT article_id, cleaned_text AS text FROM cleaned"""
+
+
 def preprocess_text(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned text that training and scoring share."""
     entries = lexicon_entries(spark, folder)
@@ -226,11 +243,19 @@ def preprocess_text(spark: SparkSession, folder: str) -> DataFrame:
         "article_id", T.preprocess_text(F.col("text"), entries).alias("cleaned_text"))
 
 
+PREPROCESS_TEXT_SQL = "WITH" + S.CLEANED_TEXT + """
+SELECT article_id, cleaned_text FROM cleaned"""
+
+
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
     """The word array of each article's cleaned text."""
     return preprocess_text(spark, folder).select("article_id", T.tokenize_words(F.col("cleaned_text")).alias("words"))
 
 
+TOKENIZE_WORDS_SQL = "WITH" + S.CLEANED_TEXT + """
+SELECT article_id, words FROM tokens"""
+
+
 def build_section_labels(spark: SparkSession, folder: str, from_date: str = TRAIN_RANGE[0],
                          to_date: str = TRAIN_RANGE[1]) -> DataFrame:
     """The label dictionary of the training range: sections numbered by their newest article."""

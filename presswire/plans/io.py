@@ -67,7 +67,6 @@ def publish_article_messages(spark: SparkSession, folder: str, from_date: str =
         "article_id", "published_at", F.encode("article_id", "UTF-8").alias("key"),
         F.encode(encode_record(F.col("label"), F.concat("headline", "body")), "UTF-8").alias("value"))
     target = path or f"{run_dir(spark, 'publish')}/messages"
-    records = records.persist()
     publish(records, fmt, target if fmt != "kafka" else None, **options)
     return records
 
@@ -84,6 +83,6 @@ def index_prediction_documents(spark: SparkSession, folder: str, path: str | Non
                                replace: bool = False) -> DataFrame:
     """Deduplicated predictions as JSON documents with stable ids, written one per line."""
     utc(spark)
-    docs = prediction_documents(deduped(spark, folder), score()).persist()
+    docs = prediction_documents(deduped(spark, folder), score())
     write_documents(docs, path or f"{run_dir(spark, 'index')}/documents", replace=replace)
     return docs

@@ -1,8 +1,38 @@
 """Common table expressions shared by the DuckDB statements of the jobs.
 
-DuckDB reads the same Parquet files as views named after the tables.
+DuckDB reads the same Parquet files as views named after the tables.  The
+text-cleaning statements are built from the same fold table, punctuation
+and stop list as the Spark expressions, so they state the cleaning rules
+independently of Spark's implementation.
 """
 
+from presswire.functions.stopwords import ENGLISH_STOP_WORDS
+from presswire.functions.text import _EXPANSIONS, ASCII_PUNCTUATION, FOLD_TABLE
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _fold_sql(expr: str) -> str:
+    out = f"translate({expr}, {_quote(''.join(FOLD_TABLE))}, {_quote(''.join(FOLD_TABLE.values()))})"
+    for src, dst in _EXPANSIONS.items():
+        out = f"replace({out}, {_quote(src)}, {_quote(dst)})"
+    return out
+
+
+WHITESPACE_SQL = "'[\\t-\\r\\x1c-\\x20]+'"
+STOP_LIST_SQL = "[" + ", ".join(_quote(w) for w in ENGLISH_STOP_WORDS) + "]"
+
+
+def normalize_sql(expr: str) -> str:
+    digits_and_punct = ASCII_PUNCTUATION + "0123456789"
+    return f"translate(lower({_fold_sql(expr)}), {_quote(digits_and_punct)}, {_quote(' ' * len(ASCII_PUNCTUATION))})"
+
+
+def fold_sql(expr: str) -> str:
+    return _fold_sql(expr)
+
 ARTICLE_ROWS = """
 article_rows AS (
     SELECT page_id, fetched_at, position::INTEGER AS position,
@@ -66,3 +96,33 @@ deduped_log AS (
           FROM prediction_log)
     WHERE rn = 1
 )"""
+
+
+CLEANED_TEXT = CURRENT_ARTICLES + """,
+composed AS (
+    SELECT article_id, section, headline || body AS text FROM current_articles
+    WHERE headline IS NOT NULL AND body IS NOT NULL
+),
+normalized AS (SELECT article_id, section, """ + normalize_sql("text") + """ AS normalized FROM composed),
+stopped AS (
+    SELECT article_id, section, normalized,
+           list_filter(regexp_split_to_array(normalized, """ + WHITESPACE_SQL + """),
+                       lambda x: x <> '' AND NOT list_contains(""" + STOP_LIST_SQL + """, x)) AS kept
+    FROM normalized
+),
+lexicon AS (SELECT word, min(lemma) AS lemma FROM lemma_lexicon GROUP BY word),
+positions AS (SELECT article_id, unnest(kept) AS w, generate_subscripts(kept, 1) AS i FROM stopped),
+lemmatized AS (
+    SELECT p.article_id, string_agg(coalesce(l.lemma, p.w), ' ' ORDER BY p.i) AS t
+    FROM positions p LEFT JOIN lexicon l ON l.word = p.w GROUP BY p.article_id
+),
+cleaned AS (
+    SELECT s.article_id, s.section, s.normalized, array_to_string(s.kept, ' ') AS stopped_text,
+           coalesce(m.t, '') AS cleaned_text
+    FROM stopped s LEFT JOIN lemmatized m USING (article_id)
+),
+tokens AS (
+    SELECT article_id, section, cleaned_text,
+           list_filter(regexp_split_to_array(lower(cleaned_text), """ + WHITESPACE_SQL + """), lambda x: x <> '') AS words
+    FROM cleaned
+)"""

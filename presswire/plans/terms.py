@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presswire.operators import features as FE
 from presswire.operators import terms as TM
+from presswire.plans import sql_parts as S
 from presswire.plans.corpus import TRAIN_RANGE, clean, complete_articles, in_range, lexicon_entries
 
 
@@ -20,15 +21,31 @@ def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return TM.term_frequencies(tokenized_articles(spark, folder))
 
 
+TERM_FREQUENCIES_SQL = "WITH" + S.CLEANED_TEXT + """,
+term_rows AS (SELECT article_id, section, unnest(words) AS term FROM tokens WHERE section IS NOT NULL)
+SELECT section, term, count(*)::BIGINT AS n, count(DISTINCT article_id)::BIGINT AS n_docs
+FROM term_rows GROUP BY ALL"""
+
+
 def top_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most frequent cleaned terms of each section."""
     return TM.top_terms(term_frequencies(spark, folder), k).select("section", "rank", "term", "n", "n_docs")
 
 
+TOP_TERMS_SQL = "WITH" + S.CLEANED_TEXT + """,
+term_rows AS (SELECT article_id, section, unnest(words) AS term FROM tokens WHERE section IS NOT NULL),
+freq AS (SELECT section, term, count(*)::BIGINT AS n, count(DISTINCT article_id)::BIGINT AS n_docs
+         FROM term_rows GROUP BY ALL)
+SELECT * FROM (
+    SELECT section, row_number() OVER (PARTITION BY section ORDER BY n DESC, n_docs DESC, term ASC)::INTEGER AS rank,
+           term, n, n_docs
+    FROM freq)
+WHERE rank <= 10"""
+
+
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Terms holding at least half a percent of all words, with their counts."""
-    tokens = tokenized_articles(spark, folder).select("words").persist()
-    return TM.heavy_hitters(tokens)
+    return TM.heavy_hitters(tokenized_articles(spark, folder).select("words"))
 
 
 def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +60,8 @@ def hashed_term_frequency(spark: SparkSession, folder: str, num_features: int =
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed counts weighted by idf over all articles (minimum document frequency 3)."""
-    tokens = tokenized_articles(spark, folder).persist()
-    counts = FE.hashed_term_frequency(tokens, 1000).persist()
-    idf = FE.idf_weights(spark, counts, tokens.count(), 1000)
+    counts = FE.hashed_term_frequency(tokenized_articles(spark, folder), 1000)
+    idf = FE.idf_weights(spark, counts, complete_articles(spark, folder).count(), 1000)
     return FE.tf_idf(counts, idf)
 
 

@@ -9,6 +9,8 @@ later range, limited to sections the dictionary knows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,19 +35,38 @@ def training_corpus(spark: SparkSession, folder: str, english: bool = True,
                     train_range=TRAIN_RANGE) -> tuple[DataFrame, DataFrame]:
     """(corpus, dictionary): cleaned training rows with labels, and the label dictionary.
 
-    The corpus is persisted: tuning reads it once per fit.
+    Both are persisted, since fitting and tuning read the corpus many times;
+    use ``training_data`` to have them released when the job is done.
     """
     arts = in_range(complete_articles(spark, folder), train_range)
     if english:
         arts = arts.where(is_english(F.col("text")))
     arts = arts.persist()
     dictionary = L.build_section_labels(arts).persist()
+    dictionary.count()
     labelled = arts.join(bounded_broadcast(dictionary.select("section", "label")), "section")
     corpus = clean(labelled, lexicon_entries(spark, folder)).select(
         "article_id", "section", "published_at", "cleaned_text", "words", "label").persist()
+    corpus.count()
+    arts.unpersist()
     return corpus, dictionary
 
 
+@contextmanager
+def training_data(spark: SparkSession, folder: str, english: bool = True, train_range=TRAIN_RANGE):
+    """``training_corpus`` for the length of a job; its caches are released on exit.
+
+    DataFrames a job returns may still refer to the corpus; they recompute
+    from the tables when used, so nothing stays cached between jobs.
+    """
+    corpus, dictionary = training_corpus(spark, folder, english, train_range)
+    try:
+        yield corpus, dictionary
+    finally:
+        corpus.unpersist()
+        dictionary.unpersist()
+
+
 def evaluation_rows(spark: SparkSession, folder: str, dictionary: DataFrame, english: bool = True,
                     test_range=TEST_RANGE) -> DataFrame:
     """Cleaned later articles of sections the dictionary knows, with their labels."""
@@ -58,8 +79,8 @@ def evaluation_rows(spark: SparkSession, folder: str, dictionary: DataFrame, eng
 
 def evaluate_on_later_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Train naive Bayes on earlier English articles; accuracy on later articles per section."""
-    corpus, dictionary = training_corpus(spark, folder)
-    trained = C.fit_classifier(corpus, "naive_bayes", 1000)
+    with training_data(spark, folder) as (corpus, dictionary):
+        trained = C.fit_classifier(corpus, "naive_bayes", 1000)
     preds = trained.predict(evaluation_rows(spark, folder, dictionary), keep=["article_id", "section", "label"])
     per_section = preds.groupBy("section", "label").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(is_correct()).alias("correct"))
@@ -68,13 +89,13 @@ def evaluate_on_later_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """English training articles: id, cleaned text and label."""
-    corpus, _ = training_corpus(spark, folder)
-    return corpus.select("article_id", "cleaned_text", "label")
+    with training_data(spark, folder) as (corpus, _):
+        return corpus.select("article_id", "cleaned_text", "label")
 
 
 def _fit_and_predict(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    corpus, dictionary = training_corpus(spark, folder)
-    trained = C.fit_classifier(corpus, kind, 1000)
+    with training_data(spark, folder) as (corpus, dictionary):
+        trained = C.fit_classifier(corpus, kind, 1000)
     return trained.predict(evaluation_rows(spark, folder, dictionary), keep=["article_id", "label"])
 
 
@@ -95,31 +116,34 @@ def train_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """All four classifiers fitted on one training set and compared on one holdout."""
-    corpus, dictionary = training_corpus(spark, folder)
-    test = evaluation_rows(spark, folder, dictionary).persist()
-    frames = []
-    for kind in C.KINDS:
-        trained = C.fit_classifier(corpus, kind, 1000)
-        frames.append(trained.predict(test, keep=["label"]).select(F.lit(kind).alias("model"), "label",
-                                                                    "prediction"))
-    preds = frames[0]
-    for f in frames[1:]:
-        preds = preds.unionByName(f)
-    m = weighted_metrics(preds)
-    return m.select("model", F.col("n").alias("n_test"), "accuracy", "weighted_precision", "weighted_recall",
-                    "weighted_f1")
+    with training_data(spark, folder) as (corpus, dictionary):
+        test = evaluation_rows(spark, folder, dictionary).persist()
+        frames = []
+        for kind in C.KINDS:
+            trained = C.fit_classifier(corpus, kind, 1000)
+            frames.append(trained.predict(test, keep=["label"]).select(F.lit(kind).alias("model"), "label",
+                                                                        "prediction"))
+        preds = frames[0]
+        for f in frames[1:]:
+            preds = preds.unionByName(f)
+        m = weighted_metrics(preds).collect()
+        test.unpersist()
+    schema = ("model string, n_test bigint, accuracy double, weighted_precision double, weighted_recall double, "
+              "weighted_f1 double")
+    return spark.createDataFrame([tuple(r) for r in m], schema)
 
 
 def holdout_evaluation(spark: SparkSession, folder: str, seed: int = 12345) -> DataFrame:
     """Naive Bayes fitted on the 90% part of the training corpus, scored on the 10% holdout."""
-    corpus, _ = training_corpus(spark, folder)
-    split = A.random_split(corpus, (0.9, 0.1), seed).persist()
-    train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test")
-    trained = C.fit_classifier(train, "naive_bayes", 1000)
-    m = evaluate(trained, test)
+    with training_data(spark, folder) as (corpus, _):
+        split = A.random_split(corpus, (0.9, 0.1), seed)
+        train = split.where(F.col("part") == "train")
+        test = split.where(F.col("part") == "test")
+        trained = C.fit_classifier(train, "naive_bayes", 1000)
+        m = evaluate(trained, test)
+        row = (train.count(), test.count(), m["accuracy"], m["weighted_f1"])
     schema = "n_train bigint, n_test bigint, accuracy double, weighted_f1 double"
-    return spark.createDataFrame([(train.count(), test.count(), m["accuracy"], m["weighted_f1"])], schema)
+    return spark.createDataFrame([row], schema)
 
 
 def stratified_folds(spark: SparkSession, folder: str, seed: int = FOLD_SEED) -> DataFrame:
@@ -137,9 +161,9 @@ LR_GRID = [{"num_features": n, "reg_param": r} for n in (10, 100, 1000) for r in
 
 def tune_classifier(spark: SparkSession, folder: str, seed: int = FOLD_SEED) -> DataFrame:
     """Naive Bayes cross-validated over the feature width: weighted F1 of every setting on every fold."""
-    corpus, _ = training_corpus(spark, folder)
-    folded = assign_folds(corpus, 3, seed)
-    results = cross_validate(folded, "naive_bayes", NB_GRID)
+    with training_data(spark, folder) as (corpus, _):
+        folded = assign_folds(corpus, 3, seed)
+        results = cross_validate(folded, "naive_bayes", NB_GRID)
     schema = "num_features int, fold int, n_train bigint, n_test bigint, f1 double"
     return spark.createDataFrame([(r["num_features"], r["fold"], r["n_train"], r["n_test"], float(r["f1"] or 0.0))
                                   for r in results], schema)
@@ -152,17 +176,17 @@ def train_job(spark: SparkSession, folder: str, kind: str, grid: list[dict], mod
     Returns the grid report and the model directory, which also holds the
     label dictionary and cleaning settings.
     """
-    corpus, dictionary = training_corpus(spark, folder)
-    folded = assign_folds(corpus, 3, seed)
-    results = cross_validate(folded, kind, grid)
-    keys = [k for k in grid[0]]
-    report = summarize(results, keys, tie_break=lambda r: (r["num_features"], -r.get("reg_param", 0.0)))
-    best = next(r for r in report if r["chosen"])
-    params = {k: best[k] for k in keys if k != "num_features"}
-    trained = C.fit_classifier(corpus, kind, best["num_features"], params)
-    path = model_path or f"{run_dir(spark, 'models')}/{kind}"
-    save_model(trained, path, dictionary, lexicon(spark, folder),
-               {"train_range": list(TRAIN_RANGE), "fold_seed": seed})
+    with training_data(spark, folder) as (corpus, dictionary):
+        folded = assign_folds(corpus, 3, seed)
+        results = cross_validate(folded, kind, grid)
+        keys = [k for k in grid[0]]
+        report = summarize(results, keys, tie_break=lambda r: (r["num_features"], -r.get("reg_param", 0.0)))
+        best = next(r for r in report if r["chosen"])
+        params = {k: best[k] for k in keys if k != "num_features"}
+        trained = C.fit_classifier(corpus, kind, best["num_features"], params)
+        path = model_path or f"{run_dir(spark, 'models')}/{kind}"
+        save_model(trained, path, dictionary, lexicon(spark, folder),
+                   {"train_range": list(TRAIN_RANGE), "fold_seed": seed})
     if "reg_param" in keys:
         schema = "num_features int, reg_param double, mean_f1 double, chosen boolean"
         data = [(r["num_features"], float(r["reg_param"]), float(r["mean_f1"]), r["chosen"]) for r in report]
@@ -193,10 +217,16 @@ def train_linear_svm_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tfidf_training(spark: SparkSession, folder: str):
-    """No-language-filter training rows with width-1000 counts and training idf (long form)."""
-    corpus, dictionary = training_corpus(spark, folder, english=False)
-    counts = FE.hashed_term_frequency(corpus, 1000).persist()
-    idf = FE.idf_weights(spark, counts, corpus.count(), 1000).persist()
+    """No-language-filter training rows with width-1000 counts and training idf (long form).
+
+    The corpus is left uncached: the counts and idf derive from it lazily.
+    """
+    arts = in_range(complete_articles(spark, folder), TRAIN_RANGE)
+    dictionary = L.build_section_labels(arts)
+    labelled = arts.join(bounded_broadcast(dictionary.select("section", "label")), "section")
+    corpus = clean(labelled, lexicon_entries(spark, folder)).select("article_id", "words", "label")
+    counts = FE.hashed_term_frequency(corpus, 1000)
+    idf = FE.idf_weights(spark, counts, arts.count(), 1000)
     return corpus, dictionary, counts, idf
 
 
@@ -234,18 +264,18 @@ def _nb_test_rows(spark: SparkSession, folder: str, dictionary: DataFrame) -> Da
 
 def naive_bayes_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes (no language filter) predictions with class probabilities for later articles."""
-    corpus, dictionary = training_corpus(spark, folder, english=False)
-    trained = C.fit_classifier(corpus, "naive_bayes", 1000)
+    with training_data(spark, folder, english=False) as (corpus, dictionary):
+        trained = C.fit_classifier(corpus, "naive_bayes", 1000)
     return trained.predict(_nb_test_rows(spark, folder, dictionary), keep=["article_id", "label"])
 
 
 def model_round_trip(spark: SparkSession, folder: str, kind: str = "naive_bayes") -> DataFrame:
     """Save a fitted classifier with its dictionary, load it in a new session and compare predictions."""
-    corpus, dictionary = training_corpus(spark, folder, english=False)
-    trained = C.fit_classifier(corpus, kind, 1000)
-    path = f"{run_dir(spark, 'round-trip')}/{kind}"
-    save_model(trained, path, dictionary, lexicon(spark, folder))
-    test = _nb_test_rows(spark, folder, dictionary).persist()
+    with training_data(spark, folder, english=False) as (corpus, dictionary):
+        trained = C.fit_classifier(corpus, kind, 1000)
+        path = f"{run_dir(spark, 'round-trip')}/{kind}"
+        save_model(trained, path, dictionary, lexicon(spark, folder))
+    test = _nb_test_rows(spark, folder, dictionary)
     saved = trained.predict(test, keep=["article_id"]).select("article_id", F.col("prediction").alias("prediction_saved"))
     fresh = spark.newSession()
     loaded_model, _, _ = load_model(fresh, path)
@@ -258,8 +288,8 @@ def model_round_trip(spark: SparkSession, folder: str, kind: str = "naive_bayes"
 def fit_and_save(spark: SparkSession, folder: str, kind: str = "naive_bayes", num_features: int = 1000,
                  path: str | None = None) -> str:
     """Fit one classifier with the default settings on the training corpus and save it; returns the path."""
-    corpus, dictionary = training_corpus(spark, folder)
-    trained = C.fit_classifier(corpus, kind, num_features)
-    target = path or f"{run_dir(spark, 'models')}/{kind}"
-    save_model(trained, target, dictionary, lexicon(spark, folder), {"train_range": list(TRAIN_RANGE)})
+    with training_data(spark, folder) as (corpus, dictionary):
+        trained = C.fit_classifier(corpus, kind, num_features)
+        target = path or f"{run_dir(spark, 'models')}/{kind}"
+        save_model(trained, target, dictionary, lexicon(spark, folder), {"train_range": list(TRAIN_RANGE)})
     return target

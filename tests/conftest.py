@@ -22,7 +22,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="presswire-tests-")
     session = build_session(
         app_name="presswire-tests", master="local[8]", shuffle_partitions=8,
-        extra_conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+        extra_conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"), "spark.driver.memory": "4g",
                     "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-from presswire.plans import articles, io, messages, predictions, streams
+from presswire.plans import articles, io, messages, predictions, streams, terms
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
-MODULES = [articles, messages, predictions, io, streams]
+MODULES = [articles, messages, predictions, io, streams, terms]
 
 
 def _cases():
