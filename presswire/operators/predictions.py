@@ -244,3 +244,30 @@ def rising_sections(preds: DataFrame, recent_days: int = 7, top: int = 3) -> Dat
                                                    F.col("prediction").asc())).cast("int"))
     return ranked.where(F.col("rank") <= top).select("model", "day", "rank", "prediction", "recent", "previous",
                                                      "growth")
+
+
+def scoring_lag(preds: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Seconds from message time to indexing per model and UTC day: count, median, 90th percentile, max.
+
+    Percentiles are ``percentile_approx`` summaries of bounded size per
+    group, so a busy day does not gather its rows in one task.
+    """
+    lag = (F.unix_micros("indexed_at") - F.unix_micros("msg_time")) / F.lit(1_000_000.0)
+    rows = preds.select("model", F.to_date("msg_time").alias("day"), lag.alias("lag"))
+    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
+    return rows.groupBy("model", "day").agg(F.count(F.lit(1)).alias("n"), q.alias("q"), F.max("lag").alias("max_lag")) \
+        .select("model", "day", "n", F.col("q")[0].alias("p50_lag"), F.col("q")[1].alias("p90_lag"), "max_lag")
+
+
+def top_confusions(named: DataFrame, k: int = 5) -> DataFrame:
+    """The k most frequent (true section, predicted section) errors per model.
+
+    Expects rows with true_section and predicted_section named; errors are
+    rows where both are known and differ.
+    """
+    errors = named.where(F.col("true_section").isNotNull() & F.col("predicted_section").isNotNull()
+                         & (F.col("true_section") != F.col("predicted_section")))
+    counted = errors.groupBy("model", "true_section", "predicted_section").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("model").orderBy(F.col("n").desc(), F.col("true_section"), F.col("predicted_section"))
+    ranked = counted.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("model", "rank", "true_section", "predicted_section", "n")

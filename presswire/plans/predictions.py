@@ -261,3 +261,31 @@ SELECT * FROM (
            prediction, recent, previous, (recent + 1) / (previous + 1) AS growth
     FROM counts WHERE recent > 0)
 WHERE rank <= 3"""
+
+
+def scoring_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far indexing trails message time, per model and day (median, 90th percentile, max seconds)."""
+    return P.scoring_lag(deduped(spark, folder))
+
+
+def top_confusions(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each model's most frequent section confusions, by name, for the dashboard."""
+    codes = read_table(spark, folder, "section_codes")
+    named = L.name_labels(L.name_labels(deduped(spark, folder), codes, "label", "true_section"),
+                          codes, "prediction", "predicted_section")
+    return P.top_confusions(named, k)
+
+
+TOP_CONFUSIONS_SQL = "WITH" + S.DEDUPED_LOG + """,
+named AS (
+    SELECT d.model, t.section AS true_section, p.section AS predicted_section
+    FROM deduped_log d
+    JOIN section_codes t ON t.label = d.label
+    JOIN section_codes p ON p.label::DOUBLE = d.prediction
+    WHERE t.section <> p.section
+),
+counted AS (SELECT model, true_section, predicted_section, count(*)::BIGINT AS n FROM named GROUP BY ALL)
+SELECT model, rank, true_section, predicted_section, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY model ORDER BY n DESC, true_section, predicted_section)::INTEGER AS rank
+    FROM counted)
+WHERE rank <= 5"""

@@ -77,3 +77,19 @@ def test_flag_correct_nulls(spark):
     got = [r["score"] for r in P.flag_correct(df).orderBy("offset").collect()]
     assert got == [1.0, None, None, 0.0]
     assert F is not None
+
+
+def test_scoring_lag_percentiles_are_close_ranks(spark, sf001):
+    from presswire.plans import predictions as plans
+    rows = plans.deduped(spark, sf001).collect()
+    lags = {}
+    for r in rows:
+        key = (r["model"], r["msg_time"].date())
+        lags.setdefault(key, []).append((r["indexed_at"] - r["msg_time"]).total_seconds())
+    for r in plans.scoring_lag(spark, sf001).collect():
+        values = sorted(lags[(r["model"], r["day"])])
+        n = len(values)
+        assert r["n"] == n and r["max_lag"] == pytest.approx(values[-1])
+        for q, v in ((0.5, r["p50_lag"]), (0.9, r["p90_lag"])):
+            ranks = [i + 1 for i, x in enumerate(values) if x == pytest.approx(v)]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
