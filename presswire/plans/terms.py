@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from presswire.operators import features as FE
 from presswire.operators import terms as TM
 from presswire.plans import sql_parts as S
+from presswire.plans.training import materialize
 from presswire.plans.corpus import TRAIN_RANGE, clean, complete_articles, in_range, lexicon_entries
 
 
@@ -60,7 +61,7 @@ def hashed_term_frequency(spark: SparkSession, folder: str, num_features: int =
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed counts weighted by idf over all articles (minimum document frequency 3)."""
-    counts = FE.hashed_term_frequency(tokenized_articles(spark, folder), 1000)
+    counts = materialize(FE.hashed_term_frequency(tokenized_articles(spark, folder), 1000))
     idf = FE.idf_weights(spark, counts, complete_articles(spark, folder).count(), 1000)
     return FE.tf_idf(counts, idf)
 

@@ -10,6 +10,7 @@ later range, limited to sections the dictionary knows.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,45 +27,78 @@ from presswire.operators.common import bounded_broadcast
 from presswire.operators.predictions import is_correct, weighted_metrics
 from presswire.plans.corpus import (TEST_RANGE, TRAIN_RANGE, clean, complete_articles, current_articles, in_range,
                                     lexicon, lexicon_entries)
-from presswire.session import run_dir
+from presswire.operators.articles import ranges_overlap
+from presswire.operators.common import in_days
+from presswire.session import run_dir, shared_dir
 
 FOLD_SEED = 7
 
 
+def _cleaned_articles(spark: SparkSession, folder: str, english: bool, train_range, test_range) -> DataFrame:
+    """Cleaned complete articles of both ranges in one pass, tagged 'train' or 'test'."""
+    part = (F.when(in_days(F.col("published_at"), *train_range), F.lit("train"))
+            .when(in_days(F.col("published_at"), *test_range), F.lit("test")))
+    arts = complete_articles(spark, folder).withColumn("part", part).where(F.col("part").isNotNull())
+    if english:
+        arts = arts.where(is_english(F.col("text")))
+    return clean(arts, lexicon_entries(spark, folder)).select(
+        "article_id", "section", "published_at", "cleaned_text", "words", "part")
+
+
 def training_corpus(spark: SparkSession, folder: str, english: bool = True,
                     train_range=TRAIN_RANGE) -> tuple[DataFrame, DataFrame]:
     """(corpus, dictionary): cleaned training rows with labels, and the label dictionary.
 
     Both are persisted, since fitting and tuning read the corpus many times;
-    use ``training_data`` to have them released when the job is done.
+    ``training_data`` releases them when a job is done.
     """
-    arts = in_range(complete_articles(spark, folder), train_range)
-    if english:
-        arts = arts.where(is_english(F.col("text")))
-    arts = arts.persist()
-    dictionary = L.build_section_labels(arts).persist()
-    dictionary.count()
-    labelled = arts.join(bounded_broadcast(dictionary.select("section", "label")), "section")
-    corpus = clean(labelled, lexicon_entries(spark, folder)).select(
-        "article_id", "section", "published_at", "cleaned_text", "words", "label").persist()
-    corpus.count()
-    arts.unpersist()
-    return corpus, dictionary
+    with training_data(spark, folder, english, train_range, keep=True) as data:
+        return data.corpus, data.dictionary
+
+
+@dataclass
+class TrainingData:
+    corpus: DataFrame
+    dictionary: DataFrame
+    test: DataFrame
+    cached: list
 
 
 @contextmanager
-def training_data(spark: SparkSession, folder: str, english: bool = True, train_range=TRAIN_RANGE):
-    """``training_corpus`` for the length of a job; its caches are released on exit.
+def training_data(spark: SparkSession, folder: str, english: bool = True, train_range=TRAIN_RANGE,
+                  test_range=TEST_RANGE, keep: bool = False):
+    """Training corpus, dictionary and labelled evaluation rows for the length of a job.
 
-    DataFrames a job returns may still refer to the corpus; they recompute
-    from the tables when used, so nothing stays cached between jobs.
+    Articles are read, deduplicated, language-checked and cleaned once for
+    both ranges.  Caches are released on exit (unless ``keep``); a job that
+    returns row-level results materializes them first with ``materialize``.
     """
-    corpus, dictionary = training_corpus(spark, folder, english, train_range)
+    if ranges_overlap(train_range, test_range):
+        raise ValueError(f"training range {train_range} overlaps evaluation range {test_range}")
+    cleaned = _cleaned_articles(spark, folder, english, train_range, test_range).persist()
+    dictionary = L.build_section_labels(cleaned.where(F.col("part") == "train")).persist()
+    dictionary.count()
+    codes = bounded_broadcast(dictionary.select("section", "label"))
+    corpus = cleaned.where(F.col("part") == "train").join(codes, "section").drop("part").persist()
+    corpus.count()
+    test = cleaned.where(F.col("part") == "test").join(codes, "section").drop("part")
+    data = TrainingData(corpus, dictionary, test, [cleaned, dictionary, corpus])
     try:
-        yield corpus, dictionary
+        yield data
     finally:
-        corpus.unpersist()
-        dictionary.unpersist()
+        if not keep:
+            for df in data.cached:
+                df.unpersist()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a job's result to the shared checkpoint folder and return it from there.
+
+    The result no longer depends on caches the job releases, and its lineage
+    is cut, so losing an executor later does not recompute the job.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def evaluation_rows(spark: SparkSession, folder: str, dictionary: DataFrame, english: bool = True,
@@ -79,24 +113,24 @@ def evaluation_rows(spark: SparkSession, folder: str, dictionary: DataFrame, eng
 
 def evaluate_on_later_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Train naive Bayes on earlier English articles; accuracy on later articles per section."""
-    with training_data(spark, folder) as (corpus, dictionary):
-        trained = C.fit_classifier(corpus, "naive_bayes", 1000)
-    preds = trained.predict(evaluation_rows(spark, folder, dictionary), keep=["article_id", "section", "label"])
-    per_section = preds.groupBy("section", "label").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(is_correct()).alias("correct"))
-    return per_section.withColumn("accuracy", F.col("correct") / F.col("n"))
+    with training_data(spark, folder) as data:
+        trained = C.fit_classifier(data.corpus, "naive_bayes", 1000)
+        preds = trained.predict(data.test, keep=["article_id", "section", "label"])
+        per_section = preds.groupBy("section", "label").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(is_correct()).alias("correct"))
+        return materialize(per_section.withColumn("accuracy", F.col("correct") / F.col("n")))
 
 
 def prepare_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """English training articles: id, cleaned text and label."""
-    with training_data(spark, folder) as (corpus, _):
-        return corpus.select("article_id", "cleaned_text", "label")
+    with training_data(spark, folder) as data:
+        return materialize(data.corpus.select("article_id", "cleaned_text", "label"))
 
 
 def _fit_and_predict(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    with training_data(spark, folder) as (corpus, dictionary):
-        trained = C.fit_classifier(corpus, kind, 1000)
-    return trained.predict(evaluation_rows(spark, folder, dictionary), keep=["article_id", "label"])
+    with training_data(spark, folder) as data:
+        trained = C.fit_classifier(data.corpus, kind, 1000)
+        return materialize(trained.predict(data.test, keep=["article_id", "label"]))
 
 
 def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,11 +150,11 @@ def train_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """All four classifiers fitted on one training set and compared on one holdout."""
-    with training_data(spark, folder) as (corpus, dictionary):
-        test = evaluation_rows(spark, folder, dictionary).persist()
+    with training_data(spark, folder) as data:
+        test = data.test.persist()
         frames = []
         for kind in C.KINDS:
-            trained = C.fit_classifier(corpus, kind, 1000)
+            trained = C.fit_classifier(data.corpus, kind, 1000)
             frames.append(trained.predict(test, keep=["label"]).select(F.lit(kind).alias("model"), "label",
                                                                         "prediction"))
         preds = frames[0]
@@ -135,8 +169,8 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, folder: str, seed: int = 12345) -> DataFrame:
     """Naive Bayes fitted on the 90% part of the training corpus, scored on the 10% holdout."""
-    with training_data(spark, folder) as (corpus, _):
-        split = A.random_split(corpus, (0.9, 0.1), seed)
+    with training_data(spark, folder) as data:
+        split = A.random_split(data.corpus, (0.9, 0.1), seed)
         train = split.where(F.col("part") == "train")
         test = split.where(F.col("part") == "test")
         trained = C.fit_classifier(train, "naive_bayes", 1000)
@@ -161,8 +195,8 @@ LR_GRID = [{"num_features": n, "reg_param": r} for n in (10, 100, 1000) for r in
 
 def tune_classifier(spark: SparkSession, folder: str, seed: int = FOLD_SEED) -> DataFrame:
     """Naive Bayes cross-validated over the feature width: weighted F1 of every setting on every fold."""
-    with training_data(spark, folder) as (corpus, _):
-        folded = assign_folds(corpus, 3, seed)
+    with training_data(spark, folder) as data:
+        folded = assign_folds(data.corpus, 3, seed)
         results = cross_validate(folded, "naive_bayes", NB_GRID)
     schema = "num_features int, fold int, n_train bigint, n_test bigint, f1 double"
     return spark.createDataFrame([(r["num_features"], r["fold"], r["n_train"], r["n_test"], float(r["f1"] or 0.0))
@@ -176,7 +210,8 @@ def train_job(spark: SparkSession, folder: str, kind: str, grid: list[dict], mod
     Returns the grid report and the model directory, which also holds the
     label dictionary and cleaning settings.
     """
-    with training_data(spark, folder) as (corpus, dictionary):
+    with training_data(spark, folder) as data:
+        corpus, dictionary = data.corpus, data.dictionary
         folded = assign_folds(corpus, 3, seed)
         results = cross_validate(folded, kind, grid)
         keys = [k for k in grid[0]]
@@ -219,14 +254,15 @@ def train_linear_svm_job(spark: SparkSession, folder: str) -> DataFrame:
 def _tfidf_training(spark: SparkSession, folder: str):
     """No-language-filter training rows with width-1000 counts and training idf (long form).
 
-    The corpus is left uncached: the counts and idf derive from it lazily.
+    The corpus and counts are read several times, so they are materialized
+    in the shared checkpoint folder rather than recomputed.
     """
     arts = in_range(complete_articles(spark, folder), TRAIN_RANGE)
     dictionary = L.build_section_labels(arts)
     labelled = arts.join(bounded_broadcast(dictionary.select("section", "label")), "section")
-    corpus = clean(labelled, lexicon_entries(spark, folder)).select("article_id", "words", "label")
-    counts = FE.hashed_term_frequency(corpus, 1000)
-    idf = FE.idf_weights(spark, counts, arts.count(), 1000)
+    corpus = materialize(clean(labelled, lexicon_entries(spark, folder)).select("article_id", "words", "label"))
+    counts = materialize(FE.hashed_term_frequency(corpus, 1000))
+    idf = FE.idf_weights(spark, counts, corpus.count(), 1000)
     return corpus, dictionary, counts, idf
 
 
@@ -258,38 +294,34 @@ def naive_bayes_parameters(spark: SparkSession, folder: str) -> DataFrame:
         .alias("log_likelihood"))
 
 
-def _nb_test_rows(spark: SparkSession, folder: str, dictionary: DataFrame) -> DataFrame:
-    return evaluation_rows(spark, folder, dictionary, english=False)
-
-
 def naive_bayes_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes (no language filter) predictions with class probabilities for later articles."""
-    with training_data(spark, folder, english=False) as (corpus, dictionary):
-        trained = C.fit_classifier(corpus, "naive_bayes", 1000)
-    return trained.predict(_nb_test_rows(spark, folder, dictionary), keep=["article_id", "label"])
+    with training_data(spark, folder, english=False) as data:
+        trained = C.fit_classifier(data.corpus, "naive_bayes", 1000)
+        return materialize(trained.predict(data.test, keep=["article_id", "label"]))
 
 
 def model_round_trip(spark: SparkSession, folder: str, kind: str = "naive_bayes") -> DataFrame:
     """Save a fitted classifier with its dictionary, load it in a new session and compare predictions."""
-    with training_data(spark, folder, english=False) as (corpus, dictionary):
-        trained = C.fit_classifier(corpus, kind, 1000)
+    with training_data(spark, folder, english=False) as data:
+        trained = C.fit_classifier(data.corpus, kind, 1000)
         path = f"{run_dir(spark, 'round-trip')}/{kind}"
-        save_model(trained, path, dictionary, lexicon(spark, folder))
-    test = _nb_test_rows(spark, folder, dictionary)
-    saved = trained.predict(test, keep=["article_id"]).select("article_id", F.col("prediction").alias("prediction_saved"))
-    fresh = spark.newSession()
-    loaded_model, _, _ = load_model(fresh, path)
-    loaded = loaded_model.predict(test, keep=["article_id"]).select(
-        "article_id", F.col("prediction").alias("prediction_loaded"))
-    return saved.join(loaded, "article_id", "full")
+        save_model(trained, path, data.dictionary, lexicon(spark, folder))
+        test = data.test
+        saved = trained.predict(test, keep=["article_id"]).select(
+            "article_id", F.col("prediction").alias("prediction_saved"))
+        loaded_model, _, _ = load_model(spark.newSession(), path)
+        loaded = loaded_model.predict(test, keep=["article_id"]).select(
+            "article_id", F.col("prediction").alias("prediction_loaded"))
+        return materialize(saved.join(loaded, "article_id", "full"))
 
 
 
 def fit_and_save(spark: SparkSession, folder: str, kind: str = "naive_bayes", num_features: int = 1000,
                  path: str | None = None) -> str:
     """Fit one classifier with the default settings on the training corpus and save it; returns the path."""
-    with training_data(spark, folder) as (corpus, dictionary):
-        trained = C.fit_classifier(corpus, kind, num_features)
+    with training_data(spark, folder) as data:
+        trained = C.fit_classifier(data.corpus, kind, num_features)
         target = path or f"{run_dir(spark, 'models')}/{kind}"
-        save_model(trained, target, dictionary, lexicon(spark, folder), {"train_range": list(TRAIN_RANGE)})
+        save_model(trained, target, data.dictionary, lexicon(spark, folder), {"train_range": list(TRAIN_RANGE)})
     return target

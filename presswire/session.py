@@ -24,6 +24,7 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The status store keeps finished executions with their plans even without
     # the UI; cleaning plans carry large literals, so keep few of them.
     "spark.sql.ui.retainedExecutions": "20",
