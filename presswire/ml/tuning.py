@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,27 @@ def evaluate(trained, rows: DataFrame) -> dict:
                                  "weighted_recall": None, "weighted_f1": None}
 
 
+def weighted_f1(trained, rows: DataFrame) -> tuple[int, float]:
+    """(rows scored, support-weighted F1) in one aggregation of the confusion counts.
+
+    MLlib's evaluator weighs each true class's F1 by its support; a class
+    that is never predicted has precision 0, as ``weighted_metrics`` defines.
+    """
+    preds = trained.predict(rows, keep=["label"]).select(F.col("label").cast("double").alias("label"), "prediction")
+    preds = preds.persist()
+    try:
+        n = preds.count()
+        if n == 0:
+            return 0, 0.0
+        f1 = MulticlassClassificationEvaluator(metricName="f1", labelCol="label",
+                                               predictionCol="prediction").evaluate(preds)
+        return n, f1
+    finally:
+        preds.unpersist()
+
+
 def cross_validate(corpus: DataFrame, kind: str, grid: list[dict], num_folds: int = 3,
-                   parallelism: int = 4) -> list[dict]:
+                   parallelism: int = 8) -> list[dict]:
     """Fit every grid setting on every k-1 folds and score the held-out fold.
 
     ``corpus`` holds article_id, cleaned_text, label and fold (rows with a
@@ -35,9 +55,8 @@ def cross_validate(corpus: DataFrame, kind: str, grid: list[dict], num_folds: in
         test = rows.where(F.col("fold") == fold)
         params = {k: v for k, v in setting.items() if k != "num_features"}
         trained = fit_classifier(train, kind, setting["num_features"], params)
-        metrics = evaluate(trained, test)
-        return {**setting, "fold": fold, "n_train": train.count(), "n_test": metrics["n"] or 0,
-                "f1": metrics["weighted_f1"]}
+        n_test, f1 = weighted_f1(trained, test)
+        return {**setting, "fold": fold, "n_train": train.count(), "n_test": n_test, "f1": f1}
 
     tasks = [(setting, fold) for setting in grid for fold in range(num_folds)]
     try:
