@@ -16,7 +16,7 @@ from __future__ import annotations
 import string
 import unicodedata
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswire.functions.stopwords import ENGLISH_STOP_WORDS
@@ -99,8 +99,9 @@ def remove_stop_words(col: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
 
 
 # Lexicons up to this many distinct words are applied inside the expression as
-# a map; larger ones are joined (see ``lemmatize_frame``).
-MAX_INLINE_LEXICON = 50_000
+# a map literal that travels with every task; larger ones are joined (see
+# ``lemmatize_frame``).
+MAX_INLINE_LEXICON = 5_000
 
 
 def lexicon_entries(lexicon: DataFrame, max_words: int = MAX_INLINE_LEXICON) -> dict[str, str] | None:
@@ -156,8 +157,32 @@ def lemmatize_frame(df: DataFrame, text_col: str, key_cols: list[str], lexicon:
         .drop("_lemmatized")
 
 
+class LargeLexicon:
+    """A word-to-lemma table too big to inline; cleaning joins it instead."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+
+
+def clean_frame(df: DataFrame, text_col: str, entries, key_cols: list[str]) -> DataFrame:
+    """Add ``cleaned_text`` and ``words`` for the text in ``text_col``.
+
+    ``entries`` is a dict (applied inside the projection) or a
+    ``LargeLexicon`` (joined on the words, each text regrouped by
+    ``key_cols``).
+    """
+    if isinstance(entries, LargeLexicon):
+        stopped = df.withColumn("_stopped", remove_stop_words(normalize_text(F.col(text_col))))
+        cleaned = lemmatize_frame(stopped, "_stopped", key_cols, entries.table, "cleaned_text").drop("_stopped")
+    else:
+        cleaned = df.withColumn("cleaned_text", preprocess_text(F.col(text_col), entries))
+    return cleaned.withColumn("words", tokenize_words(F.col("cleaned_text")))
+
+
 def preprocess_text(col: Column, entries: dict[str, str]) -> Column:
     """The cleaned text shared by training and scoring: normalize, drop stop words, lemmatize."""
+    if isinstance(entries, LargeLexicon):
+        raise ValueError("a lexicon this large is joined; clean with clean_frame")
     return lemmatize_words(remove_stop_words(normalize_text(col)), entries)
 
 
@@ -173,6 +198,6 @@ def word_count(col: Column) -> Column:
 
 __all__ = [
     "WHITESPACE_RUN", "fold_to_ascii", "normalize_text", "remove_stop_words", "lexicon_entries",
-    "lemmatize_words", "lemmatize_frame", "preprocess_text", "tokenize_words", "word_count",
-    "Window",
+    "lemmatize_words", "lemmatize_frame", "preprocess_text", "tokenize_words", "word_count", "LargeLexicon",
+    "clean_frame",
 ]

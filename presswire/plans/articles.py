@@ -10,8 +10,8 @@ from presswire.functions import language as LG
 from presswire.operators import articles as A
 from presswire.operators import labels as L
 from presswire.plans import sql_parts as S
-from presswire.plans.corpus import (TEST_RANGE, TRAIN_RANGE, article_rows, complete_articles, current_articles,
-                                    flat_rows, lexicon_entries, utc)
+from presswire.plans.corpus import (TEST_RANGE, TRAIN_RANGE, article_rows, clean, complete_articles,
+                                    current_articles, flat_rows, lexicon_entries, utc)
 from presswire.session import run_dir
 from presswire.sources.tables import read_table
 
@@ -227,9 +227,8 @@ SELECT article_id, stopped_text AS text FROM cleaned"""
 
 def lemmatize_words(spark: SparkSession, folder: str) -> DataFrame:
     """Stop-word-free article text with each word replaced by its lemma."""
-    entries = lexicon_entries(spark, folder)
-    return _composed(spark, folder).select(
-        "article_id", T.lemmatize_words(T.remove_stop_words(T.normalize_text(F.col("text"))), entries).alias("text"))
+    return clean(_composed(spark, folder), lexicon_entries(spark, folder)).select(
+        "article_id", F.col("cleaned_text").alias("text"))
 
 
 LEMMATIZE_WORDS_SQL = "WITH" + S.CLEANED_TEXT + """
@@ -238,9 +237,7 @@ SELECT article_id, cleaned_text AS text FROM cleaned"""
 
 def preprocess_text(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned text that training and scoring share."""
-    entries = lexicon_entries(spark, folder)
-    return _composed(spark, folder).select(
-        "article_id", T.preprocess_text(F.col("text"), entries).alias("cleaned_text"))
+    return clean(_composed(spark, folder), lexicon_entries(spark, folder)).select("article_id", "cleaned_text")
 
 
 PREPROCESS_TEXT_SQL = "WITH" + S.CLEANED_TEXT + """

@@ -59,14 +59,13 @@ def lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "lemma_lexicon")
 
 
-def lexicon_entries(spark: SparkSession, folder: str) -> dict[str, str]:
-    entries = T.lexicon_entries(lexicon(spark, folder))
-    if entries is None:
-        raise ValueError("lexicon too large to inline; use presswire.functions.text.lemmatize_frame")
-    return entries
+def lexicon_entries(spark: SparkSession, folder: str):
+    """The lexicon as an inline dict, or a ``LargeLexicon`` when it is too big to inline."""
+    table = lexicon(spark, folder)
+    entries = T.lexicon_entries(table)
+    return T.LargeLexicon(table) if entries is None else entries
 
 
-def clean(df: DataFrame, entries: dict[str, str], text_col: str = "text") -> DataFrame:
+def clean(df: DataFrame, entries, text_col: str = "text", key: str = "article_id") -> DataFrame:
     """Add ``cleaned_text`` (normalize, drop stop words, lemmatize) and ``words``."""
-    cleaned = T.preprocess_text(F.col(text_col), entries)
-    return df.withColumn("cleaned_text", cleaned).withColumn("words", T.tokenize_words(F.col("cleaned_text")))
+    return T.clean_frame(df, text_col, entries, [key])

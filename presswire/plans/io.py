@@ -10,7 +10,7 @@ from presswire.operators import articles as A
 from presswire.operators import labels as L
 from presswire.operators.predictions import score
 from presswire.plans import sql_parts as S
-from presswire.plans.articles import encode_records
+from presswire.plans.articles import labelled_articles
 from presswire.plans.corpus import current_articles, utc
 from presswire.plans.predictions import deduped
 from presswire.session import run_dir
@@ -33,9 +33,10 @@ LABEL_DICTIONARY_JSON_SQL = "SELECT section, label FROM section_codes"
 def record_file_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write labelled records as message files over several files, then read and decode them."""
     target = path or f"{run_dir(spark, 'records')}/messages"
-    records = encode_records(spark, folder).select(
-        F.encode("article_id", "UTF-8").alias("key"), F.encode("record", "UTF-8").alias("value"),
-        F.lit(None).cast("timestamp").alias("published_at"), F.col("article_id"))
+    arts = labelled_articles(spark, folder)
+    record = encode_record(F.col("label"), F.concat(F.col("headline"), F.col("body")))
+    records = arts.select(F.encode("article_id", "UTF-8").alias("key"), F.encode(record, "UTF-8").alias("value"),
+                          "published_at", "article_id")
     publish(records, path=target)
     back = read_message_files(spark, target)
     return back.select(F.decode("key", "UTF-8").alias("article_id"), F.decode("value", "UTF-8").alias("record"))

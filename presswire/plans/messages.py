@@ -26,13 +26,13 @@ DECODE_MESSAGES_SQL = "WITH" + S.DECODED_MESSAGES + """
 SELECT partition, "offset", label, text, error FROM decoded_messages"""
 
 
-def decode_messages_reference(spark: SparkSession, folder: str) -> DataFrame:
+def decode_messages_truncated(spark: SparkSession, folder: str) -> DataFrame:
     """Decoding that keeps only the text before a second delimiter, to reproduce earlier results."""
     return M.decode_messages(_messages(spark, folder), split_once=False).select(
         "partition", "offset", "label", "text", "error")
 
 
-DECODE_MESSAGES_REFERENCE_SQL = "WITH" + S.DECODED_MESSAGES + """
+DECODE_MESSAGES_TRUNCATED_SQL = "WITH" + S.DECODED_MESSAGES + """
 SELECT partition, "offset", label,
        CASE WHEN text IS NULL THEN NULL ELSE split_part(s, '||', 2) END AS text, error
 FROM decoded_messages"""

@@ -29,8 +29,12 @@ def _local_file(path: str) -> str | None:
     return local if os.path.isfile(local) else None
 
 
+# Files per micro-batch: a backlog is worked off in bounded batches.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Streaming read of one table: every Parquet file that lands in it is new input.
 
     A file stream source watches a folder.  When the table is a single file the

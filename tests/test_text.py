@@ -90,7 +90,7 @@ def test_decode_null_and_invalid_utf8(spark):
     assert [r["error"] for r in rows] == ["null_value", "invalid_utf8"]
 
 
-def test_reference_decoding_cuts_at_second_delimiter(spark):
+def test_truncating_decoding_cuts_at_second_delimiter(spark):
     df = spark.createDataFrame([(bytearray(b"3||a||b"),), (bytearray(b"4|||a"),)], "value binary")
     rows = [r["d"]["text"] for r in df.select(decode_record(F.col("value"), split_once=False).alias("d")).collect()]
     assert rows == ["a", "|a"]
@@ -111,3 +111,13 @@ def test_labels_follow_first_appearance_newest_first(spark):
         "article_id", "section", F.to_timestamp("ts").alias("published_at"))
     got = {r["section"]: (r["label"], r["n_articles"]) for r in build_section_labels(df).collect()}
     assert got == {"Sport": (0, 2), "Politics": (1, 1), "Books": (2, 2)}
+
+
+def test_clean_frame_same_for_inline_and_joined_lexicon(spark):
+    lexicon = spark.createDataFrame([("geese", "goose"), ("leaves", "leaf")], "word string, lemma string")
+    df = spark.createDataFrame([(1, "The geese, 2 LEAVES & geese!"), (2, "1234"), (3, "")], "id int, s string")
+    inline = T.clean_frame(df, "s", T.lexicon_entries(lexicon), ["id"])
+    joined = T.clean_frame(df, "s", T.LargeLexicon(lexicon), ["id"])
+    a = sorted((r["id"], r["cleaned_text"], tuple(r["words"])) for r in inline.collect())
+    b = sorted((r["id"], r["cleaned_text"], tuple(r["words"])) for r in joined.collect())
+    assert a == b == [(1, "goose leaf goose", ("goose", "leaf", "goose")), (2, "", ()), (3, "", ())]
