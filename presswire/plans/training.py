@@ -23,12 +23,11 @@ from presswire.ml.tuning import cross_validate, evaluate, summarize
 from presswire.operators import articles as A
 from presswire.operators import features as FE
 from presswire.operators import labels as L
-from presswire.operators.common import bounded_broadcast
+from presswire.operators.articles import ranges_overlap
+from presswire.operators.common import bounded_broadcast, in_days
 from presswire.operators.predictions import is_correct, weighted_metrics
 from presswire.plans.corpus import (TEST_RANGE, TRAIN_RANGE, clean, complete_articles, current_articles, in_range,
                                     lexicon, lexicon_entries)
-from presswire.operators.articles import ranges_overlap
-from presswire.operators.common import in_days
 from presswire.session import run_dir, shared_dir
 
 FOLD_SEED = 7
@@ -70,8 +69,9 @@ def training_data(spark: SparkSession, folder: str, english: bool = True, train_
     """Training corpus, dictionary and labelled evaluation rows for the length of a job.
 
     Articles are read, deduplicated, language-checked and cleaned once for
-    both ranges.  Caches are released on exit (unless ``keep``); a job that
-    returns row-level results materializes them first with ``materialize``.
+    both ranges.  Caches are released on exit (with ``keep``, the corpus and
+    dictionary stay cached for the caller); a job that returns row-level
+    results materializes them first with ``materialize``.
     """
     if ranges_overlap(train_range, test_range):
         raise ValueError(f"training range {train_range} overlaps evaluation range {test_range}")
@@ -86,9 +86,8 @@ def training_data(spark: SparkSession, folder: str, english: bool = True, train_
     try:
         yield data
     finally:
-        if not keep:
-            for df in data.cached:
-                df.unpersist()
+        for df in data.cached[:1] if keep else data.cached:
+            df.unpersist()
 
 
 def materialize(df: DataFrame) -> DataFrame:
