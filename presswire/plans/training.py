@@ -69,25 +69,26 @@ def training_data(spark: SparkSession, folder: str, english: bool = True, train_
     """Training corpus, dictionary and labelled evaluation rows for the length of a job.
 
     Articles are read, deduplicated, language-checked and cleaned once for
-    both ranges.  Caches are released on exit (with ``keep``, the corpus and
-    dictionary stay cached for the caller); a job that returns row-level
-    results materializes them first with ``materialize``.
+    both ranges and materialized in the shared checkpoint folder.  That cuts
+    the lineage: every later plan (each fit and fold runs many) starts from
+    the checkpoint instead of repeating the pages, the language check and the
+    cleaning expressions.  The corpus is also cached while the job runs and
+    released on exit (with ``keep`` it stays cached for the caller).
     """
     if ranges_overlap(train_range, test_range):
         raise ValueError(f"training range {train_range} overlaps evaluation range {test_range}")
-    cleaned = _cleaned_articles(spark, folder, english, train_range, test_range).persist()
-    dictionary = L.build_section_labels(cleaned.where(F.col("part") == "train")).persist()
-    dictionary.count()
+    cleaned = materialize(_cleaned_articles(spark, folder, english, train_range, test_range))
+    dictionary = materialize(L.build_section_labels(cleaned.where(F.col("part") == "train")))
     codes = bounded_broadcast(dictionary.select("section", "label"))
     corpus = cleaned.where(F.col("part") == "train").join(codes, "section").drop("part").persist()
-    corpus.count()
     test = cleaned.where(F.col("part") == "test").join(codes, "section").drop("part")
-    data = TrainingData(corpus, dictionary, test, [cleaned, dictionary, corpus])
+    data = TrainingData(corpus, dictionary, test, [corpus])
     try:
         yield data
     finally:
-        for df in data.cached[:1] if keep else data.cached:
-            df.unpersist()
+        if not keep:
+            for df in data.cached:
+                df.unpersist()
 
 
 def materialize(df: DataFrame) -> DataFrame:
