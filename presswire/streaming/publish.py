@@ -9,9 +9,11 @@ function sees small groups only.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,6 +21,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from presswire.functions.records import encode_record
 from presswire.streaming.runner import run_to_end
 
+# The state function runs in Python workers, which need not have this package
+# installed: ship the function's code with the task instead of its import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COPY_SCHEMA = "article_id string, fetched_at timestamp, page_id bigint, position int, record string"
 SENT_SCHEMA = "sent boolean"
 
