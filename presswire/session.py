@@ -8,7 +8,6 @@ wrote; the library never falls back to a machine-local folder there.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,8 +72,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/presswire/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """Path of a new folder, which its first writer creates, under the shared folder for one run of one job."""
+    return f"{shared_dir(spark)}/presswire/{purpose}/{uuid.uuid4().hex}"
