@@ -31,9 +31,13 @@ SIMILARITY = 0.75
 BANDS, ROWS = 59, 6
 HUBS = 6
 # Standard deviations by which a sketch's estimate may fall short of the similarity.
-SLACK = 4.5
-# Buckets of more nodes are cut into blocks, and their nodes get the bound by shared shingles.
+SLACK = 3.5
+# Buckets of more nodes are compared in blocks.
 BLOCK_NODES = 1000
+# Nodes of larger buckets get the bound by shared shingles; counting those costs more than a few comparisons.
+BOUNDED_NODES = 8
+# Bits of the sieve that keeps most texts without a candidate from being moved.
+SIEVE_BITS = 1 << 26
 SKETCH = "struct<n:long,node:long,bands:array<long>,marks:binary>"
 
 
@@ -68,6 +72,7 @@ def sketch(texts: pa.Array) -> pa.Array:
     shifts = rng.integers(0, 2**32, count).astype(np.uint32)
     weights = rng.integers(0, 2**62, ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     room = np.empty((count, 256), np.uint32)
+    places = np.arange(BANDS, dtype=np.uint64)
     sizes, nodes, bands, marks = [], [], [], []
     for shingles in _shingle_sets(texts):
         sizes.append(len(shingles))
@@ -77,7 +82,8 @@ def sketch(texts: pa.Array) -> pa.Array:
         low = _minima(shingles, factors, shifts, room)
         scrambled = (shingles ^ (shingles >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         nodes.append(int((scrambled ^ (scrambled >> np.uint64(32))).sum(dtype=np.uint64).astype(np.int64)))
-        keys = (low.reshape(BANDS, ROWS).astype(np.uint64) * weights).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+        keys = (low.reshape(BANDS, ROWS).astype(np.uint64) * weights).sum(axis=1, dtype=np.uint64) + places
+        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) // np.uint64(8) * np.uint64(8) + places % np.uint64(HUBS)
         bands.append(keys.view(np.int64))
         marks.append(low.astype(np.uint8).tobytes())
     return pa.StructArray.from_arrays(
@@ -101,8 +107,32 @@ def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
 @F.arrow_udf("boolean")
 def _similar(one: pa.Array, other: pa.Array) -> pa.Array:
     """Whether the full shingle sets of two texts are similar enough."""
-    return pa.array([100 * (both := len(np.intersect1d(a, b, assume_unique=True))) >= 100 * SIMILARITY * (len(a) + len(b) - both)
-                     for a, b in zip(_shingle_sets(one), _shingle_sets(other), strict=True)], pa.bool_())
+    found: list[bool] = []
+    for at in range(0, len(one), 500):
+        # Neighbouring pairs often share a text, whose set is then made once.
+        sides = [x.slice(at, 500).dictionary_encode() for x in (one, other)]
+        a_sets, b_sets = (list(_shingle_sets(side.dictionary)) for side in sides)
+        for i, j in zip(*(side.indices.to_pylist() for side in sides), strict=True):
+            both = len(np.intersect1d(a_sets[i], b_sets[j], assume_unique=True))
+            found.append(both >= SIMILARITY * (len(a_sets[i]) + len(b_sets[j]) - both))
+    return pa.array(found, pa.bool_())
+
+
+def _sieved(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most rows whose ``id`` isn't in ``ids``, by a bitmap of fixed size; over very many ids it only lets more pass."""
+    spot = F.pmod(F.xxhash64("id"), F.lit(SIEVE_BITS))
+    marked = ids.select(spot.alias("at")).groupBy(F.shiftright("at", 3).alias("byte")) \
+        .agg(F.bit_or(F.pow(F.lit(2), F.col("at") % 8).cast("int")).alias("bits")).toPandas()
+    bits = np.zeros(SIEVE_BITS // 8, np.uint8)
+    bits[marked["byte"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.uint8)
+    sent = rows.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def marked_spot(spots: pa.Array) -> pa.Array:
+        at = np.asarray(spots)
+        return pa.array((sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return rows.filter(marked_spot(spot))
 
 
 def _fetch(pairs: DataFrame, nodes: DataFrame, side: str, columns: list[str]) -> DataFrame:
@@ -116,10 +146,16 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _star_pairs(buckets: DataFrame) -> DataFrame:
-    """Pair each node with the hub of each of its buckets; a node is hub by a hash that differs between some bands."""
-    hubs = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.col("band") % HUBS), "node")).alias("hub"), F.count("*").alias("size")) \
-        .filter("size > 1").select(F.xxhash64("bucket").alias("k"), F.col("hub.node").alias("hub"), "size")
-    return buckets.withColumn("k", F.xxhash64("bucket")).join(hubs, "k")
+    """Pair each node with the hub of each of its buckets.
+
+    The hub is the least node after some bits are turned; which bits depends on
+    the last three bits of the bucket, so a node meets several hubs.  The join
+    has a key of its own (a one-to-one hash), so Spark can split a hot bucket.
+    """
+    turn = F.xxhash64(F.col("bucket").bitwiseAND(F.lit(7)))
+    hubs = buckets.groupBy("bucket").agg(F.min(F.col("node").bitwiseXOR(turn)).alias("least"), F.count("*").alias("size")) \
+        .filter("size > 1").select(F.xxhash64("bucket").alias("k"), F.col("least").bitwiseXOR(turn).alias("hub"), "size")
+    return buckets.select(F.xxhash64("bucket").alias("k"), "node").join(hubs, "k").withColumnRenamed("k", "bucket")
 
 
 def _compare_blocks(columns: list[str]):
@@ -162,7 +198,7 @@ def _hidden_pairs(stars: DataFrame, nodes: DataFrame, texts: DataFrame, roots: D
     mixed = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high") \
         .select(F.xxhash64("bucket").alias("k"))
     rows = rows.withColumn("k", F.xxhash64("bucket")).join(mixed, "k", "left_semi").drop("k").checkpoint()
-    large = rows.filter(F.col("size") > BLOCK_NODES // 10).select("node").distinct()
+    large = rows.filter(F.col("size") > BOUNDED_NODES).select("node").distinct()
     alone = _shared_shingles(texts.join(large, "node", "left_semi"))
     # A link needs both sizes together to be at most 1 / s + 1 times the shingles that either end can share.
     reach = (1 + 1 / SIMILARITY) * (F.col("n") - F.coalesce("alone", F.lit(0))) - F.col("n")
@@ -189,10 +225,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     drawn = named.select("id", sketch("text").alias("s")).select("id", "s.*").checkpoint()
     first = drawn.filter("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     nodes = drawn.join(first, ["node", "id"])
-    stars = _star_pairs(nodes.select("node", F.posexplode("bands").alias("band", "bucket"))) \
+    stars = _star_pairs(nodes.select("node", F.explode("bands").alias("bucket"))) \
         .select("bucket", "node", "hub", "size").checkpoint()
     shared = nodes.join(stars.select("node").distinct(), "node", "left_semi").select("node", "id", "n", "marks").checkpoint()
-    texts = named.join(shared.select("id", "node"), "id").select("node", "text").checkpoint()
+    texts = _sieved(named, shared).join(shared.select("id", "node"), "id").select("node", "text").checkpoint()
 
     pairs = stars.filter("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     compared = _fetch(_fetch(pairs, shared, "a", ["n", "marks"]), shared, "b", ["n", "marks"]) \
