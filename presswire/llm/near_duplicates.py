@@ -162,18 +162,18 @@ def _compare_blocks(columns: list[str]):
     least = _least_agreement()
 
     def compare(table: pa.Table) -> pa.Table:
-        """Pairs of a block's own nodes and visitors in different components that sketch, size and bound allow."""
+        """For each node of a block, the block's own nodes in other components that sketch, size and bound allow."""
         node, root, size, most, own = (np.asarray(table.column(c)) for c in columns)
         marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(node), -1)
         home = np.flatnonzero(own)
-        pairs = []
+        partners = []
         for i in range(len(node)):
             other = home[(root[home] != root[i]) & (node[home] != node[i]) & (size[home] <= most[i]) & (size[i] <= most[home])
                          & (np.minimum(size[home], size[i]) >= SIMILARITY * np.maximum(size[home], size[i]))]
             other = other[(marks[other] == marks[i]).mean(axis=1) >= least] if len(other) else other
-            pairs.append(np.stack([np.minimum(node[other], node[i]), np.maximum(node[other], node[i])]))
-        found = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *pairs], axis=1), axis=1)
-        return pa.table({"a": found[0], "b": found[1]})
+            partners.append(node[other[(node[other] > node[i]) | ~own[i]]])
+        some = [i for i, found in enumerate(partners) if len(found)]
+        return pa.table({"a": pa.array(node[some], pa.int64()), "partners": pa.array([partners[i] for i in some], pa.list_(pa.int64()))})
 
     return compare
 
@@ -209,7 +209,10 @@ def _hidden_pairs(stars: DataFrame, nodes: DataFrame, texts: DataFrame, roots: D
     placed = rows.withColumn("home", F.pmod(F.xxhash64("node"), blocks).cast("int")) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("home")))).withColumn("own", F.col("block") == F.col("home"))
     compare = _compare_blocks(["node", "root", "n", "most", "own"])
-    return placed.groupBy("bucket", "block").applyInArrow(compare, "a long, b long").distinct()
+    found = placed.groupBy("bucket", "block").applyInArrow(compare, "a long, partners array<long>")
+    # Two nodes often meet in several buckets: their lists are merged before they become pairs.
+    merged = found.groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
+    return merged.select("a", F.explode("partners").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
