@@ -10,8 +10,11 @@ and reaches one by its place or document without reading the others.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -27,6 +30,10 @@ from presswire.session import run_dir
 
 BLOCK_IDS = 1 << 17
 END_ID = 0
+# Pieces whose ids a worker remembers before it starts afresh.
+KNOWN_PIECES = 1_000_000
+RARE_SPACE = re.compile("[\0\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+SPACE_RUNS = tuple(a + b for a in " \t\n\x0b\x0c\r" for b in " \n")
 BLOCK = "file int, offset long, bits int, doc_ids array<long>, lengths array<long>, payload binary"
 
 
@@ -53,6 +60,44 @@ def unpack(payload: bytes, bits: int, count: int, start: int = 0) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
+class PieceEncoder:
+    """Encodes texts, each different piece of them once.
+
+    A byte-level tokenizer always starts a new token where white space follows
+    other characters, so texts are cut there.  Texts with rarer white space,
+    and other tokenizers, are encoded whole.  A worker keeps the encoder it was
+    sent, with the pieces it knows, from task to task.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        said = json.loads(vocabulary)
+        splitter = said.get("pre_tokenizer") or {}
+        plain = not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in said["added_tokens"])
+        self.by_piece = (plain and splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")
+                         and splitter.get("use_regex", True) and not said.get("normalizer"))
+        self.vocabulary, self.tokenizer, self.known = vocabulary, None, {}
+
+    def _cut(self, text: str) -> list[str]:
+        if not self.by_piece or RARE_SPACE.search(text):
+            return [text]
+        if any(run in text for run in SPACE_RUNS):
+            return re.findall(r"\s*\S+|\s+", text)
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if self.tokenizer is None:
+            from tokenizers import Tokenizer
+
+            self.tokenizer = Tokenizer.from_str(self.vocabulary)
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        cut = [self._cut(text) for text in texts]
+        new = list(set().union(*cut) - self.known.keys())
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded), strict=True))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32) for parts in cut]
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -66,14 +111,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
     makes files without blocks.
     """
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(Path(tokenizer_file or default_tokenizer()).read_text())
+    from tokenizers import Tokenizer
+
+    text = Path(tokenizer_file or default_tokenizer()).read_text()
+    bits = max(Tokenizer.from_str(text).get_vocab_size() - 1, end_id, 1).bit_length()
+    encoder = spark.sparkContext.broadcast(PieceEncoder(text))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        bits = max(tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
+        text_ids = encoder.value
         file, offset = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         ids: list[np.ndarray] = []
@@ -88,10 +134,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
         for batch in batches:
             done = 0
             for texts in chunks(batch.column("text")):
-                found = tokenizer.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)
-                for doc_id, encoding in zip(batch.column("id").slice(done, len(texts)).to_pylist(), found, strict=True):
+                found = text_ids([t or "" for t in texts.to_pylist()])
+                for doc_id, own in zip(batch.column("id").slice(done, len(texts)).to_pylist(), found, strict=True):
                     doc_ids.append(doc_id)
-                    ids.append(np.array([*encoding.ids, end_id], np.uint32))
+                    ids.append(np.append(own, np.uint32(end_id)))
                     waiting += len(ids[-1])
                     if waiting >= BLOCK_IDS:
                         yield block()
