@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
 from presswire.llm.components import connected_components
 from presswire.llm.words import chunks, lower_ascii, shingle_hashes, split_words, text_bytes, word_hashes
@@ -38,7 +39,7 @@ BLOCK_NODES = 1000
 BOUNDED_NODES = 8
 # Bits of the sieve that keeps most texts without a candidate from being moved.
 SIEVE_BITS = 1 << 26
-SKETCH = "struct<n:long,node:long,bands:array<long>,marks:binary>"
+SKETCH = StructType().add("n", LongType()).add("node", LongType()).add("bands", ArrayType(LongType())).add("marks", BinaryType())
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -97,14 +98,14 @@ def _least_agreement() -> float:
     return least + (1 - least) / 256
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BooleanType())
 def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
     width = BANDS * ROWS
     a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, width) for x in (one, other))
     return pa.array((a == b).mean(axis=1) >= _least_agreement())
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BooleanType())
 def _similar(one: pa.Array, other: pa.Array) -> pa.Array:
     """Whether the full shingle sets of two texts are similar enough."""
     found: list[bool] = []

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from presswire.llm.languages import held_out
 from presswire.llm.words import chunks, lower_ascii, shingle_hashes, split_words, sums, text_bytes, word_hashes
@@ -78,7 +79,7 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     ], axis=1)
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def text_statistics(texts: pa.Array) -> pa.Array:
     """The transformed statistics of each text, in the order of ``STATISTICS``; null is an empty text."""
     width = len(STATISTICS)
