@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 DELIMITER = "||"
 _DELIMITER_REGEX = "\\|\\|"
 # A label is an optional minus sign and 1 to 18 ASCII digits, nothing else.
-LABEL_PATTERN = "^-?[0-9]{1,18}$"
+LABEL_PATTERN = r"\A-?[0-9]{1,18}\z"
 
 # Decode errors, in the order they are checked.
 NULL_VALUE = "null_value"

@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes, OneVsRest,
                                        RandomForestClassifier)
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +32,12 @@ from presswire.functions.text import WHITESPACE_RUN
 KINDS = ("naive_bayes", "logistic_regression", "random_forest", "linear_svm")
 FOREST_SEED = 42
 MIN_DOC_FREQ = 3
-# Class sets are collected to the Spark driver to build the label index; a
-# classification task with more classes than this is refused.
-MAX_CLASSES = 100_000
 
 DEFAULT_PARAMS = {
     "naive_bayes": {"smoothing": 1.0},
     "logistic_regression": {"reg_param": 0.1, "max_iter": 10},
     "random_forest": {"num_trees": 3, "max_depth": 5, "seed": FOREST_SEED},
-    "linear_svm": {"reg_param": 0.1, "max_iter": 30},
+    "linear_svm": {"reg_param": 0.1, "max_iter": 100, "tol": 1e-2},
 }
 
 
@@ -55,14 +52,13 @@ def make_classifier(kind: str, params: dict | None = None, parallelism: int = 8)
     if kind == "random_forest":
         return RandomForestClassifier(numTrees=p["num_trees"], maxDepth=p["max_depth"], seed=p["seed"], **common)
     if kind == "linear_svm":
-        svc = LinearSVC(regParam=p["reg_param"], maxIter=p["max_iter"])
+        svc = LinearSVC(regParam=p["reg_param"], maxIter=p["max_iter"], tol=p["tol"])
         return OneVsRest(classifier=svc, parallelism=parallelism, **common)
     raise ValueError(f"unknown classifier kind {kind!r}")
 
 
-def make_pipeline(kind: str, num_features: int = 1000, weighting: str = "tfidf", params: dict | None = None,
-                  text_col: str = "cleaned_text") -> Pipeline:
-    """Tokenizer, feature hashing, optional IDF weighting and one classifier."""
+def make_features(num_features: int = 1000, weighting: str = "tfidf", text_col: str = "cleaned_text") -> Pipeline:
+    """Tokenizer, feature hashing and optional IDF weighting."""
     stages = [
         RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=WHITESPACE_RUN, gaps=True,
                        minTokenLength=1, toLowercase=True),
@@ -71,10 +67,21 @@ def make_pipeline(kind: str, num_features: int = 1000, weighting: str = "tfidf",
     ]
     if weighting == "tfidf":
         stages.append(IDF(inputCol="_tf", outputCol="features", minDocFreq=MIN_DOC_FREQ))
-    stages.append(make_classifier(kind, params))
     return Pipeline(stages=stages)
 
 
+def make_pipeline(kind: str, num_features: int = 1000, weighting: str = "tfidf", params: dict | None = None,
+                  text_col: str = "cleaned_text") -> Pipeline:
+    """The feature stages and one classifier."""
+    return Pipeline(stages=[*make_features(num_features, weighting, text_col).getStages(), make_classifier(kind, params)])
+
+
+def _weightless(features: PipelineModel) -> bool:
+    """Whether IDF gives every bucket weight 0, as when each occurs in all texts."""
+    last = features.stages[-1]
+    return isinstance(last, IDFModel) and not last.idf.toArray().any()
+
+
 @dataclass
 class TrainedClassifier:
     """A fitted pipeline and the original label of each class index."""
@@ -97,10 +104,7 @@ class TrainedClassifier:
 
 
 def class_labels(df: DataFrame, label_col: str = "label") -> list[int]:
-    labels = [r[0] for r in df.select(label_col).distinct().limit(MAX_CLASSES + 1).collect() if r[0] is not None]
-    if len(labels) > MAX_CLASSES:
-        raise ValueError("too many classes")
-    return sorted(int(x) for x in labels)
+    return sorted(int(r[0]) for r in df.select(label_col).distinct().collect() if r[0] is not None)
 
 
 def with_label_index(df: DataFrame, labels: list[int], label_col: str = "label") -> DataFrame:
@@ -119,11 +123,11 @@ ROWS_PER_PARTITION = 50_000
 def stable_order(df: DataFrame, key: str = "article_id", partitions: int | None = None) -> DataFrame:
     """Deterministic partitioning and row order, so seeded fits repeat exactly.
 
-    The partition count grows with the rows, up to the cluster's parallelism.
+    The partition count depends on the rows alone, so a fit is the same on any cluster.
     """
     if partitions is None:
         rows = df.count()
-        partitions = max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
+        partitions = max(1, -(-rows // ROWS_PER_PARTITION))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
@@ -131,9 +135,15 @@ def fit_classifier(train: DataFrame, kind: str, num_features: int = 1000, params
                    weighting: str = "tfidf", key: str = "article_id") -> TrainedClassifier:
     """Fit one pipeline on rows with ``cleaned_text`` and ``label``."""
     labels = class_labels(train)
-    rows = with_label_index(stable_order(train.select(key, "cleaned_text", "label"), key), labels).persist()
+    rows = with_label_index(stable_order(train.select(key, "cleaned_text", "label"), key), labels)
+    features = make_features(num_features, weighting).fit(rows)
+    # The solver reads its input once per iteration: it gets the cached vectors, not the texts.
+    ready = features.transform(rows).select("features", "label_idx").persist()
+    solver = dict(params or {})
+    if kind == "linear_svm" and _weightless(features):
+        solver["max_iter"] = 0  # without any signal the best hyperplane is the one the solver starts from
     try:
-        model = make_pipeline(kind, num_features, weighting, params).fit(rows)
+        model = PipelineModel([*features.stages, make_classifier(kind, solver).fit(ready)])
     finally:
-        rows.unpersist()
+        ready.unpersist()
     return TrainedClassifier(kind, model, labels, num_features, {**DEFAULT_PARAMS[kind], **(params or {})})

@@ -34,16 +34,14 @@ def dedupe_articles(flat: DataFrame) -> DataFrame:
     """Keep the copy of each article id fetched last; count all copies.
 
     Latest ``fetched_at`` wins, ties go to the smaller page_id, then the
-    smaller position.  This is a hash aggregation with ``max_by``, so each
-    map task pre-reduces its copies before the shuffle and a hot id costs one
-    partial row per task, not one row per copy.
+    smaller position.  Each map task reduces its copies before the shuffle, so
+    a hot id costs one row per task, not one per copy.  Every column is an
+    aggregate of its own: those that a job doesn't use are never read.
     """
     order_key = F.struct(F.col("fetched_at"), (-F.col("page_id")).alias("p"), (-F.col("position")).alias("q"))
-    latest = F.max_by(F.struct(*ARTICLE_VALUE_COLUMNS), order_key)
     return (flat.where(F.col("article_id").isNotNull())
             .groupBy("article_id")
-            .agg(latest.alias("c"), F.count(F.lit(1)).alias("n_copies"))
-            .select("article_id", *[F.col(f"c.{c}").alias(c) for c in ARTICLE_VALUE_COLUMNS], "n_copies"))
+            .agg(*[F.max_by(c, order_key).alias(c) for c in ARTICLE_VALUE_COLUMNS if c in flat.columns], F.count(F.lit(1)).alias("n_copies")))
 
 
 def article_revisions(flat: DataFrame) -> DataFrame:

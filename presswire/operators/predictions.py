@@ -19,10 +19,11 @@ MESSAGE = ["partition", "offset"]
 
 def dedupe_prediction_log(log: DataFrame) -> DataFrame:
     """Last write per (model, partition, offset) (latest indexed_at, then larger log_id), with n_writes."""
-    last = F.max_by(F.struct(*LOG_COLUMNS), F.struct("indexed_at", "log_id"))
-    return (log.groupBy("model", "partition", "offset")
-            .agg(last.alias("r"), F.count(F.lit(1)).alias("n_writes"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in LOG_COLUMNS], "n_writes"))
+    key = ["model", "partition", "offset"]
+    order = F.struct("indexed_at", "log_id")
+    # Every column is an aggregate of its own, so those that a job doesn't use are never read.
+    last = [F.max_by(c, order).alias(c) for c in LOG_COLUMNS if c not in key]
+    return log.groupBy(*key).agg(*last, F.count(F.lit(1)).alias("n_writes")).select(*LOG_COLUMNS, "n_writes")
 
 
 def is_correct(label: Column | None = None, prediction: Column | None = None) -> Column:
@@ -224,7 +225,7 @@ def rising_sections(preds: DataFrame, recent_days: int = 7, top: int = 3) -> Dat
 
     Daily counts are small; each day's count is sent to the 2 x 7 target days
     it contributes to (7 as recent, 7 as previous), summed, and kept only for
-    days on which the model has rows.  No grid of days by classes is built.
+    days on which the model scored a message.  No grid of days by classes is built.
     """
     scored = preds.where(F.col("prediction").isNotNull())
     daily = scored.groupBy("model", "prediction", F.to_date("msg_time").alias("d0")).agg(
@@ -236,7 +237,7 @@ def rising_sections(preds: DataFrame, recent_days: int = 7, top: int = 3) -> Dat
         F.when(F.col("k") >= recent_days, F.col("n")).otherwise(0).alias("previous_n"))
     summed = spread.groupBy("model", "day", "prediction").agg(
         F.sum("recent_n").cast("bigint").alias("recent"), F.sum("previous_n").cast("bigint").alias("previous"))
-    active = preds.select("model", F.to_date("msg_time").alias("day")).distinct()
+    active = scored.select("model", F.to_date("msg_time").alias("day")).distinct()
     kept = summed.where(F.col("recent") > 0).join(active, ["model", "day"], "left_semi")
     growth = (F.col("recent") + 1).cast("double") / (F.col("previous") + 1).cast("double")
     ranked = kept.withColumn("growth", growth).withColumn("rank", F.row_number().over(

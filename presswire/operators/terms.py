@@ -34,19 +34,11 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.005, error: float = 0.00
 
     Counts are exact: a distributed hash aggregation with map-side combining
     spills to disk, so memory per task stays bounded while every estimate is
-    the true count.  The threshold sits midway between the two bounds, so at
-    most 1 / threshold terms qualify; that bounded result is collected and
-    returned as a small table, and the per-term counts are released.
+    the true count.  The threshold sits midway between the two bounds.
     """
-    spark = tokens.sparkSession
-    counts = explode_terms(tokens, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("n_est")).persist()
-    try:
-        total = counts.agg(F.sum("n_est")).first()[0] or 0
-        share = support - error / 2.0
-        hitters = counts.where(F.col("n_est") >= F.lit(share * total)).limit(int(1 / share) + 1).collect()
-    finally:
-        counts.unpersist()
-    return spark.createDataFrame([(r["term"], r["n_est"]) for r in hitters], "term string, n_est bigint")
+    counts = explode_terms(tokens, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("n_est"))
+    total = tokens.agg(F.sum(F.size("words"))).first()[0] or 0
+    return counts.where(F.col("n_est") >= F.lit((support - error / 2.0) * total))
 
 
 def distinct_terms_estimate(tokens: DataFrame, rsd: float = 0.01, by: tuple[str, ...] = ("section",)) -> DataFrame:

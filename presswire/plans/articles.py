@@ -10,8 +10,8 @@ from presswire.functions import language as LG
 from presswire.operators import articles as A
 from presswire.operators import labels as L
 from presswire.plans import sql_parts as S
-from presswire.plans.corpus import (TEST_RANGE, TRAIN_RANGE, article_rows, clean, complete_articles,
-                                    current_articles, flat_rows, lexicon_entries, utc)
+from presswire.plans.corpus import (TEST_RANGE, TRAIN_RANGE, article_index, article_rows, clean,
+                                    current_articles, flat_rows, lexicon_entries, utc, written_articles)
 from presswire.session import run_dir
 from presswire.sources.tables import read_table
 
@@ -98,7 +98,7 @@ SELECT article_id, headline || body AS text FROM current_articles"""
 def filter_date_range(spark: SparkSession, folder: str, from_date: str = TRAIN_RANGE[0],
                       to_date: str = TRAIN_RANGE[1]) -> DataFrame:
     """Current articles published within the inclusive UTC day range."""
-    return A.filter_date_range(current_articles(spark, folder), from_date, to_date) \
+    return A.filter_date_range(article_index(spark, folder), from_date, to_date) \
         .select("article_id", "section", "published_at")
 
 
@@ -109,7 +109,7 @@ WHERE published_at >= TIMESTAMPTZ '2018-10-03 00:00:00+00' AND published_at < TI
 
 def split_by_date(spark: SparkSession, folder: str, train_range=TRAIN_RANGE, test_range=TEST_RANGE) -> DataFrame:
     """Tag current articles 'train' or 'test' by date; overlapping ranges raise an error."""
-    return A.split_by_date(current_articles(spark, folder), train_range, test_range).select("article_id", "part")
+    return A.split_by_date(article_index(spark, folder), train_range, test_range).select("article_id", "part")
 
 
 SPLIT_BY_DATE_SQL = "WITH" + S.CURRENT_ARTICLES + """
@@ -122,12 +122,12 @@ WHERE published_at >= TIMESTAMPTZ '2018-10-03 00:00:00+00' AND published_at < TI
 
 def random_split(spark: SparkSession, folder: str, weights=(0.9, 0.1), seed: int = 12345) -> DataFrame:
     """A seeded 90/10 split of current articles that depends only on each id and the seed."""
-    return A.random_split(current_articles(spark, folder), weights, seed).select("article_id", "part")
+    return A.random_split(article_index(spark, folder), weights, seed).select("article_id", "part")
 
 
 def count_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Current articles per section per UTC publication day."""
-    return A.count_articles(current_articles(spark, folder))
+    return A.count_articles(article_index(spark, folder))
 
 
 COUNT_ARTICLES_SQL = "WITH" + S.CURRENT_ARTICLES + """
@@ -152,7 +152,7 @@ WHERE rank BETWEEN 1 AND 200"""
 
 def weekly_section_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each section's share of the articles published per week."""
-    return A.weekly_section_share(current_articles(spark, folder))
+    return A.weekly_section_share(article_index(spark, folder))
 
 
 WEEKLY_SECTION_SHARE_SQL = "WITH" + S.CURRENT_ARTICLES + """,
@@ -187,7 +187,7 @@ def detect_language_column(docs: DataFrame):
 
 def filter_english_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Current articles written in English, judged on headline followed by body."""
-    return complete_articles(spark, folder).where(LG.is_english(F.col("text"))).select("article_id", "section")
+    return written_articles(spark, folder).where(LG.is_english(F.col("text"))).select("article_id", "section")
 
 
 def fold_to_ascii(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +256,7 @@ SELECT article_id, words FROM tokens"""
 def build_section_labels(spark: SparkSession, folder: str, from_date: str = TRAIN_RANGE[0],
                          to_date: str = TRAIN_RANGE[1]) -> DataFrame:
     """The label dictionary of the training range: sections numbered by their newest article."""
-    return L.build_section_labels(A.filter_date_range(current_articles(spark, folder), from_date, to_date))
+    return L.build_section_labels(A.filter_date_range(article_index(spark, folder), from_date, to_date))
 
 
 BUILD_SECTION_LABELS_SQL = "WITH" + S.CURRENT_ARTICLES + """,
@@ -273,7 +273,7 @@ FROM ordered GROUP BY section"""
 def attach_section_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Current articles with the dictionary label of their section; unknown sections dropped."""
     codes = read_table(spark, folder, "section_codes")
-    arts = current_articles(spark, folder).where(F.col("section").isNotNull())
+    arts = article_index(spark, folder).where(F.col("section").isNotNull())
     return L.attach_section_labels(arts, codes).select("article_id", "section", "label")
 
 
@@ -284,7 +284,7 @@ SELECT a.article_id, a.section, c.label FROM current_articles a JOIN section_cod
 def unseen_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Sections of current articles that the dictionary lacks, with counts and dates."""
     codes = read_table(spark, folder, "section_codes")
-    return L.unseen_sections(current_articles(spark, folder), codes)
+    return L.unseen_sections(article_index(spark, folder), codes)
 
 
 UNSEEN_SECTIONS_SQL = "WITH" + S.CURRENT_ARTICLES + """

@@ -13,7 +13,7 @@ from presswire.functions import text as T
 from presswire.functions.language import is_english
 from presswire.functions.records import compose_text
 from presswire.operators.articles import dedupe_articles, filter_date_range
-from presswire.sources.pages import flatten_pages, read_article_pages
+from presswire.sources.pages import flatten_page_index, flatten_pages, read_article_pages
 from presswire.sources.tables import read_table
 
 TRAIN_RANGE = ("2018-10-03", "2018-11-03")
@@ -40,11 +40,21 @@ def current_articles(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_articles(article_rows(spark, folder))
 
 
+def article_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Current articles without their texts, for jobs that need only ids, sections and dates."""
+    utc(spark)
+    return dedupe_articles(flatten_page_index(read_table(spark, folder, "news_pages")))
+
+
+def written_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Current articles with headline and body, plus their text; the section may be null."""
+    return current_articles(spark, folder).where(F.col("headline").isNotNull() & F.col("body").isNotNull()) \
+        .withColumn("text", compose_text(F.col("headline"), F.col("body")))
+
+
 def complete_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Current articles with section, headline and body all present, plus their text."""
-    return current_articles(spark, folder).where(
-        F.col("section").isNotNull() & F.col("headline").isNotNull() & F.col("body").isNotNull()
-    ).withColumn("text", compose_text(F.col("headline"), F.col("body")))
+    return written_articles(spark, folder).where(F.col("section").isNotNull())
 
 
 def english_articles(spark: SparkSession, folder: str) -> DataFrame:

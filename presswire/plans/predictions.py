@@ -245,7 +245,8 @@ def rising_sections(spark: SparkSession, folder: str) -> DataFrame:
 RISING_SECTIONS_SQL = "WITH" + S.DEDUPED_LOG + """,
 scored AS (SELECT model, prediction, (msg_time AT TIME ZONE 'UTC')::DATE AS d FROM deduped_log
            WHERE prediction IS NOT NULL),
-days AS (SELECT DISTINCT model, (msg_time AT TIME ZONE 'UTC')::DATE AS day FROM deduped_log),
+days AS (SELECT DISTINCT model, (msg_time AT TIME ZONE 'UTC')::DATE AS day FROM deduped_log
+         WHERE prediction IS NOT NULL),
 preds AS (SELECT DISTINCT model, prediction FROM scored),
 counts AS (
     SELECT days.model, days.day, preds.prediction,

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presswire.operators import features as FE
 from presswire.operators import terms as TM
 from presswire.plans import sql_parts as S
 from presswire.plans.training import materialize
-from presswire.plans.corpus import TRAIN_RANGE, clean, complete_articles, in_range, lexicon_entries
+from presswire.plans.corpus import TRAIN_RANGE, clean, in_range, lexicon_entries, written_articles
 
 
 def tokenized_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Current articles with headline and body, their section and word arrays."""
-    arts = complete_articles(spark, folder)
+    arts = written_articles(spark, folder)
     return clean(arts, lexicon_entries(spark, folder)).select("article_id", "section", "published_at", "words")
 
 
 def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences and article counts of each cleaned term per section."""
-    return TM.term_frequencies(tokenized_articles(spark, folder))
+    return TM.term_frequencies(tokenized_articles(spark, folder).where(F.col("section").isNotNull()))
 
 
 TERM_FREQUENCIES_SQL = "WITH" + S.CLEANED_TEXT + """,
@@ -51,7 +52,7 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct cleaned terms per section."""
-    return TM.distinct_terms_estimate(tokenized_articles(spark, folder))
+    return TM.distinct_terms_estimate(tokenized_articles(spark, folder).where(F.col("section").isNotNull()))
 
 
 def hashed_term_frequency(spark: SparkSession, folder: str, num_features: int = 1000) -> DataFrame:

@@ -34,7 +34,7 @@ def as_message_rows(records: DataFrame, topic: str, num_partitions: int = 8, ord
 
 
 def publish(records: DataFrame, fmt: str = "parquet", path: str | None = None, topic: str = "newsfeed",
-            num_files: int = 4, **options) -> None:
+            **options) -> None:
     """Write key/value records to a topic (``fmt='kafka'``) or as message files.
 
     Any write error raises, failing the job; nothing is swallowed.
@@ -44,8 +44,7 @@ def publish(records: DataFrame, fmt: str = "parquet", path: str | None = None, t
         return
     if path is None:
         raise ValueError("a path is needed to publish to files")
-    rows = as_message_rows(records, topic)
-    rows.repartition(num_files).write.mode(options.get("mode", "errorifexists")).parquet(path)
+    as_message_rows(records, topic).write.mode(options.get("mode", "errorifexists")).parquet(path)
 
 
 def read_message_files(spark: SparkSession, path: str) -> DataFrame:
