@@ -20,14 +20,14 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes, OneVsRest,
-                                       RandomForestClassifier)
-from pyspark.ml.feature import IDF, HashingTF, IDFModel, RegexTokenizer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswire.functions.text import WHITESPACE_RUN
+from presswire.ml.svm import fit_one_vs_rest
 
 KINDS = ("naive_bayes", "logistic_regression", "random_forest", "linear_svm")
 FOREST_SEED = 42
@@ -37,11 +37,11 @@ DEFAULT_PARAMS = {
     "naive_bayes": {"smoothing": 1.0},
     "logistic_regression": {"reg_param": 0.1, "max_iter": 10},
     "random_forest": {"num_trees": 3, "max_depth": 5, "seed": FOREST_SEED},
-    "linear_svm": {"reg_param": 0.1, "max_iter": 100, "tol": 1e-2},
+    "linear_svm": {"reg_param": 0.1, "max_iter": 100, "tol": 1e-3},
 }
 
 
-def make_classifier(kind: str, params: dict | None = None, parallelism: int = 8):
+def make_classifier(kind: str, params: dict | None = None):
     p = {**DEFAULT_PARAMS[kind], **(params or {})}
     common = {"featuresCol": "features", "labelCol": "label_idx"}
     if kind == "naive_bayes":
@@ -51,9 +51,6 @@ def make_classifier(kind: str, params: dict | None = None, parallelism: int = 8)
                                   family="multinomial", **common)
     if kind == "random_forest":
         return RandomForestClassifier(numTrees=p["num_trees"], maxDepth=p["max_depth"], seed=p["seed"], **common)
-    if kind == "linear_svm":
-        svc = LinearSVC(regParam=p["reg_param"], maxIter=p["max_iter"], tol=p["tol"])
-        return OneVsRest(classifier=svc, parallelism=parallelism, **common)
     raise ValueError(f"unknown classifier kind {kind!r}")
 
 
@@ -70,18 +67,6 @@ def make_features(num_features: int = 1000, weighting: str = "tfidf", text_col:
     return Pipeline(stages=stages)
 
 
-def make_pipeline(kind: str, num_features: int = 1000, weighting: str = "tfidf", params: dict | None = None,
-                  text_col: str = "cleaned_text") -> Pipeline:
-    """The feature stages and one classifier."""
-    return Pipeline(stages=[*make_features(num_features, weighting, text_col).getStages(), make_classifier(kind, params)])
-
-
-def _weightless(features: PipelineModel) -> bool:
-    """Whether IDF gives every bucket weight 0, as when each occurs in all texts."""
-    last = features.stages[-1]
-    return isinstance(last, IDFModel) and not last.idf.toArray().any()
-
-
 @dataclass
 class TrainedClassifier:
     """A fitted pipeline and the original label of each class index."""
@@ -139,11 +124,12 @@ def fit_classifier(train: DataFrame, kind: str, num_features: int = 1000, params
     features = make_features(num_features, weighting).fit(rows)
     # The solver reads its input once per iteration: it gets the cached vectors, not the texts.
     ready = features.transform(rows).select("features", "label_idx").persist()
-    solver = dict(params or {})
-    if kind == "linear_svm" and _weightless(features):
-        solver["max_iter"] = 0  # without any signal the best hyperplane is the one the solver starts from
+    settings = {**DEFAULT_PARAMS[kind], **(params or {})}
     try:
-        model = PipelineModel([*features.stages, make_classifier(kind, solver).fit(ready)])
+        if kind == "linear_svm":
+            classifier = fit_one_vs_rest(ready, len(labels), **settings)
+        else:
+            classifier = make_classifier(kind, settings).fit(ready)
     finally:
         ready.unpersist()
-    return TrainedClassifier(kind, model, labels, num_features, {**DEFAULT_PARAMS[kind], **(params or {})})
+    return TrainedClassifier(kind, PipelineModel([*features.stages, classifier]), labels, num_features, settings)

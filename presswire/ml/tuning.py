@@ -58,8 +58,6 @@ def cross_validate(corpus: DataFrame, kind: str, grid: list[dict], num_folds: in
         n_test, f1 = weighted_f1(trained, test)
         return {**setting, "fold": fold, "n_train": train.count(), "n_test": n_test, "f1": f1}
 
-    if kind == "linear_svm":
-        parallelism = 1  # each of its fits already trains its classes side by side
     tasks = [(setting, fold) for setting in grid for fold in range(num_folds)]
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from presswire.functions.records import compose_text
 from presswire.functions.text import normalize_text
-from presswire.ml.classifiers import make_pipeline
+from presswire.ml.classifiers import make_features
 from presswire.operators.labels import build_section_labels
 from presswire.operators.predictions import score
 from presswire.sources.messages import publish
@@ -18,8 +18,8 @@ from presswire.sources.sinks import prediction_documents
 
 
 def test_idf_weighting_is_a_choice(spark):
-    with_idf = [type(s).__name__ for s in make_pipeline("naive_bayes", weighting="tfidf").getStages()]
-    counts_only = [type(s).__name__ for s in make_pipeline("naive_bayes", weighting="tf").getStages()]
+    with_idf = [type(s).__name__ for s in make_features(weighting="tfidf").getStages()]
+    counts_only = [type(s).__name__ for s in make_features(weighting="tf").getStages()]
     assert "IDF" in with_idf and "IDF" not in counts_only
 
 
