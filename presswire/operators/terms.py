@@ -29,6 +29,28 @@ def top_terms(freqs: DataFrame, k: int = 10, by: tuple[str, ...] = ("section",))
     return freqs.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
 
 
+def term_drift(tokens: DataFrame, k: int = 10) -> DataFrame:
+    """The k terms per section whose share of the section's words changed most between two periods.
+
+    ``tokens`` has ``section``, ``serving`` (false: training period, true: serving
+    period) and ``words``.  Sections without words in either period are left
+    out.  Within a section all changes have the same denominator, so terms are
+    ranked by exact numerators; ties go by term.
+    """
+    terms = explode_terms(tokens, keep=("section", "serving"))
+    counts = terms.groupBy("section", "term").agg(F.count_if(~F.col("serving")).alias("n_train"),
+                                                  F.count_if("serving").alias("n_serving"))
+    sizes = counts.groupBy("section").agg(F.sum("n_train").alias("words_train"), F.sum("n_serving").alias("words_serving")) \
+        .where((F.col("words_train") > 0) & (F.col("words_serving") > 0))
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("n_train", "n_serving", "words_train", "words_serving")}
+    moved = F.abs(exact["n_serving"] * exact["words_train"] - exact["n_train"] * exact["words_serving"])
+    order = Window.partitionBy("section").orderBy(F.col("moved").desc(), F.col("term").asc())
+    change = F.col("n_serving") / F.col("words_serving") - F.col("n_train") / F.col("words_train")
+    return counts.join(sizes, "section").withColumn("moved", moved) \
+        .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k) \
+        .select("section", "rank", "term", "n_train", "n_serving", "words_train", "words_serving", change.alias("change"))
+
+
 def heavy_hitters(tokens: DataFrame, support: float = 0.005, error: float = 0.0025) -> DataFrame:
     """Terms whose share of all words is at least ``support``; none below ``support - error``.
 

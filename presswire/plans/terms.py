@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswire.functions.language import is_english
 from presswire.operators import features as FE
 from presswire.operators import terms as TM
+from presswire.operators.common import in_days
 from presswire.plans import sql_parts as S
 from presswire.plans.training import materialize
-from presswire.plans.corpus import TRAIN_RANGE, clean, in_range, lexicon_entries, written_articles
+from presswire.plans.corpus import (TEST_RANGE, TRAIN_RANGE, clean, complete_articles, in_range, lexicon_entries,
+                                    written_articles)
 
 
 def tokenized_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +65,22 @@ def hashed_term_frequency(spark: SparkSession, folder: str, num_features: int =
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed counts weighted by idf over all articles (minimum document frequency 3)."""
-    counts = materialize(FE.hashed_term_frequency(tokenized_articles(spark, folder), 1000))
-    idf = FE.idf_weights(spark, counts, complete_articles(spark, folder).count(), 1000)
-    return FE.tf_idf(counts, idf)
+    tokens = materialize(tokenized_articles(spark, folder).select("article_id", "words"))
+    counts = FE.hashed_term_frequency(tokens, 1000)
+    return FE.tf_idf(counts, FE.idf_weights(spark, counts, tokens.count(), 1000))
+
+
+def section_term_drift(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k terms of each section whose share of its words changed most after the training range.
+
+    Only English articles count, as only those are trained on and scored.  A
+    model that loses accuracy on later articles often met these terms.
+    """
+    published = F.col("published_at")
+    serving = F.when(in_days(published, *TRAIN_RANGE), F.lit(False)).when(in_days(published, *TEST_RANGE), F.lit(True))
+    arts = complete_articles(spark, folder).withColumn("serving", serving) \
+        .where(F.col("serving").isNotNull() & is_english(F.col("text")))
+    return TM.term_drift(clean(arts, lexicon_entries(spark, folder)).select("section", "serving", "words"), k)
 
 
 def training_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from fractions import Fraction
 
 from presswire.operators import terms as TM
 from presswire.plans import terms
@@ -81,3 +83,33 @@ def test_term_operators_on_made_up_words(spark):
                                "section string, article_id string, words array<string>")
     got = {(r["section"], r["term"]): (r["n"], r["n_docs"]) for r in TM.term_frequencies(df).collect()}
     assert got == {("s", "x"): (3, 2), ("s", "y"): (1, 1)}
+
+
+def test_weights_count_every_written_article(spark, odd):
+    counts = {(r["article_id"], r["bucket"]): r["count"] for r in terms.hashed_term_frequency(spark, odd).collect()}
+    n_docs = terms.tokenized_articles(spark, odd).count()
+    df = Counter(bucket for _, bucket in counts)
+    got = {(r["article_id"], r["bucket"]): r["weight"] for r in terms.tf_idf(spark, odd).collect()}
+    assert got.keys() == counts.keys()
+    for key, count in counts.items():
+        idf = math.log((n_docs + 1) / (df[key[1]] + 1)) if df[key[1]] >= 3 else 0.0
+        assert math.isclose(got[key], count * idf, rel_tol=1e-9)
+
+
+def test_term_drift_ranks_exact_changes(spark):
+    rows = [("s", False, ["x", "y", "x", "z"]), ("s", True, ["x", "w"]), ("s", True, ["y"]), ("s", False, []),
+            ("only earlier", False, ["x"]), ("only later", True, ["x"]), ("wordless", True, []), ("wordless", False, None)]
+    df = spark.createDataFrame(rows, "section string, serving boolean, words array<string>")
+    early, late = Counter(["x", "y", "x", "z"]), Counter(["x", "w", "y"])
+    change = {t: Fraction(late[t], 3) - Fraction(early[t], 4) for t in early | late}
+    ranked = sorted(change, key=lambda t: (-abs(change[t]), t))[:3]
+    got = sorted(TM.term_drift(df, 3).collect(), key=lambda r: r["rank"])
+    assert [(r["section"], r["rank"], r["term"], r["n_train"], r["n_serving"], r["words_train"], r["words_serving"])
+            for r in got] == [("s", i + 1, t, early[t], late[t], 4, 3) for i, t in enumerate(ranked)]
+    assert all(math.isclose(r["change"], change[r["term"]]) for r in got)
+
+
+def test_section_term_drift_covers_sections_of_both_ranges(spark, sf001):
+    rows = terms.section_term_drift(spark, sf001).collect()
+    assert rows and len({(r["section"], r["rank"]) for r in rows}) == len(rows)
+    assert all(r["rank"] <= 10 and r["words_train"] > 0 and r["words_serving"] > 0 for r in rows)
