@@ -24,16 +24,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presswire.llm.words import chunks
+from presswire.llm.words import WHITE_SPACE, chunks, text_bytes
 from presswire.operators.common import bounded_broadcast
 from presswire.session import run_dir
 
 BLOCK_IDS = 1 << 17
 END_ID = 0
-# Pieces whose ids a worker remembers before it starts afresh.
-KNOWN_PIECES = 1_000_000
-RARE_SPACE = re.compile("[\0\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-SPACE_RUNS = tuple(a + b for a in " \t\n\x0b\x0c\r" for b in " \n")
+# Ids of known pieces that a worker remembers before it starts afresh.
+KNOWN_IDS = 4_000_000
+RUN_WORDS = 50
+# How byte-level vocabularies write a space.
+SPACE_TOKEN = "\u0120"
+SPACED_WORD = re.compile(r" \S+")
+RARE_SPACE = "[\0\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+WHITE, ALPHANUMERIC, SIGN = 1, 2, 3
+BYTE_KINDS = np.array([WHITE if b in WHITE_SPACE else ALPHANUMERIC if chr(b).isalnum() else SIGN if 32 < b < 127 else 0
+                       for b in range(128)] + [0] * 128, np.uint8)
 BLOCK = "file int, offset long, bits int, doc_ids array<long>, lengths array<long>, payload binary"
 
 
@@ -64,38 +70,84 @@ class PieceEncoder:
     """Encodes texts, each different piece of them once.
 
     A byte-level tokenizer always starts a new token where white space follows
-    other characters, so texts are cut there.  Texts with rarer white space,
-    and other tokenizers, are encoded whole.  A worker keeps the encoder it was
-    sent, with the pieces it knows, from task to task.
+    other characters, and where an ASCII sign follows an ASCII letter or digit,
+    so texts are cut there.  Texts with rarer white space or with an added
+    token, and those of other tokenizers, are encoded whole.  A worker keeps
+    the encoder it was sent, with the pieces it knows, from task to task.
     """
 
     def __init__(self, vocabulary: str) -> None:
         said = json.loads(vocabulary)
-        splitter = said.get("pre_tokenizer") or {}
+        splitter, tokens = said.get("pre_tokenizer") or {}, said["model"].get("vocab")
         plain = not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in said["added_tokens"])
         self.by_piece = (plain and splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")
-                         and splitter.get("use_regex", True) and not said.get("normalizer"))
-        self.vocabulary, self.tokenizer, self.known = vocabulary, None, {}
-
-    def _cut(self, text: str) -> list[str]:
-        if not self.by_piece or RARE_SPACE.search(text):
-            return [text]
-        if any(run in text for run in SPACE_RUNS):
-            return re.findall(r"\s*\S+|\s+", text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+                         and splitter.get("use_regex", True) and not said.get("normalizer")
+                         and isinstance(tokens, dict) and SPACE_TOKEN in tokens)
+        self.uncut = "|".join([RARE_SPACE, *(re.escape(t["content"]) for t in said["added_tokens"])])
+        # Ids of tokens that begin with a space.
+        self.spaced = np.zeros(0, bool)
+        if self.by_piece:
+            self.spaced = np.zeros(max([*tokens.values(), *(t["id"] for t in said["added_tokens"])]) + 1, bool)
+            self.spaced[[i for token, i in tokens.items() if token.startswith(SPACE_TOKEN)]] = True
+        self.vocabulary, self.tokenizer = vocabulary, None
+        self._forget()
+
+    def _forget(self) -> None:
+        """``known`` gives a piece's place; its ids begin at ``begins[place]`` of ``ids``."""
+        self.known: dict[str, int] = {}
+        self.ids, self.begins = array("I"), array("q")
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All pieces, one after the other, and where each text's pieces begin among them."""
+        data, edges = text_bytes(texts)
+        begins = np.zeros(len(data), bool)
+        if self.by_piece:
+            kind = BYTE_KINDS[data]
+            begins[1:] = ((kind[1:] == WHITE) & (kind[:-1] != WHITE)) | ((kind[1:] == SIGN) & (kind[:-1] == ALPHANUMERIC))
+            uncut = np.asarray(pa.compute.match_substring_regex(texts, self.uncut).fill_null(False))
+            if uncut.any():
+                begins[np.repeat(uncut, np.diff(edges))] = False
+        begins[edges[:-1][np.diff(edges) > 0]] = True
+        starts = np.flatnonzero(begins)
+        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(np.ascontiguousarray(data)))
+        return pieces.dictionary_encode(), np.searchsorted(starts, edges)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces; words after one space go in runs, as their ids can be told apart."""
+        words = [p for p in pieces if SPACED_WORD.fullmatch(p)] if self.by_piece else []
+        others = [p for p in pieces if not SPACED_WORD.fullmatch(p)] if self.by_piece else pieces
+        runs = ["".join(words[at:at + RUN_WORDS]) for at in range(0, len(words), RUN_WORDS)]
+        ids = array("I")
+        for run in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False):
+            ids.extend(run.ids)
+        if words:
+            self.begins.extend((np.flatnonzero(self.spaced[np.frombuffer(ids, np.uint32)]) + len(self.ids)).tolist())
+            self.ids.extend(ids)
+        for other in self.tokenizer.encode_batch_fast(others, add_special_tokens=False):
+            self.begins.append(len(self.ids))
+            self.ids.extend(other.ids)
+        self.known.update(zip(words + others, range(len(self.known), len(self.begins)), strict=True))
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         if self.tokenizer is None:
             from tokenizers import Tokenizer
 
             self.tokenizer = Tokenizer.from_str(self.vocabulary)
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        cut = [self._cut(text) for text in texts]
-        new = list(set().union(*cut) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded), strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32) for parts in cut]
+        if len(self.ids) > KNOWN_IDS:
+            self._forget()
+        pieces, first = self._cut(texts)
+        different = pieces.dictionary.to_pylist()
+        known = np.fromiter((self.known.get(piece, -1) for piece in different), np.int64, len(different))
+        new = np.flatnonzero(known < 0)
+        self._learn([different[i] for i in new])
+        known[new] = [self.known[different[i]] for i in new]
+        place = known[np.asarray(pieces.indices)]
+        bounds = np.append(np.array(self.begins, np.int64), len(self.ids))
+        begin, length = bounds[place], bounds[place + 1] - bounds[place]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        ids = np.array(self.ids, np.uint32)[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], length)]
+        return [ids[ends[a]:ends[b]] for a, b in zip(first[:-1], first[1:], strict=True)]
 
 
 def default_tokenizer() -> str:
@@ -134,7 +186,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
         for batch in batches:
             done = 0
             for texts in chunks(batch.column("text")):
-                found = text_ids([t or "" for t in texts.to_pylist()])
+                found = text_ids(texts)
                 for doc_id, own in zip(batch.column("id").slice(done, len(texts)).to_pylist(), found, strict=True):
                     doc_ids.append(doc_id)
                     ids.append(np.append(own, np.uint32(end_id)))

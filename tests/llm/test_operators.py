@@ -7,8 +7,10 @@ import re
 import zlib
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -88,6 +90,20 @@ def test_packing_round_trip(bits):
     assert (token_files.unpack(packed, bits, 1000) == ids).all() and (token_files.unpack(packed, bits, 9, 501) == ids[501:510]).all()
 
 
+def test_pieces_encode_like_whole_texts():
+    # Made-up texts of all kinds of neighbours: white space, signs, scripts, contractions, control and added tokens.
+    parts = ["a", "Bc", "é", "漢", "1", "22", " ", "  ", "\n", "\t", "\r\n", "\x0b", "'s", "'ll", "'", ",", "...", "_", "“", "\u3000",
+             "\xa0", "\x85", "\x1c", "\0", "\x7f", "\u0301", "²", "\u200b", "😀", "<|", "<|endoftext|>"]
+    rng = np.random.default_rng(5)
+    texts = [None, "", *("".join(rng.choice(parts[:19] if i % 2 else parts, i % 25)) for i in range(20_000))]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), token_files.PieceEncoder(Path(path).read_text())
+    for at in range(0, len(texts), 5000):
+        some = texts[at:at + 5000]
+        whole = tokenizer.encode_batch_fast([t or "" for t in some], add_special_tokens=False)
+        assert [ids.tolist() for ids in encoder(pa.array(some))] == [e.ids for e in whole]
+
+
 def test_token_files_hold_the_tokenizers_ids(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [*TEXTS, "a\u00a0 b", "x \u2003\n y", "it's  \t\n 12 ", "\0 a"]
