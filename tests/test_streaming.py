@@ -7,7 +7,6 @@ checkpoint after the rest arrive, and compares with the batch job.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -54,7 +53,12 @@ def test_scoring_stream_restarts_and_equals_batch(spark, sf001):
     assert len(keys) == len(set(keys))
     totals = scoring.running_counts(spark, out).first()
     assert totals["received"] == len(streamed)
-    assert os.path.isdir(f"{out}/index")
+    found = spark.read.text(f"{out}/index").select(
+        F.from_json("value", "_source struct<prediction: double, probability: array<double>>")["_source"].alias("d")).select("d.*").collect()
+    assert len(found) == len(streamed) and any(r["probability"] for r in found)
+    for r in found:
+        assert (r["prediction"] is None) == (r["probability"] is None)
+        assert r["probability"] is None or abs(sum(r["probability"]) - 1) < 1e-6
 
 
 def test_archive_restart_adds_no_row_twice(spark, sf001):
