@@ -203,9 +203,10 @@ def _hidden_pairs(stars: DataFrame, nodes: DataFrame, texts: DataFrame, roots: D
     alone = _shared_shingles(texts.join(large, "node", "left_semi"))
     # A link needs both sizes together to be at most 1 / s + 1 times the shingles that either end can share.
     reach = (1 + 1 / SIMILARITY) * (F.col("n") - F.coalesce("alone", F.lit(0))) - F.col("n")
-    known = nodes.select("node", "n", "marks").join(large.withColumn("bounded", F.lit(True)), "node", "left").join(alone, "node", "left") \
-        .select("node", "n", "marks", F.when(F.col("bounded"), F.floor(reach + 1e-6)).otherwise(F.lit(2**62)).cast("long").alias("most"))
-    rows = rows.join(known, "node").filter(F.col("most") >= SIMILARITY * F.col("n"))
+    known = nodes.select("node", "n", "marks").join(alone, "node", "left").select("node", "n", "marks", F.floor(reach + 1e-6).alias("reach"))
+    # Only in the large buckets have all of a node's possible partners been counted.
+    most = F.when(F.col("size") > BOUNDED_NODES, F.col("reach")).otherwise(F.lit(2**62)).cast("long")
+    rows = rows.join(known, "node").withColumn("most", most).drop("reach").filter(F.col("most") >= SIMILARITY * F.col("n"))
     blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
     placed = rows.withColumn("home", F.pmod(F.xxhash64("node"), blocks).cast("int")) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("home")))).withColumn("own", F.col("block") == F.col("home"))

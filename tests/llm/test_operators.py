@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from presswire.llm import (chat, contamination, languages, mixing, near_duplicates, quality, quality_rules, secret_scan,
                            token_files, url_filter)
 from presswire.llm.components import connected_components
+from presswire.session import shared_dir
 
 LONG = " ".join(f"word{i % 977}x{i}" for i in range(30_000))
 # Made-up texts: null, empty, blank, repeated, hostile and very long ones.
@@ -53,6 +54,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert [(r.n_shingles, r.component_id, r.kept) for r in got] == [(len(s), c, i == c) for i, (s, c) in enumerate(zip(sets, root, strict=True))]
 
 
+def hidden_pairs(spark, texts, buckets):
+    """What is found in buckets of (nodes, hub), where a text's place is its node and no hub has linked any."""
+    nodes = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    drawn = nodes.select(F.col("node"), near_duplicates.sketch("text").alias("s")).select("node", "s.n", "s.marks")
+    rows = [(k, node, hub, len(members)) for k, (members, hub) in enumerate(buckets) for node in members]
+    stars = spark.createDataFrame(rows, "bucket long, node long, hub long, size long")
+    return near_duplicates._hidden_pairs(stars, drawn, nodes, spark.createDataFrame([], "node long, root long"))
+
+
+def test_a_text_with_a_passage_in_common_keeps_its_links_elsewhere(spark):
+    shared_dir(spark)
+    # Made-up texts: 0 and 1 are alike; 0 also meets many texts that share nothing else with it.
+    body = [f"w{i}" for i in range(60)]
+    texts = [" ".join(body), " ".join(body[:-3] + ["x", "y", "z"]), *(" ".join(f"t{k}w{i}" for i in range(60)) for k in range(20))]
+    buckets = [([0, 1, 2], 2), ([0, *range(3, 22)], 3)]
+    sets = [shingles(t) for t in texts]
+    expected = {(a, b) for members, hub in buckets for a, b in combinations(members, 2)
+                if hub not in (a, b) and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert expected == {(0, 1)} == {tuple(r) for r in hidden_pairs(spark, texts, buckets).collect()}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
