@@ -7,9 +7,9 @@
    its bucket, never with all: the sketches drop unlikely pairs, and the full
    sets decide.  The links give first components.
 3. Buckets that still hold several components may hide links between nodes that
-   are no hubs.  Their nodes are compared by sketch in blocks, leaving out the
-   pairs within a component and those that the nodes' sizes and shared shingles
-   rule out.  What is left is confirmed on full sets too.
+   are no hubs.  Their nodes are compared by sketch, two blocks at a time,
+   leaving out the pairs within a component and those that the nodes' sizes and
+   shared shingles rule out.  What is left is confirmed on full sets too.
 """
 
 from __future__ import annotations
@@ -163,18 +163,19 @@ def _compare_blocks(columns: list[str]):
     least = _least_agreement()
 
     def compare(table: pa.Table) -> pa.Table:
-        """For each node of a block, the block's own nodes in other components that sketch, size and bound allow."""
-        node, root, size, most, own = (np.asarray(table.column(c)) for c in columns)
+        """For each node of the low block, the nodes of the high block in other components that sketch, size and bound allow."""
+        node, root, size, most, home, low, high = (np.asarray(table.column(c)) for c in columns)
         marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(node), -1)
-        home = np.flatnonzero(own)
-        partners = []
-        for i in range(len(node)):
-            other = home[(root[home] != root[i]) & (node[home] != node[i]) & (size[home] <= most[i]) & (size[i] <= most[home])
-                         & (np.minimum(size[home], size[i]) >= SIMILARITY * np.maximum(size[home], size[i]))]
+        far, found, partners = np.flatnonzero(home == high), [], []
+        for i in np.flatnonzero(home == low):
+            other = far[(root[far] != root[i]) & (size[far] <= most[i]) & (size[i] <= most[far])
+                        & (np.minimum(size[far], size[i]) >= SIMILARITY * np.maximum(size[far], size[i]))
+                        & ((node[far] > node[i]) | (low[i] < high[i]))]
             other = other[(marks[other] == marks[i]).mean(axis=1) >= least] if len(other) else other
-            partners.append(node[other[(node[other] > node[i]) | ~own[i]]])
-        some = [i for i, found in enumerate(partners) if len(found)]
-        return pa.table({"a": pa.array(node[some], pa.int64()), "partners": pa.array([partners[i] for i in some], pa.list_(pa.int64()))})
+            if len(other):
+                found.append(node[i])
+                partners.append(node[other])
+        return pa.table({"a": pa.array(found, pa.int64()), "partners": pa.array(partners, pa.list_(pa.int64()))})
 
     return compare
 
@@ -208,10 +209,12 @@ def _hidden_pairs(stars: DataFrame, nodes: DataFrame, texts: DataFrame, roots: D
     most = F.when(F.col("size") > BOUNDED_NODES, F.col("reach")).otherwise(F.lit(2**62)).cast("long")
     rows = rows.join(known, "node").withColumn("most", most).drop("reach").filter(F.col("most") >= SIMILARITY * F.col("n"))
     blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
+    # Each pair of blocks is a group of its own, so no group holds more than two blocks of a bucket.
     placed = rows.withColumn("home", F.pmod(F.xxhash64("node"), blocks).cast("int")) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("home")))).withColumn("own", F.col("block") == F.col("home"))
-    compare = _compare_blocks(["node", "root", "n", "most", "own"])
-    found = placed.groupBy("bucket", "block").applyInArrow(compare, "a long, partners array<long>")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
+        .withColumns({"low": F.least("home", "other"), "high": F.greatest("home", "other")}).drop("other")
+    compare = _compare_blocks(["node", "root", "n", "most", "home", "low", "high"])
+    found = placed.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, partners array<long>")
     # Two nodes often meet in several buckets: their lists are merged before they become pairs.
     merged = found.groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
     return merged.select("a", F.explode("partners").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

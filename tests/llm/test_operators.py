@@ -75,6 +75,20 @@ def test_a_text_with_a_passage_in_common_keeps_its_links_elsewhere(spark):
     assert expected == {(0, 1)} == {tuple(r) for r in hidden_pairs(spark, texts, buckets).collect()}
 
 
+def test_a_large_bucket_is_compared_in_small_groups(spark, monkeypatch):
+    shared_dir(spark)
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 20)
+    texts = [" ".join(f"w{i}" for i in range(30))] * 201
+    buckets = [(list(range(201)), 200)]
+    assert {tuple(r) for r in hidden_pairs(spark, texts, buckets).collect()} == set(combinations(range(200), 2))
+
+    def count_rows(columns):
+        return lambda table: pa.table({"a": pa.array([-1], pa.int64()), "partners": pa.array([[len(table)]], pa.list_(pa.int64()))})
+
+    monkeypatch.setattr(near_duplicates, "_compare_blocks", count_rows)
+    assert max(r.b for r in hidden_pairs(spark, texts, buckets).collect()) < 80
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
