@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from presswire.llm import contamination, languages, mixing, near_duplicates, token_files
 from presswire.session import run_dir
 
-# A text counts as written in a known language when the identification is at least this sure.
-LEAST_SURE = 0.5
+# A text stays when at least this part of its letters is in known languages, one or several.
+LEAST_KNOWN = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, and those that are no text of a known language for the greater part."""
+    """Drop documents without letters, and those that are in no known language for the greater part."""
     model = languages.train(docs.filter(~languages.held_out()))
     labelled = languages.label_languages(docs, model)
-    known = (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("lang_score") >= LEAST_SURE)
+    known = (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("lang_known") >= LEAST_KNOWN)
     return labelled.filter(known).select(*docs.columns)
 
 

@@ -26,6 +26,8 @@ TRAINING_TEXTS = 20_000
 SWITCH_PENALTY = 12.0
 # A language must have this share of its words in a script to be a candidate for it.
 SCRIPT_SHARE = 0.001
+# Standard deviations by which a span's letters may fall short of what fits its language.
+SLACK = 3.0
 # Scripts by the first byte of their letters in UTF-8; bytes not listed are Latin letters or signs.
 SCRIPTS = {
     "Greek": (0xCE, 0xCF), "Cyrillic": (0xD0, 0xD3), "Armenian or Hebrew": (0xD4, 0xD7), "Arabic": (0xD8, 0xDD),
@@ -35,11 +37,31 @@ SCRIPTS = {
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in order, their log-probabilities by triple, and which are candidates in which script."""
+    """Languages in order, their log-probabilities by triple, and which are candidates in which script.
+
+    ``least`` is the mean log-probability from which a span fits a language, and
+    ``spread`` the standard deviation of a single triple's.
+    """
 
     languages: tuple[str, ...]
     scores: np.ndarray
     candidates: np.ndarray
+    least: np.ndarray
+    spread: np.ndarray
+
+
+def _fit_bounds(triples: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``least`` and ``spread`` of a model.
+
+    ``least`` lies halfway between what a language gives its own texts and what
+    it gives foreign ones: the median of the other languages and of random triples.
+    """
+    part = triples / triples.sum(axis=1, keepdims=True)
+    given = part @ scores.T.astype(float)
+    own = given.diagonal()
+    foreign = [np.median([*np.delete(given[:, k], k), scores[k].mean()]) for k in range(len(own))]
+    spread = np.sqrt(np.maximum((part * scores.astype(float)**2).sum(axis=1) - own**2, 0))
+    return (own + np.array(foreign)) / 2, spread
 
 
 def _lower(data: np.ndarray) -> np.ndarray:
@@ -99,16 +121,19 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructAr
     words = split_words(_lower(raw) if len(raw) > 1 else raw, edges)
     n, size = len(texts), len(model.languages)
     if not len(words.starts) or not size:
-        return _spans(texts, np.full(n, -1), np.zeros(n), np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), model)
+        return _spans(texts, np.full(n, -1), np.zeros(n), np.zeros(n), np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), model)
     triples = _triples(words)
     bounds = np.stack([words.starts, words.ends])
     scores = np.empty((len(words.starts), size), np.float32)
     for k in range(size):
         running = np.concatenate([[0.0], np.cumsum(model.scores[k][triples], dtype=np.float64)])
         scores[:, k] = running[bounds[1]] - running[bounds[0]]
-    scores -= scores.max(axis=1, keepdims=True)
-    scores[~model.candidates[_scripts(words)]] -= 1000
+    peak, open_to = scores.max(axis=1), model.candidates[_scripts(words)]
+    scores -= peak[:, None]
+    scores[~open_to] -= 1000
     path = _best_path(scores, words.first, penalty)
+    each = np.arange(len(path))
+    own = scores[each, path].astype(float) + peak + np.where(open_to[each, path], 0, 1000)
 
     letters = (words.ends - words.starts).astype(np.int64)
     held = np.stack([sums(np.where(path == k, letters, 0), words.first) for k in range(size)], axis=1)
@@ -124,20 +149,25 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructAr
     chars = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
     text_of = words.text_of[begin]
     base = chars[edges[text_of]]
-    return _spans(texts, np.where(top > 0, winner, -1), sure, text_of, chars[words.starts[begin]] - base,
-                  chars[words.ends[last]] - base, path[begin], model)
+    # Words with digits, such as numbers and keys, are in no language and don't count.
+    worded = ~np.logical_or.reduceat((words.data >= 48) & (words.data <= 57), words.starts)
+    of, size_of = path[begin], np.add.reduceat(letters * worded, begin)
+    fits = np.add.reduceat(own * worded, begin) >= model.least[of] * size_of - SLACK * model.spread[of] * np.sqrt(size_of)
+    known = np.bincount(text_of, size_of * fits, n) / np.maximum(np.bincount(text_of, size_of, n), 1)
+    return _spans(texts, np.where(top > 0, winner, -1), sure, known, text_of, chars[words.starts[begin]] - base,
+                  chars[words.ends[last]] - base, of, model)
 
 
-def _spans(texts: pa.Array, winner: np.ndarray, sure: np.ndarray, text_of: np.ndarray, start: np.ndarray, end: np.ndarray,
-           of: np.ndarray, model: LanguageModel) -> pa.StructArray:
+def _spans(texts: pa.Array, winner: np.ndarray, sure: np.ndarray, known: np.ndarray, text_of: np.ndarray, start: np.ndarray,
+           end: np.ndarray, of: np.ndarray, model: LanguageModel) -> pa.StructArray:
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
     offsets = np.searchsorted(text_of, np.arange(len(texts) + 1)).astype(np.int32)
     spans = pa.StructArray.from_arrays(
         [pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(names[of.astype(int)], pa.string())],
         ["start", "end", "lang"])
     return pa.StructArray.from_arrays(
-        [pa.array(names[winner.astype(int)], pa.string()), pa.array(sure, pa.float64()),
-         pa.ListArray.from_arrays(pa.array(offsets), spans)], ["lang", "score", "spans"])
+        [pa.array(names[winner.astype(int)], pa.string()), pa.array(sure, pa.float64()), pa.array(known, pa.float64()),
+         pa.ListArray.from_arrays(pa.array(offsets), spans)], ["lang", "score", "known", "spans"])
 
 
 def train(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", max_texts: int = TRAINING_TEXTS,
@@ -179,27 +209,30 @@ def train(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", max_
     scores = np.log(triples / triples.sum(axis=1, keepdims=True)).astype(np.float32)
     candidates = (scripts > SCRIPT_SHARE * np.maximum(scripts.sum(axis=1, keepdims=True), 1)).T
     candidates[~candidates.any(axis=1)] = True
-    return LanguageModel(languages, scores, candidates)
+    return LanguageModel(languages, scores, candidates, *_fit_bounds(triples, scores))
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                     penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """Add ``lang_pred``, ``lang_score`` and ``lang_spans``; they replace columns of those names.
+    """Add ``lang_pred``, ``lang_score``, ``lang_known`` and ``lang_spans``; they replace columns of those names.
 
     ``lang_pred`` is the language of most letters, ``und`` for a text that is
-    null or has no letter; ``lang_score`` is 0 to 1; ``lang_spans`` bounds each
-    run of words in one language, in characters, end exclusive.
+    null or has no letter; ``lang_score`` is 0 to 1; ``lang_known`` is the
+    part of the letters, leaving out words with digits, in spans that fit their
+    own language, whichever it is;
+    ``lang_spans`` bounds each run of words in one language, in characters, end
+    exclusive.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang:string,score:double,spans:array<struct<start:int,end:int,lang:string>>>")
+    @F.arrow_udf("struct<lang:string,score:double,known:double,spans:array<struct<start:int,end:int,lang:string>>>")
     def label(texts: pa.Array) -> pa.Array:
         parts = [_label(chunk, sent.value, penalty) for chunk in chunks(texts)]
         return pa.concat_arrays(parts) if parts else _label(texts, sent.value, penalty)
 
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     rows = docs.withColumn("_said", label(F.when(lettered, F.col(text_col))))
-    return rows.withColumns({"lang_pred": F.col("_said.lang"), "lang_score": F.col("_said.score"),
+    return rows.withColumns({"lang_pred": F.col("_said.lang"), "lang_score": F.col("_said.score"), "lang_known": F.col("_said.known"),
                              "lang_spans": F.col("_said.spans")}).drop("_said")
 
 
