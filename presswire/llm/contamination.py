@@ -5,7 +5,8 @@ text is a query against it, and all items that score at least a part of what
 their own text would score come back (block-max WAND: a passage's best possible
 score is bounded first over all items, then over blocks of items, and only
 blocks that can reach the threshold are scored).  An item counts as leaked when
-both its question and its answer overlap with the text.
+both its question and its answer overlap with the text; one of a single word
+must stand in a passage that matches the item.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SCORE, OVERLAP = 0.5, 0.5
 # Items of one index, which is sent to every executor; more make several indexes.
 MAX_ITEMS = 50_000
 SIEVE_BITS = 22
+# Signs around a word that don't count where single words are compared.
+SIGNS = b".,;:!?\"'()[]"
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,8 @@ class ItemIndex:
     block_posting: np.ndarray
     block: np.ndarray
     block_best: np.ndarray
-    parts: list[tuple[np.ndarray, np.ndarray]]
+    parts: list[list[np.ndarray]]
+    single: list[set[bytes]]
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,14 +58,21 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(word_hashes(words), words.first, TERM_WORDS)
 
 
+def _plain_words(text: str | None) -> list[bytes]:
+    return [word.strip(SIGNS) or word for word in (text or "").encode().lower().split()]
+
+
 def build_index(item_ids: list[int], questions: list[str | None], answers: list[str | None]) -> ItemIndex:
     """Index items; an item without any word is never found."""
-    pieces, owner, parts = [], [], []
+    pieces, owner, parts, single = [], [], [], []
     for i, (question, answer) in enumerate(zip(questions, answers, strict=True)):
         terms, _ = _terms(pa.array([" ".join([question or "", answer or ""])]))
         pieces += [terms[k:k + PIECE] for k in range(0, len(terms), PIECE)]
         owner += [i] * -(-len(terms) // PIECE)
-        parts.append(tuple(np.unique(_terms(pa.array([part or ""], pa.string()))[0]) for part in (question, answer)))
+        # A part too short for a term is compared by its words.
+        short = [len(_plain_words(part)) < TERM_WORDS for part in (question, answer)]
+        parts.append([np.unique(_terms(pa.array([part], pa.string()))[0]) for part, s in zip((question, answer), short, strict=True) if not s])
+        single.append({word for part, s in zip((question, answer), short, strict=True) if s for word in _plain_words(part)})
     lengths = np.array([len(p) for p in pieces], float)
     term = np.concatenate([np.zeros(0, np.uint64), *pieces])
     piece = np.repeat(np.arange(len(pieces)), lengths.astype(int))
@@ -81,7 +92,7 @@ def build_index(item_ids: list[int], questions: list[str | None], answers: list[
     np.maximum.at(block_best, where.ravel(), impact)
     every = np.arange(len(terms) + 1)
     return ItemIndex(np.array(item_ids), np.array(owner, int), terms, sieve, best, np.searchsorted(at, every), piece, impact,
-                     np.searchsorted(blocks[0], every), blocks[1], block_best, parts)
+                     np.searchsorted(blocks[0], every), blocks[1], block_best, parts, single)
 
 
 def _spread(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,14 +137,23 @@ def search(texts: pa.Array, index: ItemIndex, threshold: float) -> list[list[tup
     pair, pair_of = np.unique(of[row][live] * pieces + piece[live], return_inverse=True)
     score = np.bincount(pair_of, index.impact[place][live], len(pair))
     best: dict[tuple[int, int], float] = {}
+    begins: dict[tuple[int, int], list[int]] = {}
     for p, s in zip(pair[score >= threshold], score[score >= threshold], strict=True):
         at = int(passages[p // pieces] // most), int(index.piece_item[p % pieces])
         best[at] = max(best.get(at, 0.0), float(s))
+        begins.setdefault(at, []).append(max(0, int(passages[p // pieces] % most) - 1) * half)
+    plain: dict[int, list[bytes]] = {}
     for (text, item), s in best.items():
         own = terms[first[text]:first[text + 1]]
-        shares = [np.isin(part, own).mean() if len(part) else 1.0 for part in index.parts[item]]
-        if min(shares) >= OVERLAP:
-            found[text].append((item, s))
+        if any(np.isin(part, own).mean() < OVERLAP for part in index.parts[item]):
+            continue
+        if index.single[item]:
+            if text not in plain:
+                plain[text] = _plain_words(texts[text].as_py())
+            near = {word for k in begins[text, item] for word in plain[text][k:k + PASSAGE + TERM_WORDS - 1]}
+            if not index.single[item] <= near:
+                continue
+        found[text].append((item, s))
     return found
 
 
@@ -153,8 +173,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = SCORE, text
                question_col: str = "question", answer_col: str = "answer", max_items: int = MAX_ITEMS) -> DataFrame:
     """Add ``leaks``, an array of the items found in each text with their scores; it replaces a column of that name.
 
-    Items without an id or without any word are never found; a null or empty
-    text holds none.  More than ``max_items`` items are searched in several
+    Items without an id or without any word are never found, and one of a single
+    word in all only in a text that is this word.  A null or empty text holds none.  More than ``max_items`` items are searched in several
     indexes, one after the other in the same pass over the texts.
     """
     spark = docs.sparkSession
