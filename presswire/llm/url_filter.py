@@ -27,10 +27,11 @@ MAX_LISTED = 20_000_000
 # Rules of host ending and path beginning; the longest that fits a url decides.
 ALLOWED = ("example.net/en/", "org/fr/")
 BLOCKED = ("net/", "example.com/de/")
-# Sites whose pages are kept out where no rule speaks: gambling, advertising, adult and spam.
-UNWANTED_SITES = tuple(f"{name}.example.{top}/" for name in
-                       ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-                       for top in ("com", "net", "org"))
+# Where no rule speaks, pages are kept out whose host name has one of these words between dots, hyphens or its ends,
+# or one of the longer words anywhere: gambling, advertising, adult and spam.
+UNWANTED_WORDS = ("ad", "ads", "adult", "adults", "advertising", "bet", "bets", "betting", "bingo", "cialis", "escort", "escorts", "jackpot",
+                  "lottery", "pills", "poker", "roulette", "sex", "slots", "spam", "xxx")
+UNWANTED_PARTS = ("adserver", "casino", "doubleclick", "gambling", "porn", "viagra")
 
 
 def host_of(url: Column) -> Column:
@@ -55,6 +56,12 @@ def url_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
     return F.when(host == "", F.array().cast("array<string>")).otherwise(F.transform(by_length, lambda k: k["key"]))
 
 
+def unwanted_hosts(hosts: DataFrame) -> DataFrame:
+    """The keys of all hosts in the column ``host`` whose names say that they are unwanted."""
+    named = rf"(^|[^a-z0-9])({'|'.join(UNWANTED_WORDS)})([^a-z0-9]|$)|{'|'.join(UNWANTED_PARTS)}"
+    return hosts.filter(F.col("host").rlike(named)).select(F.col("host").alias("key")).distinct()
+
+
 def _probes(hashes: np.ndarray, level: int, size: int) -> np.ndarray:
     """The bits that belong to each hash in the filter of this level, one row per hash."""
     hashes = hashes.astype(np.uint64)[:, None] ^ np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64)
@@ -126,21 +133,23 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[np.ndarray]:
 
 
 def judge_urls(pages: DataFrame, allowed: Sequence[str] | DataFrame = ALLOWED, blocked: Sequence[str] | DataFrame = BLOCKED,
-               unwanted: Sequence[str] | DataFrame = UNWANTED_SITES, path_lengths: Sequence[int] = (0, 1, 4),
+               unwanted: Sequence[str] | DataFrame | None = None, path_lengths: Sequence[int] = (0, 1, 4),
                url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to each page; they replace columns of those names.
 
     Lists are keys, given as strings or as a table with a column ``key``;
     ``path_lengths`` are the lengths that their paths have.  The longest rule
     that fits decides, a blocking one before an allowing one that is equal;
-    without a rule, pages of unwanted sites are blocked and others allowed.  A
-    null url, or one without ``://``, has no host, fits no rule and is allowed.
+    without a rule, pages of unwanted sites are blocked and others allowed.
+    Without a list of unwanted sites, their host names decide.  A null url, or one without ``://``, has no host, fits no rule and is allowed.
     """
     spark = pages.sparkSession
     shared_dir(spark)
     keyed = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))}) \
         .withColumn("_keys", url_keys(F.col("host"), F.col("path"), path_lengths))
     universe = keyed.select(F.explode("_keys").alias("key")).select(F.xxhash64("key").alias("key")).distinct().checkpoint()
+    if unwanted is None:
+        unwanted = unwanted_hosts(keyed.select("host"))
     lists = []
     for keys in (blocked, allowed, unwanted):
         if not isinstance(keys, DataFrame):
