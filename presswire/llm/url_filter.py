@@ -11,6 +11,7 @@ the corpus that the cascade was built over.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -132,29 +133,34 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[np.ndarray]:
     return cascade
 
 
+def _path_lengths(lists: Sequence[DataFrame]) -> list[int]:
+    """The lengths that the paths of listed keys have."""
+    length = F.length("key") - F.length(F.substring_index("key", "/", 1))
+    found = reduce(DataFrame.union, lists).dropna().select(length.alias("n")).distinct().collect()
+    return [row.n for row in found] or [0]
+
+
 def judge_urls(pages: DataFrame, allowed: Sequence[str] | DataFrame = ALLOWED, blocked: Sequence[str] | DataFrame = BLOCKED,
-               unwanted: Sequence[str] | DataFrame | None = None, path_lengths: Sequence[int] = (0, 1, 4),
-               url_col: str = "url") -> DataFrame:
+               unwanted: Sequence[str] | DataFrame | None = None, url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to each page; they replace columns of those names.
 
-    Lists are keys, given as strings or as a table with a column ``key``;
-    ``path_lengths`` are the lengths that their paths have.  The longest rule
-    that fits decides, a blocking one before an allowing one that is equal;
-    without a rule, pages of unwanted sites are blocked and others allowed.
-    Without a list of unwanted sites, their host names decide.  A null url, or one without ``://``, has no host, fits no rule and is allowed.
+    Lists are keys, given as strings or as a table with a column ``key``; their
+    paths may have any length.  The longest rule that fits decides, a blocking
+    one before an allowing one that is equal; without a rule, pages of unwanted
+    sites are blocked and others allowed.  Without a list of unwanted sites,
+    their host names decide.  A null url, or one without ``://``, has no host,
+    fits no rule and is allowed.
     """
     spark = pages.sparkSession
     shared_dir(spark)
-    keyed = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))}) \
-        .withColumn("_keys", url_keys(F.col("host"), F.col("path"), path_lengths))
-    universe = keyed.select(F.explode("_keys").alias("key")).select(F.xxhash64("key").alias("key")).distinct().checkpoint()
+    keyed = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))})
     if unwanted is None:
         unwanted = unwanted_hosts(keyed.select("host"))
-    lists = []
-    for keys in (blocked, allowed, unwanted):
-        if not isinstance(keys, DataFrame):
-            keys = spark.createDataFrame([(k,) for k in keys], "key string")
-        lists.append(keys.select(F.xxhash64("key").alias("key")))
+    listed = [keys.select("key") if isinstance(keys, DataFrame) else spark.createDataFrame([(k,) for k in keys], "key string")
+              for keys in (blocked, allowed, unwanted)]
+    keyed = keyed.withColumn("_keys", url_keys(F.col("host"), F.col("path"), _path_lengths(listed)))
+    universe = keyed.select(F.explode("_keys").alias("key")).select(F.xxhash64("key").alias("key")).distinct().checkpoint()
+    lists = [keys.select(F.xxhash64("key").alias("key")) for keys in listed]
     if sum(keys.count() for keys in lists) > MAX_LISTED:
         return _judge(_joined_places(keyed, lists))
     cascades = spark.sparkContext.broadcast([build_cascade(keys, universe) for keys in lists])

@@ -13,3 +13,9 @@ def judged(spark, urls, **lists):
 def test_unwanted_sites_are_known_by_their_names(spark):
     urls = ["https://www.royalcasino.co.uk/a", "http://poker.example.info", "http://cdn.ads.example.io/x", "http://alphabet.example.io/", "http://sussex.example.io/"]
     assert [verdict for _, verdict in judged(spark, urls)] == ["block"] * 3 + ["allow"] * 2
+
+
+def test_listed_paths_of_any_length_are_looked_up(spark):
+    urls = ["http://a.example.com/forum/1", "http://example.com/for", "http://example.org/forum/very/long/x"]
+    lists = {"blocked": ["example.com/forum/", "example.org/"], "allowed": ["example.org/forum/very/"], "unwanted": []}
+    assert judged(spark, urls, **lists) == [("example.com/forum/", "block"), (None, "allow"), ("example.org/forum/very/", "allow")]
