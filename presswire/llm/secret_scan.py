@@ -49,11 +49,14 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
 
 
 def window(text: str, start: int, end: int) -> str:
-    """A candidate with its surroundings at fixed places; of a very long one, both ends."""
-    inside = text[start:end]
-    if len(inside) > INSIDE:
-        inside = inside[:INSIDE // 2] + inside[-INSIDE // 2:]
-    return text[max(0, start - AROUND):start].rjust(AROUND, "\0") + inside.ljust(INSIDE, "\0") + text[end:end + AROUND].ljust(AROUND, "\0")
+    """At most ``INSIDE`` characters of a candidate, with their surroundings at fixed places."""
+    return text[max(0, start - AROUND):start].rjust(AROUND, "\0") + text[start:end].ljust(INSIDE, "\0") + text[end:end + AROUND].ljust(AROUND, "\0")
+
+
+def windows_of(text: str, start: int, end: int) -> list[str]:
+    """Windows that cover a whole candidate; those of a long one overlap by half."""
+    last = max(start, end - INSIDE)
+    return [window(text, at, min(at + INSIDE, end)) for at in [*range(start, last, INSIDE // 2), last]]
 
 
 def _encode(windows: list[str]) -> np.ndarray:
@@ -128,7 +131,7 @@ def train_detector(windows: list[str], labels: np.ndarray, recall: float = RECAL
         net.slope -= 0.05 * float((error * logit).mean())
         net.shift -= 0.05 * float(error.mean())
     known = net.probability([windows[i] for i in checked if labels[i]])
-    net.threshold = max(0.5, float(np.quantile(known, 1 - recall, method="lower")))
+    net.threshold = float(np.quantile(known, 1 - recall, method="lower"))
     return net
 
 
@@ -136,6 +139,8 @@ def labelled_findings(docs: DataFrame, text_col: str = "text", max_texts: int =
                       max_findings: int = MAX_FINDINGS) -> tuple[list[str], np.ndarray]:
     """Findings to learn from: what the rules find is a secret, other candidates are not.
 
+    A candidate counts by its most suspicious window, so each secret gives one
+    window, which it reaches at least, and other candidates give all of theirs.
     They come from at most about ``max_texts`` texts, chosen by a hash.  Each is
     given twice, with and without its surroundings, so that the network learns
     what a secret looks like where no keyword stands before it.
@@ -149,7 +154,8 @@ def labelled_findings(docs: DataFrame, text_col: str = "text", max_texts: int =
             for text in batch.column("text").to_pylist():
                 found, others = scan(text)
                 values = [LONG_RUN.search(text, start, end) for start, _, end in found]
-                rows += [(window(text, *m.span()), 1) for m in values if m] + [(window(text, *span), 0) for span in others]
+                rows += [(windows_of(text, *m.span())[0], 1) for m in values if m]
+                rows += [(part, 0) for span in others for part in windows_of(text, *span)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())],
                                              ["window", "secret"])
 
@@ -175,11 +181,10 @@ def find_secrets(docs: DataFrame, detector: Detector, text_col: str = "text") ->
             body = text.as_py() or ""
             found, others = scan(body)
             spans.append(found)
-            asked += [(i, span, window(body, *span)) for span in others]
-        sure = sent.value.probability([w for _, _, w in asked]) >= sent.value.threshold
-        for (i, (start, end), _), added in zip(asked, sure, strict=True):
-            if added:
-                spans[i].append((start, 3, end))
+            asked += [(i, span, part) for span in others for part in windows_of(body, *span)]
+        sure = sent.value.probability([part for _, _, part in asked]) >= sent.value.threshold
+        for i, (start, end) in {(i, span) for (i, span, _), added in zip(asked, sure, strict=True) if added}:
+            spans[i].append((start, 3, end))
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         return pa.array([[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(row)] for row in spans], kind)
 
