@@ -183,13 +183,14 @@ def judge_urls(pages: DataFrame, allowed: Sequence[str] | DataFrame = ALLOWED, b
 
 def _joined_places(keyed: DataFrame, lists: Sequence[DataFrame]) -> DataFrame:
     """The same places by joining the keys with the lists, for lists too long to send to every executor."""
-    rows = keyed.withColumn("_row", F.struct(*keyed.columns))
-    found = rows.select("_row", F.posexplode_outer(F.transform("_keys", lambda k: F.xxhash64(k))).alias("_at", "_key"))
+    found = keyed.select("_keys").distinct().select("_keys", F.posexplode(F.transform("_keys", lambda k: F.xxhash64(k))).alias("_at", "_key"))
     for k, keys in enumerate(lists):
         marked = keys.distinct().select(F.col("key").alias("_key"), F.lit(True).alias(f"_in_{k}"))
         found = found.join(marked, "_key", "left")
     first = [F.coalesce(F.min(F.when(F.col(f"_in_{k}"), F.col("_at") + 1)), F.lit(0)) for k in range(len(lists))]
-    return found.groupBy("_row").agg(F.array(*first).alias("_places")).select("_row.*", "_places")
+    places = found.groupBy("_keys").agg(F.array(*first).alias("_places"))
+    none = F.array(*[F.lit(0)] * len(lists))
+    return keyed.join(places, "_keys", "left").withColumn("_places", F.coalesce("_places", none)).select(*keyed.columns, "_places")
 
 
 def _judge(placed: DataFrame) -> DataFrame:

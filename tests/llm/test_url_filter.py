@@ -19,3 +19,10 @@ def test_listed_paths_of_any_length_are_looked_up(spark):
     urls = ["http://a.example.com/forum/1", "http://example.com/for", "http://example.org/forum/very/long/x"]
     lists = {"blocked": ["example.com/forum/", "example.org/"], "allowed": ["example.org/forum/very/"], "unwanted": []}
     assert judged(spark, urls, **lists) == [("example.com/forum/", "block"), (None, "allow"), ("example.org/forum/very/", "allow")]
+
+
+def test_repeated_rows_stay_with_lists_of_any_length(spark, monkeypatch):
+    pages = spark.createDataFrame([(1, "http://b.net/")] * 3 + [(2, None)] * 2, "page_id int, url string")
+    short = sorted(map(str, url_filter.judge_urls(pages).collect()))
+    monkeypatch.setattr(url_filter, "MAX_LISTED", 0)
+    assert len(short) == 5 and sorted(map(str, url_filter.judge_urls(pages).collect())) == short
