@@ -14,7 +14,7 @@ hold a control string, and reading back restores every text exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
@@ -45,31 +45,22 @@ def format_conversations(turns: DataFrame, conversation_col: str = "conv_id", tu
     no rows.
     """
     role, text = F.coalesce(F.col(role_col), F.lit("")), F.coalesce(F.col(text_col), F.lit(""))
-    turn = F.struct(F.col(turn_col).isNull().alias("unnumbered"), F.col(turn_col).alias("turn"),
-                    role.alias("role"), text.alias("text"))
-    sorted_turns = turns.groupBy(F.col(conversation_col)).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
-    def pieces(t: Column, i: Column) -> Column:
-        all_turns = F.col("turns")
-        opens = (i == 0) | (F.get(all_turns, i - 1)["role"] != t["role"])
-        return F.struct(F.when(opens, F.concat(F.lit(START), _role(t["role"]), F.lit("\n"))).otherwise(SEPARATOR)
-                        .alias("before"), escape(t["text"]).alias("text"),
-                        F.when(F.coalesce(F.get(all_turns, i + 1)["role"] == t["role"], F.lit(False)), "")
-                        .otherwise(END).alias("after"), (t["role"] == LOSS_ROLE).alias("loss"))
-
-    written = sorted_turns.withColumn("pieces", F.transform("turns", pieces))
-    formatted = F.array_join(F.transform("pieces", lambda p: F.concat(p["before"], p["text"], p["after"])), "")
-
-    def place(seen: Column, p: Column) -> Column:
-        begin = seen["at"] + F.length(p["before"])
-        end = begin + F.length(p["text"])
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct((end + F.length(p["after"])).alias("at"),
-                        F.when(p["loss"], F.concat(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"))
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    spans = F.aggregate("pieces", none, place, lambda seen: seen["spans"])
-    return written.select(conversation_col, formatted.alias("formatted"), spans.alias("loss_spans"))
+    rows = turns.select(F.col(conversation_col).alias("id"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"))
+    order = Window.partitionBy("id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    opens = ~F.lag("role").over(order).eqNullSafe(F.col("role"))
+    closes = ~F.lead("role").over(order).eqNullSafe(F.col("role"))
+    pieces = rows.select(
+        "id", (F.col("role") == LOSS_ROLE).alias("loss"), escape(F.col("text")).alias("text"), F.row_number().over(order).alias("place"),
+        F.when(opens, F.concat(F.lit(START), _role(F.col("role")), F.lit("\n"))).otherwise(SEPARATOR).alias("before"),
+        F.when(closes, END).otherwise("").alias("after"))
+    # A running sum places all texts in one pass, however many turns there are.
+    read = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.length("before") + F.length("text") + F.length("after")).over(read) - F.length("after")
+    piece = F.struct("place", F.concat("before", "text", "after").alias("written"), "loss",
+                     F.struct((F.col("end") - F.length("text")).cast("int").alias("start"), F.col("end").cast("int").alias("end")).alias("span"))
+    written = pieces.withColumn("end", end).groupBy("id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return written.select(F.col("id").alias(conversation_col), F.array_join("pieces.written", "").alias("formatted"),
+                          F.transform(F.filter("pieces", lambda p: p["loss"]), lambda p: p["span"]).alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:

@@ -62,13 +62,38 @@ def _plain_words(text: str | None) -> list[bytes]:
     return [word.strip(SIGNS) or word for word in (text or "").encode().lower().split()]
 
 
-def build_index(item_ids: list[int], questions: list[str | None], answers: list[str | None]) -> ItemIndex:
-    """Index items; an item without any word is never found."""
+@dataclass(frozen=True)
+class Statistics:
+    """What scores depend on besides the item itself: the pieces that hold each term, and all pieces' number and mean length."""
+
+    terms: np.ndarray
+    pieces_with: np.ndarray
+    pieces: int
+    mean_length: float
+
+
+def _pieces(question: str | None, answer: str | None) -> list[np.ndarray]:
+    terms, _ = _terms(pa.array([" ".join([question or "", answer or ""])]))
+    return [terms[k:k + PIECE] for k in range(0, len(terms), PIECE)]
+
+
+def item_statistics(questions: list[str | None], answers: list[str | None]) -> Statistics:
+    pieces = [piece for pair in zip(questions, answers, strict=True) for piece in _pieces(*pair)]
+    terms, pieces_with = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, pieces)]), return_counts=True)
+    return Statistics(terms, pieces_with, len(pieces), max(float(np.mean([len(p) for p in pieces] or [1])), 1))
+
+
+def build_index(item_ids: list[int], questions: list[str | None], answers: list[str | None], known: Statistics | None = None) -> ItemIndex:
+    """Index items; an item without any word is never found.
+
+    ``known`` gives the statistics of all items where these are but a part.
+    """
+    known = known or item_statistics(questions, answers)
     pieces, owner, parts, single = [], [], [], []
     for i, (question, answer) in enumerate(zip(questions, answers, strict=True)):
-        terms, _ = _terms(pa.array([" ".join([question or "", answer or ""])]))
-        pieces += [terms[k:k + PIECE] for k in range(0, len(terms), PIECE)]
-        owner += [i] * -(-len(terms) // PIECE)
+        own = _pieces(question, answer)
+        pieces += own
+        owner += [i] * len(own)
         # A part too short for a term is compared by its words.
         short = [len(_plain_words(part)) < TERM_WORDS for part in (question, answer)]
         parts.append([np.unique(_terms(pa.array([part], pa.string()))[0]) for part, s in zip((question, answer), short, strict=True) if not s])
@@ -77,10 +102,11 @@ def build_index(item_ids: list[int], questions: list[str | None], answers: list[
     term = np.concatenate([np.zeros(0, np.uint64), *pieces])
     piece = np.repeat(np.arange(len(pieces)), lengths.astype(int))
     pairs, tf = np.unique(np.stack([term, piece.astype(np.uint64)]), axis=1, return_counts=True)
-    terms, at, df = np.unique(pairs[0], return_inverse=True, return_counts=True)
+    terms, at = np.unique(pairs[0], return_inverse=True)
     piece = pairs[1].astype(np.int64)
-    idf = np.log1p((len(pieces) - df + 0.5) / (df + 0.5))
-    norm = K1 * (1 - B + B * lengths[piece] / max(lengths.mean() if len(lengths) else 1, 1))
+    df = known.pieces_with[np.searchsorted(known.terms, terms)]
+    idf = np.log1p((known.pieces - df + 0.5) / (df + 0.5))
+    norm = K1 * (1 - B + B * lengths[piece] / known.mean_length)
     impact = idf[at] * tf * (K1 + 1) / (tf + norm)
     impact = impact / np.bincount(piece, impact, len(pieces))[piece]
     sieve = np.zeros(1 << SIEVE_BITS, bool)
@@ -174,19 +200,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = SCORE, text
     """Add ``leaks``, an array of the items found in each text with their scores; it replaces a column of that name.
 
     Items without an id or without any word are never found, and one of a single
-    word in all only in a text that is this word.  A null or empty text holds none.  More than ``max_items`` items are searched in several
-    indexes, one after the other in the same pass over the texts.
+    word in all only in a text that is this word.  A null or empty text holds
+    none.  More than ``max_items`` items are searched in several indexes, one
+    after the other in the same pass over the texts, with the same scores.
     """
     spark = docs.sparkSession
     items = items.filter(F.col(item_col).isNotNull()).select(
         F.col(item_col).alias("item"), F.col(question_col).alias("question"), F.col(answer_col).alias("answer")).distinct()
-    groups = max(1, -(-items.count() // max_items))
+    rows = items.orderBy("item", "question", "answer").collect()
+    known = item_statistics([r.question for r in rows], [r.answer for r in rows])
     found = []
-    for group in range(groups):
-        rows = items.filter(F.pmod(F.xxhash64("item"), F.lit(groups)) == group).orderBy("item", "question", "answer").collect()
-        index = build_index([r.item for r in rows], [r.question for r in rows], [r.answer for r in rows])
+    for at in range(0, max(len(rows), 1), max_items):
+        part = rows[at:at + max_items]
+        index = build_index([r.item for r in part], [r.question for r in part], [r.answer for r in part], known)
         found.append(_leaks(F.col(text_col), index, threshold, spark))
-    return docs.withColumn("leaks", found[0] if groups == 1 else F.concat(*found))
+    return docs.withColumn("leaks", found[0] if len(found) == 1 else F.concat(*found))
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:

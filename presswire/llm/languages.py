@@ -97,7 +97,7 @@ def _best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndar
     begin = first[:-1][order]
     alive = len(order) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), side="right")
     value = np.zeros((len(order), scores.shape[1]), np.float32)
-    jumped, source = np.zeros(scores.shape, bool), np.zeros(len(scores), np.int8)
+    jumped, source = np.zeros(scores.shape, bool), np.zeros(len(scores), np.int16)
     for step, n in enumerate(alive):
         at, now = begin[:n] + step, value[:n]
         best = now.argmax(axis=1)
@@ -106,8 +106,8 @@ def _best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndar
         jumped[at] = now < entry[:, None]
         np.maximum(now, entry[:, None], out=now)
         now += scores[at]
-    path = np.zeros(len(scores), np.int8)
-    state = value.argmax(axis=1).astype(np.int8)
+    path = np.zeros(len(scores), np.int16)
+    state = value.argmax(axis=1).astype(np.int16)
     for step in range(len(alive) - 1, -1, -1):
         n = alive[step]
         at, now = begin[:n] + step, state[:n]

@@ -10,8 +10,10 @@ that it recalls a stated part of the known findings.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +47,9 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text, start, end) if m.end() - m.start() >= 20]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text, start, end)]
     found.sort()
-    return found, [(s, e) for s, e in runs if not any(s < end and start < e for start, _, end in found)]
+    # A run is free if all findings that begin before its end also end before its start.
+    starts, last = [start for start, _, _ in found], [0, *accumulate((end for _, _, end in found), max)]
+    return found, [(s, e) for s, e in runs if last[bisect_left(starts, e)] <= s]
 
 
 def window(text: str, start: int, end: int) -> str:

@@ -30,8 +30,8 @@ from presswire.session import run_dir
 
 BLOCK_IDS = 1 << 17
 END_ID = 0
-# Ids of known pieces that a worker remembers before it starts afresh.
-KNOWN_IDS = 4_000_000
+# Pieces that a worker remembers before it drops those it met only once: about 60 MB.
+KNOWN_PIECES = 250_000
 RUN_WORDS = 50
 # How byte-level vocabularies write a space.
 SPACE_TOKEN = "\u0120"
@@ -90,12 +90,21 @@ class PieceEncoder:
             self.spaced = np.zeros(max([*tokens.values(), *(t["id"] for t in said["added_tokens"])]) + 1, bool)
             self.spaced[[i for token, i in tokens.items() if token.startswith(SPACE_TOKEN)]] = True
         self.vocabulary, self.tokenizer = vocabulary, None
-        self._forget()
+        # ``known`` gives a piece's place; its ids begin at ``begins[place]`` of ``ids``.
+        self.known: dict[str, int] = {}
+        self.ids, self.begins, self.met_again = array("I"), array("q"), bytearray()
 
     def _forget(self) -> None:
-        """``known`` gives a piece's place; its ids begin at ``begins[place]`` of ``ids``."""
-        self.known: dict[str, int] = {}
-        self.ids, self.begins = array("I"), array("q")
+        """Keep the pieces met again since they were learned, or none if those are too many as well."""
+        known, ids, bounds, again = self.known, self.ids, [*self.begins, len(self.ids)], self.met_again
+        self.known, self.ids, self.begins, self.met_again = {}, array("I"), array("q"), bytearray()
+        if 2 * again.count(1) <= KNOWN_PIECES:
+            for piece, place in known.items():
+                if again[place]:
+                    self.known[piece] = len(self.begins)
+                    self.begins.append(len(self.ids))
+                    self.ids.extend(ids[bounds[place]:bounds[place + 1]])
+            self.met_again = bytearray(len(self.begins))
 
     def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All pieces, one after the other, and where each text's pieces begin among them."""
@@ -128,17 +137,20 @@ class PieceEncoder:
             self.begins.append(len(self.ids))
             self.ids.extend(other.ids)
         self.known.update(zip(words + others, range(len(self.known), len(self.begins)), strict=True))
+        self.met_again.extend(bytes(len(pieces)))
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         if self.tokenizer is None:
             from tokenizers import Tokenizer
 
             self.tokenizer = Tokenizer.from_str(self.vocabulary)
-        if len(self.ids) > KNOWN_IDS:
+        if len(self.known) > KNOWN_PIECES:
             self._forget()
         pieces, first = self._cut(texts)
         different = pieces.dictionary.to_pylist()
         known = np.fromiter((self.known.get(piece, -1) for piece in different), np.int64, len(different))
+        if self.met_again:
+            np.frombuffer(self.met_again, np.uint8)[known[known >= 0]] = 1
         new = np.flatnonzero(known < 0)
         self._learn([different[i] for i in new])
         known[new] = [self.known[different[i]] for i in new]
