@@ -19,16 +19,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from presswire.llm.numbering import PLACE_BITS, number_rows
 from presswire.llm.words import chunks, sums, text_bytes
-from presswire.session import run_dir
+from presswire.session import run_dir, shared_dir
 
 # Bytes of text in a shard; a longer text is cut at white space and lies in several.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 16_000_000
+# Words are numbered within buckets of their hashes; a word's column is its bucket and its place there.
+BUCKETS, PLACE_BITS = 1 << 16, 40
 SPACE = re.compile(r"[\x20\x09-\x0D]")
 SYMBOLS = b"#$%&*|"
 FILTERS = "ABCDE"
@@ -60,8 +61,9 @@ def _shard(texts: pa.Array) -> list[pa.Scalar | np.ndarray]:
     is_symbol = np.zeros(256, bool)
     is_symbol[list(SYMBOLS)] = True
     # Every code point has one byte that doesn't continue another.
-    facts = [sums(flag, bounds) for flag in ((data & 0xC0) != 0x80, (data >= 65) & (data <= 90), is_symbol[data])]
-    return [edges, cells % width, counts, coded.dictionary, *facts]
+    flags = ((data & 0xC0) == 0x80, (data >= 65) & (data <= 90), is_symbol[data])
+    continued, upper, symbols = (np.diff(np.searchsorted(np.flatnonzero(flag), bounds)) for flag in flags)
+    return [edges, cells % width, counts, coded.dictionary, np.diff(bounds) - continued, upper, symbols]
 
 
 def term_shards(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -78,7 +80,7 @@ def term_shards(docs: DataFrame, text_col: str = "text") -> DataFrame:
         schema = schema.add(name, ArrayType(LongType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << PLACE_BITS
+        shard = TaskContext.get().partitionId() << 32
 
         def written(found: pa.Array, texts: pa.Array, part: int | None) -> pa.RecordBatch:
             edges, codes, counts, words, *facts = _shard(texts)
@@ -105,13 +107,16 @@ def term_shards(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.mapInArrow(encode, schema)
 
 
-def term_dictionary(shards: DataFrame) -> DataFrame:
-    """Every word of the corpus once, with its column ``term`` in the matrix."""
-    return number_rows(shards.select(F.explode("words").alias("word")).distinct(), "term")
+def term_columns(shards: DataFrame) -> DataFrame:
+    """For each word of each shard (``shard``, ``code``, ``word``) the column ``term``, which the word has in all shards."""
+    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
+    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word")).cast("long")
+    return shards.select("shard", F.posexplode("words").alias("code", "word")).withColumn("bucket", bucket) \
+        .withColumn("term", F.shiftleft("bucket", PLACE_BITS) + place).drop("bucket")
 
 
 def term_matrix(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The document-term matrix in shards, and its dictionary.
+    """The document-term matrix in shards, and the columns of its words.
 
     ``terms`` gives the column of each code of a shard.  A shard's words are
     bounded by its text, so looking them up never gathers more than a shard.
@@ -119,15 +124,15 @@ def term_matrix(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Dat
     path = f"{run_dir(docs.sparkSession, 'terms')}/shards"
     term_shards(docs, text_col).write.option("compression", "zstd").parquet(path)
     shards = docs.sparkSession.read.parquet(path)
-    dictionary = term_dictionary(shards)
-    used = shards.select("shard", F.posexplode("words").alias("code", "word")).join(dictionary, "word")
-    terms = used.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "term")))["term"].alias("terms"))
-    return shards.drop("words").join(terms, "shard", "left"), dictionary
+    columns = term_columns(shards)
+    terms = columns.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "term")))["term"].alias("terms"))
+    return shards.drop("words").join(terms, "shard", "left"), columns
 
 
 def document_facts(matrix: DataFrame) -> DataFrame:
     """Each document's kept columns, its ``n_words`` and ``n_terms`` (distinct words), and the facts of its text."""
     doc = matrix.schema["docs"].dataType.elementType
+    shared_dir(matrix.sparkSession)
     numbers = ["n_words", "n_terms", *FACTS]
     schema = StructType().add("doc", doc).add("part", "long").add("terms", ArrayType(LongType()))
     for name in numbers:

@@ -59,10 +59,10 @@ def test_every_order_counts_as_brute_force_does(spark, monkeypatch, shard_bytes)
 
 def test_matrix_holds_the_words_of_every_text(spark):
     docs = documents(spark, TEXTS).select("doc_id", "text")
-    matrix, dictionary = filter_audit.term_matrix(docs)
-    words = {r.word: r.term for r in dictionary.collect()}
-    assert set(words) == {w for t in TEXTS for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")}
-    assert sorted(words.values()) == list(range(len(words)))
+    matrix, columns = filter_audit.term_matrix(docs.repartition(3))
+    words = {(r.word, r.term) for r in columns.collect()}
+    assert {w for w, _ in words} == {w for t in TEXTS for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")}
+    assert len({w for w, _ in words}) == len(words) == len({term for _, term in words})
     facts = {r.doc_id: (r.n_words, r.n_terms) for r in filter_audit.document_facts(matrix).collect()}
     for i, text in enumerate(TEXTS):
         own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
