@@ -15,14 +15,14 @@ from presswire.ml.storage import load_model
 from presswire.operators import labels as L
 from presswire.operators.common import bounded_broadcast
 from presswire.operators.messages import distinct_messages
-from presswire.operators.predictions import accuracy_by_model, dedupe_prediction_log, weighted_metrics
+from presswire.operators.predictions import dedupe_prediction_log, weighted_metrics, with_ratios
 from presswire.plans import sql_parts as S
-from presswire.plans.corpus import lexicon_entries, utc
+from presswire.plans.corpus import lexicon, lexicon_entries, utc
 from presswire.plans.training import fit_and_save
 from presswire.session import run_dir
 from presswire.sources.pages import flatten_pages
 from presswire.sources.tables import read_table, stream_table
-from presswire.streaming import archive, publish, scoring, state, windows
+from presswire.streaming import archive, changes, publish, scoring, state, windows
 from presswire.streaming.runner import run_to_end
 
 
@@ -67,27 +67,31 @@ def archive_message_stream(spark: SparkSession, folder: str) -> DataFrame:
                                           "timestampType", "date")
 
 
-def _log_state_report(spark: SparkSession, folder: str, name: str, report) -> DataFrame:
+def _prediction_counts(spark: SparkSession, folder: str, name: str, counts, keys: list[str], delay_seconds: int | None) -> DataFrame:
     utc(spark)
-    out, checkpoint = _dirs(spark, name)
-    latest = state.latest_writes(stream_table(spark, folder, "prediction_log"))
-    state.report_from_state(latest, report, out, checkpoint)
-    return state.current_report(spark, out)
+    return changes.count_predictions(stream_table(spark, folder, "prediction_log"), counts, keys, run_dir(spark, name), delay_seconds)
 
 
 def stream_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's received, scored and correct counts since the stream began, with both ratios."""
-    return _log_state_report(spark, folder, "stream-accuracy", accuracy_by_model)
+    counts = _prediction_counts(spark, folder, "stream-accuracy", lambda c: c.groupBy("model").agg(*changes.received_scored_correct()), ["model"], None)
+    return with_ratios(counts)
+
 
+def sliding_category_counts(spark: SparkSession, folder: str, delay_seconds: int | None = None) -> DataFrame:
+    """Predicted sections per model in 7-day windows sliding by a day.
 
-def sliding_category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted sections per model in 7-day windows sliding by a day."""
-    return _log_state_report(spark, folder, "category-windows", windows.category_counts)
+    With a delay, windows and messages leave the state once the watermark on
+    the message time has passed them, for streams that run without end.
+    """
+    keys = [*windows.WINDOW_KEYS, "prediction"]
+    return _prediction_counts(spark, folder, "category-windows", windows.category_counts, keys, delay_seconds).where("n > 0")
 
 
-def sliding_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Each model's accuracy in 7-day windows sliding by a day."""
-    return _log_state_report(spark, folder, "accuracy-windows", windows.accuracy_windows)
+def sliding_accuracy(spark: SparkSession, folder: str, delay_seconds: int | None = None) -> DataFrame:
+    """Each model's accuracy in 7-day windows sliding by a day; a delay bounds the state as in ``sliding_category_counts``."""
+    counts = _prediction_counts(spark, folder, "accuracy-windows", windows.accuracy_windows, windows.WINDOW_KEYS, delay_seconds)
+    return with_ratios(counts.where("received > 0"), received=False)
 
 
 def batch_metrics(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -133,12 +137,20 @@ def sliding_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return state.current_report(spark, out)
 
 
-def sliding_tag_cloud(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The ten most frequent cleaned terms per one-day window sliding by six hours."""
+def sliding_tag_cloud(spark: SparkSession, folder: str, k: int = 10, delay: str | None = None) -> DataFrame:
+    """The ten most frequent cleaned terms per one-day window sliding by six hours.
+
+    With a ``delay`` such as "2 days" only windows that the watermark has
+    closed are ranked, each once, and the state holds open windows alone.
+    """
     utc(spark)
     out, checkpoint = _dirs(spark, "tag-cloud")
-    messages = stream_table(spark, folder, "news_messages").dropDuplicates(["topic", "partition", "offset"])
-    counts = windows.term_window_counts(windows.message_terms(messages, lexicon_entries(spark, folder)))
+    messages = stream_table(spark, folder, "news_messages")
+    if delay:
+        windows.closed_window_terms(messages, lexicon(spark, folder), delay, out, checkpoint, k)
+        return spark.read.parquet(out).drop("batch")
+    distinct = messages.dropDuplicates(["topic", "partition", "offset"])
+    counts = windows.term_window_counts(windows.message_terms(distinct, lexicon(spark, folder)))
     state.report_from_state(counts, lambda snapshot: windows.rank_window_terms(snapshot, k), out, checkpoint)
     return state.current_report(spark, out)
 

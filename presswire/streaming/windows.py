@@ -2,11 +2,8 @@
 
 Windows start at every UTC midnight (or every six hours for the tag cloud)
 and are assigned with ``window``, which places a row in every window that
-covers it.  The exact jobs derive windows from keyed state so late rows and
-rewritten predictions count as in the batch reports.  The ``long_run``
-builders are the bounded-state form for unbounded streams: a watermark on
-event time evicts old state and append mode emits each window once, when
-the watermark has passed its end.
+covers it.  Counts of predictions are sums over their changes, so late rows
+and rewritten predictions count as in the batch reports.
 """
 
 from __future__ import annotations
@@ -15,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswire.functions.records import decode_record
-from presswire.functions.text import preprocess_text, tokenize_words
-from presswire.operators.predictions import count_measures, with_ratios
+from presswire.functions.text import normalize_text, remove_stop_words, tokenize_words
+from presswire.operators.common import bounded_broadcast
+from presswire.streaming.changes import received_scored_correct
+from presswire.streaming.runner import run_to_end
 
 WEEK, DAY = "7 days", "1 day"
 
@@ -26,17 +25,20 @@ def _windowed(df: DataFrame, ts: str, size: str, slide: str) -> DataFrame:
         .withColumn("window_end", F.col("_w.end")).drop("_w")
 
 
-def category_counts(preds: DataFrame, size: str = WEEK, slide: str = DAY) -> DataFrame:
-    """Predicted sections per model and window (rows with a prediction)."""
-    rows = _windowed(preds.where(F.col("prediction").isNotNull()), "msg_time", size, slide)
-    return rows.groupBy("model", "window_start", "window_end", "prediction").agg(F.count(F.lit(1)).alias("n"))
+WINDOW_KEYS = ["model", "window_start", "window_end"]
 
 
-def accuracy_windows(preds: DataFrame, size: str = WEEK, slide: str = DAY) -> DataFrame:
-    """Received, scored, correct and accuracy per model and window."""
-    rows = _windowed(preds, "msg_time", size, slide)
-    counted = rows.groupBy("model", "window_start", "window_end").agg(*count_measures())
-    return with_ratios(counted, received=False)
+def category_counts(changes: DataFrame, size: str = WEEK, slide: str = DAY) -> DataFrame:
+    """Predicted sections per model and window, from prediction changes."""
+    rows = changes.where(F.col("prediction").isNotNull()).groupBy("model", F.window("msg_time", size, slide).alias("w"), "prediction")
+    return rows.agg(F.sum("sign").alias("n")).select("model", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                                     "prediction", "n")
+
+
+def accuracy_windows(changes: DataFrame, size: str = WEEK, slide: str = DAY) -> DataFrame:
+    """Received, scored and correct per model and window, from prediction changes."""
+    counted = changes.groupBy("model", F.window("msg_time", size, slide).alias("w")).agg(*received_scored_correct())
+    return counted.select("model", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "received", "scored", "correct")
 
 
 def label_counts(first_copies: DataFrame, size: str = WEEK, slide: str = DAY) -> DataFrame:
@@ -45,11 +47,17 @@ def label_counts(first_copies: DataFrame, size: str = WEEK, slide: str = DAY) ->
     return rows.groupBy("window_start", "window_end", "section").agg(F.count(F.lit(1)).alias("n"))
 
 
-def message_terms(messages: DataFrame, entries: dict[str, str]) -> DataFrame:
-    """(timestamp, term) for every cleaned word of every decodable message."""
+def message_terms(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(timestamp, term) for every cleaned word of every decodable message.
+
+    Words are looked up after they have become rows, so the lexicon may have any
+    size, on streams too.
+    """
     decoded = messages.withColumn("_d", decode_record(F.col("value"))).where(F.col("_d.error").isNull())
-    words = tokenize_words(preprocess_text(F.col("_d.text"), entries))
-    return decoded.select("timestamp", F.explode(words).alias("term"))
+    words = F.split(remove_stop_words(normalize_text(F.col("_d.text"))), " ")
+    lemmas = bounded_broadcast(lexicon.where(F.col("word").isNotNull()).groupBy("word").agg(F.min("lemma").alias("lemma")))
+    rows = decoded.select("timestamp", F.explode(words).alias("word")).join(lemmas, "word", "left")
+    return rows.select("timestamp", F.explode(tokenize_words(F.coalesce("lemma", "word"))).alias("term"))
 
 
 def term_window_counts(terms: DataFrame, size: str = "24 hours", slide: str = "6 hours") -> DataFrame:
@@ -64,10 +72,16 @@ def rank_window_terms(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("window_start", "window_end", "rank", "term", "n")
 
 
-def category_counts_long_run(log_stream: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Bounded-state sliding counts: first write per key within the watermark, append mode."""
-    rows = (log_stream.withWatermark("msg_time", delay)
-            .dropDuplicatesWithinWatermark(["model", "partition", "offset"])
-            .where(F.col("prediction").isNotNull()))
-    return rows.groupBy(F.window("msg_time", WEEK, DAY).alias("w"), "model", "prediction") \
-        .agg(F.count(F.lit(1)).alias("n"))
+def closed_window_terms(messages: DataFrame, lexicon: DataFrame, delay: str, path: str, checkpoint: str, k: int = 10) -> None:
+    """Write the top terms of each window once the watermark has passed its end, a folder for each trigger.
+
+    Append mode hands over a window's counts when no more can come and drops
+    them from the state, as it does with the positions of messages seen.
+    """
+    distinct = messages.withWatermark("timestamp", delay).dropDuplicates(["topic", "partition", "offset", "timestamp"])
+    counts = term_window_counts(message_terms(distinct, lexicon))
+
+    def each_batch(closed: DataFrame, batch_id: int) -> None:
+        rank_window_terms(closed, k).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    run_to_end(counts.writeStream.outputMode("append").foreachBatch(each_batch), checkpoint)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from presswire.ml.storage import load_model
 from presswire.operators.messages import distinct_messages
 from presswire.operators.predictions import accuracy_by_model, dedupe_prediction_log
-from presswire.plans import corpus, training
+from presswire.functions.records import decode_record
+from presswire.functions.text import preprocess_text, tokenize_words
+from presswire.plans import corpus, streams, training
 from presswire.sources.schemas import NEWS_MESSAGES, PREDICTION_LOG
-from presswire.streaming import archive, scoring, state
+from presswire.streaming import archive, changes, scoring, windows
 
 
 def _split_table(spark, src, name, parts, dest):
@@ -77,15 +79,41 @@ def test_archive_restart_adds_no_row_twice(spark, sf001):
     assert got.select("topic", "partition", "offset").distinct().count() == got.count()
 
 
-def test_stream_accuracy_state_survives_restart(spark, sf001):
+def test_counts_move_with_rewritten_predictions_across_restarts(spark, sf001):
     tmp = tempfile.mkdtemp(prefix="acc-")
     log = spark.read.parquet(f"{sf001}/prediction_log.parquet")
-    log.where("log_id % 2 = 0").write.parquet(f"{tmp}/inbox/a")
-    out, ck = f"{tmp}/out", f"{tmp}/ck"
     source = lambda: spark.readStream.schema(PREDICTION_LOG).option("recursiveFileLookup", "true").parquet(f"{tmp}/inbox")
-    state.report_from_state(state.latest_writes(source()), accuracy_by_model, out, ck)
-    log.where("log_id % 2 = 1").write.parquet(f"{tmp}/inbox/b")
-    state.report_from_state(state.latest_writes(source()), accuracy_by_model, out, ck)
-    got = sorted(map(tuple, state.current_report(spark, out).collect()))
-    expected = sorted(map(tuple, accuracy_by_model(dedupe_prediction_log(log)).collect()))
-    assert got == expected
+    by_model = lambda c: c.groupBy("model").agg(*changes.received_scored_correct())
+    seen = []
+    # The last writes come first, so most of what follows must not count.
+    for part in ("log_id % 3 = 2", "log_id % 3 = 0", "log_id % 3 = 1"):
+        seen.append(part)
+        log.where(part).coalesce(1).write.parquet(f"{tmp}/inbox/{len(seen)}")
+        got = changes.count_predictions(source(), by_model, ["model"], f"{tmp}/counts")
+        expected = accuracy_by_model(dedupe_prediction_log(log.where(" or ".join(seen)))).select("model", "received", "scored", "correct")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    moved = spark.read.parquet(f"{tmp}/counts/changes").count()
+    assert moved < 2 * log.count()
+
+
+def test_windows_leave_the_state_behind_the_watermark(spark, sf001):
+    exact = {tuple(r) for r in streams.sliding_category_counts(spark, sf001).collect()}
+    # No message of the table is older than the delay, so bounding the state changes nothing.
+    assert {tuple(r) for r in streams.sliding_category_counts(spark, sf001, delay_seconds=200 * 86_400).collect()} == exact
+
+
+def test_closed_tag_clouds_equal_the_complete_ones(spark, sf001):
+    exact = {tuple(r) for r in streams.sliding_tag_cloud(spark, sf001).collect()}
+    closed = {tuple(r) for r in streams.sliding_tag_cloud(spark, sf001, delay="5 days").collect()}
+    assert closed <= exact and len(closed) > len(exact) / 2
+
+
+def test_a_large_lexicon_cleans_a_stream_as_a_small_one_does(spark, sf001):
+    messages = distinct_messages(spark.read.parquet(f"{sf001}/news_messages.parquet"))
+    small = spark.read.parquet(f"{sf001}/lemma_lexicon.parquet").select("word", "lemma")
+    large = small.union(spark.range(6000).select(F.concat(F.lit("made~up"), "id"), F.lit("x")))
+    entries = corpus.lexicon_entries(spark, sf001)
+    expected = messages.withColumn("d", decode_record(F.col("value"))).where("d.error is null") \
+        .select("timestamp", F.explode(tokenize_words(preprocess_text(F.col("d.text"), entries))).alias("term"))
+    count = lambda df: sorted(map(tuple, df.groupBy("timestamp", "term").count().collect()))
+    assert count(windows.message_terms(messages, large)) == count(expected)
