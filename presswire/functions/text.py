@@ -164,7 +164,13 @@ class LargeLexicon:
         self.table = table
 
 
-def clean_frame(df: DataFrame, text_col: str, entries, key_cols: list[str]) -> DataFrame:
+def usable_lexicon(table: DataFrame) -> dict[str, str] | LargeLexicon:
+    """A lexicon table in the form that ``clean_frame`` takes."""
+    entries = lexicon_entries(table)
+    return LargeLexicon(table) if entries is None else entries
+
+
+def clean_frame(df: DataFrame, text_col: str, entries, key_cols: list[str], stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     """Add ``cleaned_text`` and ``words`` for the text in ``text_col``.
 
     ``entries`` is a dict (applied inside the projection) or a
@@ -172,18 +178,18 @@ def clean_frame(df: DataFrame, text_col: str, entries, key_cols: list[str]) -> D
     ``key_cols``).
     """
     if isinstance(entries, LargeLexicon):
-        stopped = df.withColumn("_stopped", remove_stop_words(normalize_text(F.col(text_col))))
+        stopped = df.withColumn("_stopped", remove_stop_words(normalize_text(F.col(text_col)), stop_words))
         cleaned = lemmatize_frame(stopped, "_stopped", key_cols, entries.table, "cleaned_text").drop("_stopped")
     else:
-        cleaned = df.withColumn("cleaned_text", preprocess_text(F.col(text_col), entries))
+        cleaned = df.withColumn("cleaned_text", preprocess_text(F.col(text_col), entries, stop_words))
     return cleaned.withColumn("words", tokenize_words(F.col("cleaned_text")))
 
 
-def preprocess_text(col: Column, entries: dict[str, str]) -> Column:
+def preprocess_text(col: Column, entries: dict[str, str], stop_words=ENGLISH_STOP_WORDS) -> Column:
     """The cleaned text shared by training and scoring: normalize, drop stop words, lemmatize."""
     if isinstance(entries, LargeLexicon):
         raise ValueError("a lexicon this large is joined; clean with clean_frame")
-    return lemmatize_words(remove_stop_words(normalize_text(col)), entries)
+    return lemmatize_words(remove_stop_words(normalize_text(col), stop_words), entries)
 
 
 def tokenize_words(col: Column) -> Column:
@@ -199,5 +205,5 @@ def word_count(col: Column) -> Column:
 __all__ = [
     "WHITESPACE_RUN", "fold_to_ascii", "normalize_text", "remove_stop_words", "lexicon_entries",
     "lemmatize_words", "lemmatize_frame", "preprocess_text", "tokenize_words", "word_count", "LargeLexicon",
-    "clean_frame",
+    "usable_lexicon", "clean_frame",
 ]

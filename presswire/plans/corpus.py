@@ -71,9 +71,7 @@ def lexicon(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_entries(spark: SparkSession, folder: str):
     """The lexicon as an inline dict, or a ``LargeLexicon`` when it is too big to inline."""
-    table = lexicon(spark, folder)
-    entries = T.lexicon_entries(table)
-    return T.LargeLexicon(table) if entries is None else entries
+    return T.usable_lexicon(lexicon(spark, folder))
 
 
 def clean(df: DataFrame, entries, text_col: str = "text", key: str = "article_id") -> DataFrame:

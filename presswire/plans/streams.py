@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswire.functions.records import decode_record
-from presswire.ml.storage import load_model
+from presswire.ml.storage import SavedModel, load_for_scoring
 from presswire.operators import labels as L
 from presswire.operators.common import bounded_broadcast
 from presswire.operators.messages import distinct_messages
 from presswire.operators.predictions import dedupe_prediction_log, weighted_metrics, with_ratios
 from presswire.plans import sql_parts as S
-from presswire.plans.corpus import lexicon, lexicon_entries, utc
+from presswire.plans.corpus import lexicon, utc
 from presswire.plans.training import fit_and_save
 from presswire.session import run_dir
 from presswire.sources.pages import flatten_pages
@@ -31,10 +31,8 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _scoring_model(spark: SparkSession, folder: str, model_path: str | None):
-    path = model_path or fit_and_save(spark, folder, "naive_bayes")
-    trained, _, _ = load_model(spark, path)
-    return trained, path
+def _scoring_model(spark: SparkSession, folder: str, model_path: str | None) -> SavedModel:
+    return load_for_scoring(spark, model_path or fit_and_save(spark, folder, "naive_bayes"))
 
 
 def score_message_stream(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -43,19 +41,31 @@ def score_message_stream(spark: SparkSession, folder: str, model_path: str | Non
     Without ``model_path`` a naive Bayes model is trained and saved first.
     """
     utc(spark)
-    trained, _ = _scoring_model(spark, folder, model_path)
+    model = _scoring_model(spark, folder, model_path)
     out, checkpoint = _dirs(spark, "score-stream")
-    scoring.score_stream(stream_table(spark, folder, "news_messages"), trained, lexicon_entries(spark, folder),
-                         trained.kind, out, checkpoint)
+    scoring.score_stream(stream_table(spark, folder, "news_messages"), model, model.trained.kind, out, checkpoint)
     return scoring.read_scored(spark, out)
 
 
 def classify_records_batch(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Score the saved messages as one batch, exactly as the stream scores them."""
     utc(spark)
-    trained, _ = _scoring_model(spark, folder, model_path)
-    messages = distinct_messages(read_table(spark, folder, "news_messages"))
-    return scoring.score_messages(messages, trained, lexicon_entries(spark, folder))
+    model = _scoring_model(spark, folder, model_path)
+    return scoring.score_messages(distinct_messages(read_table(spark, folder, "news_messages")), model)
+
+
+def index_message_stream(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """One search document per English article of the message stream, with its cleaned text and class probabilities.
+
+    Without ``model_path`` a logistic regression on the labels of
+    ``section_codes`` is trained and saved first.
+    """
+    utc(spark)
+    codes = read_table(spark, folder, "section_codes")
+    model = load_for_scoring(spark, model_path or fit_and_save(spark, folder, "logistic_regression", codes=codes))
+    out, checkpoint = _dirs(spark, "index-stream")
+    scoring.index_stream(stream_table(spark, folder, "news_messages"), model, out, checkpoint)
+    return scoring.read_index(spark, out)
 
 
 def archive_message_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,7 @@ class TrainingData:
 
 @contextmanager
 def training_data(spark: SparkSession, folder: str, english: bool = True, train_range=TRAIN_RANGE,
-                  test_range=TEST_RANGE, keep: bool = False):
+                  test_range=TEST_RANGE, keep: bool = False, codes: DataFrame | None = None):
     """Training corpus, dictionary and labelled evaluation rows for the length of a job.
 
     Articles are read, deduplicated, language-checked and cleaned once for
@@ -73,12 +73,13 @@ def training_data(spark: SparkSession, folder: str, english: bool = True, train_
     the lineage: every later plan (each fit and fold runs many) starts from
     the checkpoint instead of repeating the pages, the language check and the
     cleaning expressions.  The corpus is also cached while the job runs and
-    released on exit (with ``keep`` it stays cached for the caller).
+    released on exit (with ``keep`` it stays cached for the caller).  Labels
+    come from ``codes`` if given, else from a dictionary built over the corpus.
     """
     if ranges_overlap(train_range, test_range):
         raise ValueError(f"training range {train_range} overlaps evaluation range {test_range}")
     cleaned = materialize(_cleaned_articles(spark, folder, english, train_range, test_range))
-    dictionary = materialize(L.build_section_labels(cleaned.where(F.col("part") == "train")))
+    dictionary = materialize(L.build_section_labels(cleaned.where(F.col("part") == "train")) if codes is None else codes)
     codes = bounded_broadcast(dictionary.select("section", "label"))
     corpus = cleaned.where(F.col("part") == "train").join(codes, "section").drop("part").persist()
     test = cleaned.where(F.col("part") == "test").join(codes, "section").drop("part")
@@ -318,9 +319,9 @@ def model_round_trip(spark: SparkSession, folder: str, kind: str = "naive_bayes"
 
 
 def fit_and_save(spark: SparkSession, folder: str, kind: str = "naive_bayes", num_features: int = 1000,
-                 path: str | None = None) -> str:
+                 path: str | None = None, codes: DataFrame | None = None) -> str:
     """Fit one classifier with the default settings on the training corpus and save it; returns the path."""
-    with training_data(spark, folder) as data:
+    with training_data(spark, folder, codes=codes) as data:
         trained = C.fit_classifier(data.corpus, kind, num_features)
         target = path or f"{run_dir(spark, 'models')}/{kind}"
         save_model(trained, target, data.dictionary, lexicon(spark, folder), {"train_range": list(TRAIN_RANGE)})

@@ -11,7 +11,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from presswire.ml.storage import load_model
+from presswire.ml.storage import load_for_scoring
 from presswire.operators.messages import distinct_messages
 from presswire.operators.predictions import accuracy_by_model, dedupe_prediction_log
 from presswire.functions.records import decode_record
@@ -37,24 +37,23 @@ def test_scoring_stream_restarts_and_equals_batch(spark, sf001):
     staged = _split_table(spark, sf001, "news_messages", 3, tmp)
     inbox, out, ck = f"{tmp}/inbox", f"{tmp}/out", f"{tmp}/ck"
     path = training.fit_and_save(spark, sf001, "naive_bayes", path=f"{tmp}/model")
-    trained, _, _ = load_model(spark, path)
-    entries = corpus.lexicon_entries(spark, sf001)
+    model = load_for_scoring(spark, path)
     _deliver(spark, staged[0], inbox, NEWS_MESSAGES)
     source = lambda: spark.readStream.schema(NEWS_MESSAGES).option("maxFilesPerTrigger", 1).parquet(inbox)
-    scoring.score_stream(source(), trained, entries, "nb", out, ck)
+    scoring.score_stream(source(), model, "nb", out, ck)
     for s in staged[1:]:
         _deliver(spark, s, inbox, NEWS_MESSAGES)
     # A repeated delivery of the first file must not add rows.
     _deliver(spark, staged[0], inbox, NEWS_MESSAGES)
-    scoring.score_stream(source(), trained, entries, "nb", out, ck)
+    scoring.score_stream(source(), model, "nb", out, ck)
     streamed = sorted(map(tuple, scoring.read_scored(spark, out).collect()))
     batch = scoring.score_messages(distinct_messages(spark.read.parquet(f"{sf001}/news_messages.parquet")),
-                                   trained, entries)
+                                   model)
     assert streamed == sorted(map(tuple, batch.collect()))
     keys = [(r[0], r[1]) for r in streamed]
     assert len(keys) == len(set(keys))
     totals = scoring.running_counts(spark, out).first()
-    assert totals["received"] == len(streamed)
+    assert tuple(totals) == (len(streamed), sum(r[5] is not None for r in streamed), sum(r[6] == 1.0 for r in streamed))
     found = spark.read.text(f"{out}/index").select(
         F.from_json("value", "_source struct<prediction: double, probability: array<double>>")["_source"].alias("d")).select("d.*").collect()
     assert len(found) == len(streamed) and any(r["probability"] for r in found)
@@ -63,6 +62,42 @@ def test_scoring_stream_restarts_and_equals_batch(spark, sf001):
         assert r["probability"] is None or abs(sum(r["probability"]) - 1) < 1e-6
 
 
+def test_index_stream_cleans_as_the_saved_model_did(spark, sf001, tmp_path):
+    codes = spark.read.parquet(f"{sf001}/section_codes.parquet")
+    path = training.fit_and_save(spark, sf001, "logistic_regression", path=f"{tmp_path}/model", codes=codes)
+    for name in ("news_messages", "section_codes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/changed/{name}.parquet")
+    # The folder's lexicon is another one than the model was saved with.
+    spark.createDataFrame([("the", "x"), ("game", "y")], "word string, lemma string").write.parquet(f"{tmp_path}/changed/lemma_lexicon.parquet")
+    one, two = (streams.index_message_stream(spark, folder, path).orderBy("partition", "offset").collect() for folder in (sf001, f"{tmp_path}/changed"))
+    assert one == two and len(one) > 50
+    messages = distinct_messages(spark.read.parquet(f"{sf001}/news_messages.parquet")).withColumn("d", decode_record(F.col("value")))
+    texts = {(r.partition, r.offset): (r.text, r.label) for r in messages.select(
+        "partition", "offset", preprocess_text(F.col("d.text"), corpus.lexicon_entries(spark, sf001)).alias("text"), "d.label").collect()}
+    labels = load_for_scoring(spark, path).trained.labels
+    known = {r.label for r in codes.collect()}
+    assert set(labels) <= known
+    for row in one:
+        assert texts[row.partition, row.offset] == (row.cleaned_text, row.label)
+        assert len(row.probability) == len(labels) and abs(sum(row.probability) - 1) < 1e-9
+        assert row.prediction == labels[max(range(len(labels)), key=row.probability.__getitem__)]
+        assert row.score == float(row.prediction == row.label)
+
+
+def test_index_stream_restarts_without_loss_or_repeats(spark, sf001):
+    tmp = tempfile.mkdtemp(prefix="index-")
+    staged = _split_table(spark, sf001, "news_messages", 2, tmp)
+    model = load_for_scoring(spark, training.fit_and_save(spark, sf001, "naive_bayes", path=f"{tmp}/model"))
+    source = lambda: spark.readStream.schema(NEWS_MESSAGES).parquet(f"{tmp}/inbox")
+    for delivered in ([staged[0]], [staged[1], staged[0]]):
+        for part in delivered:
+            _deliver(spark, part, f"{tmp}/inbox", NEWS_MESSAGES)
+        scoring.index_stream(source(), model, f"{tmp}/index", f"{tmp}/ck")
+    keys = sorted((r.partition, r.offset) for r in scoring.read_index(spark, f"{tmp}/index").collect())
+    scored = scoring.score_messages(distinct_messages(spark.read.parquet(f"{sf001}/news_messages.parquet")), model).where("prediction is not null")
+    assert keys == sorted((r.partition, r.offset) for r in scored.collect())
+
+
 def test_archive_restart_adds_no_row_twice(spark, sf001):
     tmp = tempfile.mkdtemp(prefix="archive-")
     staged = _split_table(spark, sf001, "news_messages", 2, tmp)
