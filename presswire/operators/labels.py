@@ -39,6 +39,24 @@ def unseen_sections(articles: DataFrame, codes: DataFrame) -> DataFrame:
         F.max("published_at").alias("last_published_at"))
 
 
+def extend_labels(codes: DataFrame, articles: DataFrame) -> DataFrame:
+    """The dictionary with a new label for each section of ``articles`` that it lacks; ``is_new`` marks those.
+
+    Labels already given never change, so saved models and sent messages keep
+    their meaning.  New ones count up from the largest, in order of the newest
+    article of each section (ties: smaller article_id); sections without a dated
+    article come last, by name.  Extending the result again adds nothing.
+    """
+    top = codes.agg(F.max("label")).first()[0]
+    newest_first = F.when(F.col("published_at").isNotNull(), F.struct((-F.unix_micros("published_at")).alias("t"), F.col("article_id").alias("id")))
+    missing = articles.where(F.col("section").isNotNull()).groupBy("section").agg(F.min(newest_first).alias("newest")) \
+        .join(bounded_broadcast(codes.select("section")), "section", "left_anti")
+    # One row per section, so the rank is over few rows.
+    place = F.row_number().over(Window.orderBy(F.col("newest").asc_nulls_last(), "section"))
+    added = missing.select("section", (F.lit(-1 if top is None else top) + place).cast("bigint").alias("label"), F.lit(True).alias("is_new"))
+    return codes.select("section", "label", F.lit(False).alias("is_new")).union(added)
+
+
 def name_labels(df: DataFrame, codes: DataFrame, label_col: str, out_col: str) -> DataFrame:
     """Add the section name whose label equals ``label_col`` (a whole number), else null."""
     names = bounded_broadcast(codes.select(F.col("label").alias("_code"), F.col("section").alias(out_col)))

@@ -100,3 +100,24 @@ def assign_message_ids(messages: DataFrame) -> DataFrame:
     """A stable 64-bit id per message from (topic, partition, offset)."""
     return distinct_messages(messages).select(
         "partition", "offset", message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("msg_id"))
+
+
+def article_deliveries(articles: DataFrame, copies: DataFrame, messages: DataFrame, scored: DataFrame) -> DataFrame:
+    """How many messages carry each article, and how many of those were scored.
+
+    ``articles`` has ``article_id`` and ``section``; ``copies`` has each fetched
+    copy's ``article_id`` and ``value``, the record it would be sent as;
+    ``scored`` has the ``partition`` and ``offset`` of scored messages.  A message
+    carries an article if it has its id as key or one of its copies as value.
+    Both are looked up by equality, and a message found both ways counts once.
+    """
+    position = ["topic", "partition", "offset"]
+    sent = distinct_messages(messages).select(*position, "key", F.sha2("value", 256).alias("digest"))
+    by_key = articles.select("article_id", F.encode("article_id", "UTF-8").alias("key")).join(sent, "key").select("article_id", *position)
+    values = copies.select("article_id", F.sha2("value", 256).alias("digest")).distinct()
+    by_value = values.join(articles.select("article_id"), "article_id", "left_semi").join(sent, "digest").select("article_id", *position)
+    found = by_key.union(by_value).distinct().join(scored.select("partition", "offset", F.lit(1).alias("scored")).distinct(),
+                                                   ["partition", "offset"], "left")
+    counts = found.groupBy("article_id").agg(F.count("*").alias("n_messages"), F.count("scored").alias("n_scored"))
+    out = articles.select("article_id", "section").join(counts, "article_id", "left").fillna(0, ["n_messages", "n_scored"])
+    return out.withColumn("status", F.when(F.col("n_messages") == 0, "missing").when(F.col("n_scored") == 0, "unscored").otherwise("scored"))

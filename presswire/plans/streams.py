@@ -186,7 +186,7 @@ def publish_page_stream(spark: SparkSession, folder: str) -> DataFrame:
                          & F.col("headline").isNotNull() & F.col("body").isNotNull())
     labelled = L.attach_section_labels(copies, read_table(spark, folder, "section_codes"))
     publish.publish_stream(labelled, checkpoint, out)
-    return spark.read.parquet(out).select("article_id", "key", "value")
+    return spark.read.parquet(f"{out}/messages").select(F.decode("key", "UTF-8").alias("article_id"), "key", "value")
 
 
 # DuckDB statements of the stream jobs whose final result is fixed by the tables.

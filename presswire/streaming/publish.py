@@ -14,11 +14,13 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from presswire.functions.records import encode_record
+from presswire.sources.messages import as_message_rows
+from presswire.sources.schemas import NEWS_MESSAGES
 from presswire.streaming.runner import run_to_end
 
 # The state function runs in Python workers, which need not have this package
@@ -27,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPY_SCHEMA = "article_id string, fetched_at timestamp, page_id bigint, position int, record string"
 SENT_SCHEMA = "sent boolean"
+NEXT_SCHEMA = "partition int, next bigint"
 
 
 def _first_unsent_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -46,17 +49,37 @@ def first_copies(copies: DataFrame) -> DataFrame:
         _first_unsent_copy, COPY_SCHEMA, SENT_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def as_records(first: DataFrame) -> DataFrame:
-    return first.select("article_id", F.encode("article_id", "UTF-8").alias("key"),
-                        F.encode("record", "UTF-8").alias("value"))
+def _next_offsets(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """For each partition, the offset that follows those of all earlier batches."""
+    if batch_id == 0:
+        return spark.createDataFrame([], NEXT_SCHEMA)
+    earlier = spark.read.parquet(f"{path}/positions").where(F.col("batch") < batch_id)
+    return earlier.groupBy("partition").agg(F.max("next").alias("next"))
 
 
-def publish_stream(copies: DataFrame, checkpoint: str, path: str | None = None, fmt: str = "parquet",
+def publish_stream(copies: DataFrame, checkpoint: str, path: str | None = None, fmt: str = "parquet", topic: str = "newsfeed",
                    **options) -> None:
-    """Send first copies to a topic (``fmt='kafka'``) or to Parquet files at ``path``."""
-    records = as_records(first_copies(copies))
+    """Send first copies to a topic (``fmt='kafka'``) or to message files under ``path``/messages.
+
+    The files have the columns of the stream source.  Offsets go on from batch
+    to batch: each one stores the next offset of every partition, and one that
+    is repeated starts again from those of the batches before it.
+    """
+    records = first_copies(copies).select("article_id", "fetched_at", F.encode("article_id", "UTF-8").alias("key"),
+                                          F.encode("record", "UTF-8").alias("value"))
     if fmt == "kafka":
-        writer = records.select("key", "value").writeStream.format("kafka").options(**options)
-    else:
-        writer = records.writeStream.format("parquet").option("path", path).outputMode("append")
-    run_to_end(writer, checkpoint)
+        run_to_end(records.select("key", "value").writeStream.format("kafka").option("topic", topic).options(**options), checkpoint)
+        return
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = spark.createDataFrame(_next_offsets(spark, path, batch_id).collect(), NEXT_SCHEMA)
+        rows = as_message_rows(batch, topic, order_cols=("fetched_at", "article_id")).join(F.broadcast(before), "partition", "left")
+        placed = rows.withColumn("offset", F.col("offset") + F.coalesce("next", F.lit(0))).select(*NEWS_MESSAGES.names)
+        target = f"{path}/messages/batch={batch_id}"
+        placed.write.mode("overwrite").parquet(target)
+        ends = spark.read.schema(NEWS_MESSAGES).parquet(target).groupBy("partition").agg((F.max("offset") + 1).alias("next"))
+        before.union(ends).groupBy("partition").agg(F.max("next").alias("next")).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{path}/positions/batch={batch_id}")
+
+    run_to_end(records.writeStream.foreachBatch(each_batch), checkpoint)

@@ -12,13 +12,15 @@ import tempfile
 from pyspark.sql import functions as F
 
 from presswire.ml.storage import load_for_scoring
+from presswire.operators.labels import attach_section_labels
 from presswire.operators.messages import distinct_messages
 from presswire.operators.predictions import accuracy_by_model, dedupe_prediction_log
 from presswire.functions.records import decode_record
 from presswire.functions.text import preprocess_text, tokenize_words
 from presswire.plans import corpus, streams, training
-from presswire.sources.schemas import NEWS_MESSAGES, PREDICTION_LOG
-from presswire.streaming import archive, changes, scoring, windows
+from presswire.sources.pages import flatten_pages
+from presswire.sources.schemas import NEWS_MESSAGES, NEWS_PAGES, PREDICTION_LOG
+from presswire.streaming import archive, changes, publish, scoring, windows
 
 
 def _split_table(spark, src, name, parts, dest):
@@ -152,3 +154,24 @@ def test_a_large_lexicon_cleans_a_stream_as_a_small_one_does(spark, sf001):
         .select("timestamp", F.explode(tokenize_words(preprocess_text(F.col("d.text"), entries))).alias("term"))
     count = lambda df: sorted(map(tuple, df.groupBy("timestamp", "term").count().collect()))
     assert count(windows.message_terms(messages, large)) == count(expected)
+
+
+def test_published_pages_can_be_scored_and_no_position_repeats(spark, sf001):
+    tmp = tempfile.mkdtemp(prefix="pages-")
+    pages = spark.read.parquet(f"{sf001}/news_pages.parquet")
+    codes = spark.read.parquet(f"{sf001}/section_codes.parquet")
+    middle = pages.select(F.expr("percentile_approx(unix_micros(fetched_at), 0.5)")).first()[0]
+    for k, part in enumerate((F.unix_micros("fetched_at") <= middle, F.unix_micros("fetched_at") > middle)):
+        pages.where(part).write.parquet(f"{tmp}/inbox/{k}")
+        source = spark.readStream.schema(NEWS_PAGES).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(f"{tmp}/inbox")
+        rows = flatten_pages(source).where("article_id is not null and headline is not null and body is not null")
+        publish.publish_stream(attach_section_labels(rows, codes), f"{tmp}/ck", f"{tmp}/out")
+    sent = spark.read.schema(NEWS_MESSAGES).parquet(f"{tmp}/out/messages")
+    n = sent.count()
+    assert sent.select("topic", "partition", "offset").distinct().count() == n == sent.select("key").distinct().count()
+    assert all(r.n == r.top + 1 for r in sent.groupBy("partition").agg(F.count("*").alias("n"), F.max("offset").alias("top")).collect())
+    expected = streams.publish_page_stream(spark, sf001)
+    assert {bytes(r.key) for r in sent.collect()} == {bytes(r.key) for r in expected.collect()}
+    model = load_for_scoring(spark, training.fit_and_save(spark, sf001, "naive_bayes", path=f"{tmp}/model"))
+    scoring.score_stream(spark.readStream.schema(NEWS_MESSAGES).parquet(f"{tmp}/out/messages"), model, "nb", f"{tmp}/scored", f"{tmp}/ck2")
+    assert scoring.read_scored(spark, f"{tmp}/scored").where("error is null").count() == n
