@@ -29,7 +29,8 @@ from presswire.session import run_dir, shared_dir
 # Bytes of text in a shard; a longer text is cut at white space and lies in several.
 SHARD_BYTES = 16_000_000
 # Words are numbered within buckets of their hashes; a word's column is its bucket and its place there.
-BUCKETS, PLACE_BITS = 1 << 16, 40
+# Column and code share a long on their way: a shard has fewer than 2^23 words, as each takes two bytes.
+BUCKETS, PLACE_BITS, COLUMN_BITS = 1 << 16, 24, 40
 SPACE = re.compile(r"[\x20\x09-\x0D]")
 SYMBOLS = b"#$%&*|"
 FILTERS = "ABCDE"
@@ -125,7 +126,9 @@ def term_matrix(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Dat
     term_shards(docs, text_col).write.option("compression", "zstd").parquet(path)
     shards = docs.sparkSession.read.parquet(path)
     columns = term_columns(shards)
-    terms = columns.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "term")))["term"].alias("terms"))
+    both = F.shiftleft(F.col("code").cast("long"), COLUMN_BITS).bitwiseOR(F.col("term"))
+    terms = columns.groupBy("shard").agg(F.sort_array(F.collect_list(both)).alias("both")) \
+        .select("shard", F.transform("both", lambda b: b.bitwiseAND(F.lit((1 << COLUMN_BITS) - 1))).alias("terms"))
     return shards.drop("words").join(terms, "shard", "left"), columns
 
 
