@@ -17,11 +17,12 @@ would otherwise shift every prediction after it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from presswire.ml.svm import fit_one_vs_rest
 KINDS = ("naive_bayes", "logistic_regression", "random_forest", "linear_svm")
 FOREST_SEED = 42
 MIN_DOC_FREQ = 3
+# Column of the hashed word counts, and the pipeline stages that lead to it.
+TF, TEXT_STAGES = "_tf", 2
 
 DEFAULT_PARAMS = {
     "naive_bayes": {"smoothing": 1.0},
@@ -54,17 +57,26 @@ def make_classifier(kind: str, params: dict | None = None):
     raise ValueError(f"unknown classifier kind {kind!r}")
 
 
-def make_features(num_features: int = 1000, weighting: str = "tfidf", text_col: str = "cleaned_text") -> Pipeline:
-    """Tokenizer, feature hashing and optional IDF weighting."""
-    stages = [
-        RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=WHITESPACE_RUN, gaps=True,
-                       minTokenLength=1, toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="_tf" if weighting == "tfidf" else "features",
-                  numFeatures=num_features),
-    ]
-    if weighting == "tfidf":
-        stages.append(IDF(inputCol="_tf", outputCol="features", minDocFreq=MIN_DOC_FREQ))
-    return Pipeline(stages=stages)
+def text_stages(num_features: int = 1000, text_col: str = "cleaned_text") -> list:
+    """The tokenizer and the feature hasher; neither learns anything."""
+    return [RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=WHITESPACE_RUN, gaps=True, minTokenLength=1, toLowercase=True),
+            HashingTF(inputCol="_words", outputCol=TF, numFeatures=num_features)]
+
+
+def hash_texts(df: DataFrame, widths: Iterable[int], keep: list[str]) -> DataFrame:
+    """``keep`` and, for each width, the hashed word counts of ``cleaned_text``, in one pass over the texts.
+
+    Fits that differ in width, folds or classifier share this table.
+    """
+    counted = df
+    for place, width in enumerate(sorted(set(widths))):
+        tokenizer, hasher = text_stages(width)
+        counted = hasher.setOutputCol(tf_col(width)).transform(tokenizer.transform(counted) if place == 0 else counted)
+    return counted.select(*keep, *[tf_col(width) for width in sorted(set(widths))])
+
+
+def tf_col(width: int) -> str:
+    return f"{TF}_{width}"
 
 
 @dataclass
@@ -77,9 +89,13 @@ class TrainedClassifier:
     num_features: int = 1000
     params: dict = field(default_factory=dict)
 
-    def predict(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-        """Add ``prediction`` (original label, double) and ``probability`` (array, class-index order)."""
-        scored = self.model.transform(df)
+    def predict(self, df: DataFrame, keep: list[str] | None = None, hashed: bool = False) -> DataFrame:
+        """Add ``prediction`` (original label, double) and ``probability`` (array, class-index order).
+
+        ``hashed`` rows come from ``hash_texts`` and skip the text stages.
+        """
+        model = PipelineModel(self.model.stages[TEXT_STAGES:]) if hashed else self.model
+        scored = model.transform(df.withColumn(TF, F.col(tf_col(self.num_features))) if hashed else df)
         label_of = F.array(*[F.lit(float(x)) for x in self.labels])
         prediction = F.element_at(label_of, F.col("prediction").cast("int") + 1)
         has_prob = "probability" in scored.columns and self.kind != "linear_svm"
@@ -116,14 +132,17 @@ def stable_order(df: DataFrame, key: str = "article_id", partitions: int | None
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
-def fit_classifier(train: DataFrame, kind: str, num_features: int = 1000, params: dict | None = None,
-                   weighting: str = "tfidf", key: str = "article_id") -> TrainedClassifier:
-    """Fit one pipeline on rows with ``cleaned_text`` and ``label``."""
+def fit_hashed(train: DataFrame, kind: str, num_features: int = 1000, params: dict | None = None,
+               weighting: str = "tfidf") -> TrainedClassifier:
+    """Fit one classifier on rows of ``hash_texts`` that keep ``label``."""
     labels = class_labels(train)
-    rows = with_label_index(stable_order(train.select(key, "cleaned_text", "label"), key), labels)
-    features = make_features(num_features, weighting).fit(rows)
-    # The solver reads its input once per iteration: it gets the cached vectors, not the texts.
-    ready = features.transform(rows).select("features", "label_idx").persist()
+    rows = with_label_index(train.select(F.col(tf_col(num_features)).alias(TF), "label"), labels)
+    if weighting == "tfidf":
+        weights = IDF(inputCol=TF, outputCol="features", minDocFreq=MIN_DOC_FREQ).fit(rows)
+    else:
+        weights = VectorAssembler(inputCols=[TF], outputCol="features")
+    # The solver reads its input once per iteration.
+    ready = weights.transform(rows).select("features", "label_idx").persist()
     settings = {**DEFAULT_PARAMS[kind], **(params or {})}
     try:
         if kind == "linear_svm":
@@ -132,4 +151,14 @@ def fit_classifier(train: DataFrame, kind: str, num_features: int = 1000, params
             classifier = make_classifier(kind, settings).fit(ready)
     finally:
         ready.unpersist()
-    return TrainedClassifier(kind, PipelineModel([*features.stages, classifier]), labels, num_features, settings)
+    return TrainedClassifier(kind, PipelineModel([*text_stages(num_features), weights, classifier]), labels, num_features, settings)
+
+
+def fit_classifier(train: DataFrame, kind: str, num_features: int = 1000, params: dict | None = None,
+                   weighting: str = "tfidf", key: str = "article_id") -> TrainedClassifier:
+    """Fit one pipeline on rows with ``cleaned_text`` and ``label``."""
+    rows = hash_texts(stable_order(train.select(key, "cleaned_text", "label"), key), [num_features], ["label"]).persist()
+    try:
+        return fit_hashed(rows, kind, num_features, params, weighting)
+    finally:
+        rows.unpersist()

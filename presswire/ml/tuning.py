@@ -8,12 +8,12 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswire.ml.classifiers import fit_classifier
+from presswire.ml.classifiers import fit_hashed, hash_texts, stable_order
 from presswire.operators.predictions import weighted_metrics
 
 
 def evaluate(trained, rows: DataFrame) -> dict:
-    """Accuracy and weighted precision, recall and F1 of a classifier on labelled rows."""
+    """Accuracy and weighted precision, recall and F1 of a classifier on labelled texts."""
     preds = trained.predict(rows, keep=["label"]).withColumn("model", F.lit(trained.kind))
     m = weighted_metrics(preds).first()
     return m.asDict() if m else {"n": 0, "accuracy": None, "weighted_precision": None,
@@ -21,12 +21,12 @@ def evaluate(trained, rows: DataFrame) -> dict:
 
 
 def weighted_f1(trained, rows: DataFrame) -> tuple[int, float]:
-    """(rows scored, support-weighted F1) in one aggregation of the confusion counts.
+    """(rows scored, support-weighted F1) of hashed rows, in one aggregation of the confusion counts.
 
     MLlib's evaluator weighs each true class's F1 by its support; a class
     that is never predicted has precision 0, as ``weighted_metrics`` defines.
     """
-    preds = trained.predict(rows, keep=["label"]).select(F.col("label").cast("double").alias("label"), "prediction")
+    preds = trained.predict(rows, keep=["label"], hashed=True).select(F.col("label").cast("double").alias("label"), "prediction")
     preds = preds.persist()
     try:
         n = preds.count()
@@ -45,16 +45,18 @@ def cross_validate(corpus: DataFrame, kind: str, grid: list[dict], num_folds: in
 
     ``corpus`` holds article_id, cleaned_text, label and fold (rows with a
     null fold take no part).  Each setting is a dict with ``num_features``
-    and classifier parameters.  Fits run concurrently as separate Spark jobs.
+    and classifier parameters.  The texts are hashed once, for all widths, and
+    the fits run concurrently on the result.
     """
-    rows = corpus.where(F.col("fold").isNotNull()).persist()
+    known = stable_order(corpus.where(F.col("fold").isNotNull()))
+    rows = hash_texts(known, [setting["num_features"] for setting in grid], ["label", "fold"]).persist()
 
     def one(task):
         setting, fold = task
         train = rows.where(F.col("fold") != fold)
         test = rows.where(F.col("fold") == fold)
         params = {k: v for k, v in setting.items() if k != "num_features"}
-        trained = fit_classifier(train, kind, setting["num_features"], params)
+        trained = fit_hashed(train, kind, setting["num_features"], params)
         n_test, f1 = weighted_f1(trained, test)
         return {**setting, "fold": fold, "n_train": train.count(), "n_test": n_test, "f1": f1}
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +22,10 @@ def hashed_term_frequency(tokens: DataFrame, num_features: int = 1000, key: str
                           words_col: str = "words") -> DataFrame:
     """One row per (key, bucket) with a positive count."""
     tf = HashingTF(inputCol=words_col, outputCol="_tf", numFeatures=num_features).transform(tokens)
-    pairs = F.transform(vector_to_array("_tf"), lambda v, i: F.struct(i.alias("bucket"), v.alias("count")))
-    nonzero = F.filter(pairs, lambda s: s["count"] > 0)
-    return tf.select(key, F.explode(nonzero).alias("c")).select(
-        key, F.col("c.bucket").cast("int").alias("bucket"), F.col("c.count").cast("bigint").alias("count"))
+    # Hashed counts are sparse vectors: only the buckets that hold a word are read.
+    vector = F.unwrap_udt("_tf")
+    pairs = F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("count"))
+    return tf.select(key, F.inline(pairs).alias("bucket", "count")).select(key, "bucket", F.col("count").cast("bigint").alias("count"))
 
 
 def idf_weights(spark, counts: DataFrame, n_docs: int, num_features: int = 1000,

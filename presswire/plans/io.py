@@ -14,7 +14,7 @@ from presswire.plans import sql_parts as S
 from presswire.plans.articles import labelled_articles
 from presswire.plans.corpus import article_index, article_rows, current_articles, utc
 from presswire.plans.predictions import deduped
-from presswire.session import run_dir
+from presswire.session import run_dir, shared_dir
 from presswire.sources import labels_json
 from presswire.sources.messages import publish, read_message_files
 from presswire.sources.sinks import prediction_documents, read_documents, write_documents
@@ -78,6 +78,13 @@ def publishable_articles(spark: SparkSession, folder: str, from_date: str, to_da
     return L.attach_section_labels(arts, codes)
 
 
+def article_records(spark: SparkSession, folder: str, from_date: str, to_date: str) -> DataFrame:
+    """Key and value of each article that should be on the topic."""
+    return publishable_articles(spark, folder, from_date, to_date).select(
+        "article_id", "section", "published_at", F.encode("article_id", "UTF-8").alias("key"),
+        F.encode(encode_record(F.col("label"), F.concat("headline", "body")), "UTF-8").alias("value"))
+
+
 def publish_article_messages(spark: SparkSession, folder: str, from_date: str = "2018-11-04",
                              to_date: str = "2018-12-31", fmt: str = "parquet", path: str | None = None,
                              **options) -> DataFrame:
@@ -86,10 +93,7 @@ def publish_article_messages(spark: SparkSession, folder: str, from_date: str =
     Records go to a topic (``fmt='kafka'`` with its options) or to message
     files; a write error fails the job.  Returns the records published.
     """
-    arts = publishable_articles(spark, folder, from_date, to_date)
-    records = arts.select(
-        "article_id", "published_at", F.encode("article_id", "UTF-8").alias("key"),
-        F.encode(encode_record(F.col("label"), F.concat("headline", "body")), "UTF-8").alias("value"))
+    records = article_records(spark, folder, from_date, to_date).drop("section")
     target = path or f"{run_dir(spark, 'publish')}/messages"
     publish(records, fmt, target if fmt != "kafka" else None, **options)
     return records
@@ -103,14 +107,18 @@ WHERE a.headline IS NOT NULL AND a.body IS NOT NULL
   AND a.published_at >= TIMESTAMPTZ '2018-11-04 00:00:00+00' AND a.published_at < TIMESTAMPTZ '2019-01-01 00:00:00+00'"""
 
 
-def article_delivery_report(spark: SparkSession, folder: str, from_date: str = "2018-11-04", to_date: str = "2018-12-31") -> DataFrame:
-    """Whether each article of a date range reached the topic and was scored."""
-    utc(spark)
+def _deliveries(spark: SparkSession, folder: str, articles: DataFrame) -> DataFrame:
     codes = read_table(spark, folder, "section_codes")
     copies = L.attach_section_labels(article_rows(spark, folder).where(F.col("article_id").isNotNull()), codes).select(
         "article_id", F.encode(encode_record(F.col("label"), F.concat("headline", "body")), "UTF-8").alias("value")).dropna()
     scored = deduped(spark, folder).where(F.col("prediction").isNotNull())
-    return article_deliveries(publishable_articles(spark, folder, from_date, to_date), copies, read_table(spark, folder, "news_messages"), scored)
+    return article_deliveries(articles, copies, read_table(spark, folder, "news_messages"), scored)
+
+
+def article_delivery_report(spark: SparkSession, folder: str, from_date: str = "2018-11-04", to_date: str = "2018-12-31") -> DataFrame:
+    """Whether each article of a date range reached the topic and was scored."""
+    utc(spark)
+    return _deliveries(spark, folder, publishable_articles(spark, folder, from_date, to_date))
 
 
 ARTICLE_DELIVERY_REPORT_SQL = "WITH" + S.CURRENT_ARTICLES + "," + S.DISTINCT_MESSAGES + "," + S.DEDUPED_LOG + """,
@@ -139,6 +147,27 @@ SELECT s.article_id, s.section, coalesce(n_messages, 0)::BIGINT AS n_messages, c
 FROM sent s LEFT JOIN counted USING (article_id)"""
 
 
+def publish_outstanding_articles(spark: SparkSession, folder: str, from_date: str = "2018-11-04", to_date: str = "2018-12-31",
+                                 fmt: str = "parquet", path: str | None = None, **options) -> DataFrame:
+    """Send the articles that the topic lacks ('missing') or holds only in another form ('differs')."""
+    utc(spark)
+    there = read_table(spark, folder, "news_messages").select(F.sha2("value", 256).alias("digest"))
+    absent = article_records(spark, folder, from_date, to_date).withColumn("digest", F.sha2("value", 256)).join(there, "digest", "left_anti")
+    carried = _deliveries(spark, folder, absent).where("n_messages > 0").select("article_id", F.lit("differs").alias("carried"))
+    records = absent.join(carried, "article_id", "left").select("article_id", "published_at", "key", "value", F.coalesce("carried", F.lit("missing")).alias("reason"))
+    shared_dir(spark)
+    records = records.checkpoint()
+    publish(records, fmt, path or f"{run_dir(spark, 'publish')}/outstanding" if fmt != "kafka" else None, **options)
+    return records.drop("published_at")
+
+
+PUBLISH_OUTSTANDING_ARTICLES_SQL = ARTICLE_DELIVERY_REPORT_SQL[:ARTICLE_DELIVERY_REPORT_SQL.rindex("SELECT s.article_id")] + """
+SELECT a.article_id, encode(a.article_id) AS key, encode(l.label::VARCHAR || '||' || a.headline || a.body) AS value,
+       CASE WHEN n.n_messages IS NULL THEN 'missing' ELSE 'differs' END AS reason
+FROM sent s JOIN current_articles a USING (article_id) JOIN section_codes l ON l.section = a.section LEFT JOIN counted n USING (article_id)
+WHERE encode(l.label::VARCHAR || '||' || a.headline || a.body) NOT IN (SELECT value FROM news_messages WHERE value IS NOT NULL)"""
+
+
 def index_prediction_documents(spark: SparkSession, folder: str, path: str | None = None,
                                replace: bool = False) -> DataFrame:
     """Deduplicated predictions as JSON documents with stable ids, written one per line."""

@@ -9,6 +9,7 @@ later range, limited to sections the dictionary knows.
 
 from __future__ import annotations
 
+import datetime as dt
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -16,21 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswire.functions.language import is_english
+from presswire.functions.records import decode_record
+from presswire.functions.text import clean_frame
 from presswire.ml import classifiers as C
+from presswire.ml.daily_bayes import daily_statistics, model_of
 from presswire.ml.folds import stratified_folds as assign_folds
-from presswire.ml.storage import load_model, save_model
+from presswire.ml.storage import load_for_scoring, load_model, save_model
 from presswire.ml.tuning import cross_validate, evaluate, summarize
 from presswire.operators import articles as A
 from presswire.operators import features as FE
 from presswire.operators import labels as L
 from presswire.operators.articles import ranges_overlap
-from presswire.operators.common import bounded_broadcast, in_days
-from presswire.operators.predictions import is_correct, weighted_metrics
+from presswire.operators.common import bounded_broadcast, in_days, safe_ratio
+from presswire.operators.messages import dedupe_messages, distinct_messages
+from presswire.operators.predictions import dedupe_prediction_log, is_correct, weighted_metrics
 from presswire.plans.corpus import (TEST_RANGE, TRAIN_RANGE, clean, complete_articles, current_articles, in_range,
-                                    lexicon, lexicon_entries)
+                                    lexicon, lexicon_entries, utc)
 from presswire.session import run_dir, shared_dir
+from presswire.sources.tables import read_table
 
 FOLD_SEED = 7
+# Days of collected messages that train; later ones test.
+COLLECTED_RANGE = ("2018-11-04", "2018-12-05")
 
 
 def _cleaned_articles(spark: SparkSession, folder: str, english: bool, train_range, test_range) -> DataFrame:
@@ -152,16 +160,17 @@ def train_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """All four classifiers fitted on one training set and compared on one holdout."""
     with training_data(spark, folder) as data:
-        test = data.test.persist()
+        # The texts are hashed once for all four.
+        train, test = (C.hash_texts(C.stable_order(df), [1000], ["label"]).persist() for df in (data.corpus, data.test))
         frames = []
         for kind in C.KINDS:
-            trained = C.fit_classifier(data.corpus, kind, 1000)
-            frames.append(trained.predict(test, keep=["label"]).select(F.lit(kind).alias("model"), "label",
-                                                                        "prediction"))
+            trained = C.fit_hashed(train, kind, 1000)
+            frames.append(trained.predict(test, keep=["label"], hashed=True).select(F.lit(kind).alias("model"), "label", "prediction"))
         preds = frames[0]
         for f in frames[1:]:
             preds = preds.unionByName(f)
         m = weighted_metrics(preds).collect()
+        train.unpersist()
         test.unpersist()
     schema = ("model string, n_test bigint, accuracy double, weighted_precision double, weighted_recall double, "
               "weighted_f1 double")
@@ -326,3 +335,93 @@ def fit_and_save(spark: SparkSession, folder: str, kind: str = "naive_bayes", nu
         target = path or f"{run_dir(spark, 'models')}/{kind}"
         save_model(trained, target, data.dictionary, lexicon(spark, folder), {"train_range": list(TRAIN_RANGE)})
     return target
+
+
+WEEKS_FROM, WEEKS_TO, TRAIN_DAYS = dt.date(2018, 11, 4), dt.date(2018, 12, 31), 32
+
+
+def weekly_retraining_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, the accuracy of the first model and of one retrained on the 32 days before the week.
+
+    The texts are cleaned and hashed once.  Each retrained model is a sum of
+    daily statistics.
+    """
+    start = WEEKS_FROM - dt.timedelta(days=TRAIN_DAYS)
+    arts = in_range(complete_articles(spark, folder), (str(start), str(WEEKS_TO)))
+    cleaned = clean(arts.where(is_english(F.col("text"))), lexicon_entries(spark, folder))
+    rows = materialize(C.hash_texts(cleaned.withColumn("day", F.to_date("published_at")), [1000], ["day", "section"]))
+    known = daily_statistics(rows, 1000)
+    fixed = model_of(known, start, WEEKS_FROM)
+    out = []
+    for week in range((WEEKS_TO - WEEKS_FROM).days // 7 + 1):
+        first = WEEKS_FROM + dt.timedelta(days=7 * week)
+        retrained = model_of(known, first - dt.timedelta(days=TRAIN_DAYS), first)
+        test = rows.where((F.col("day") >= first) & (F.col("day") < first + dt.timedelta(days=7)))
+        n_test = test.count()
+        if n_test:
+            (unseen_fixed, right_fixed), (unseen_new, right_new) = (_tested(test, model, sections) for model, sections, _ in (fixed, retrained))
+            out.append((first, retrained[2], n_test, unseen_fixed, unseen_new, right_fixed / n_test if fixed[2] else None,
+                        right_new / n_test if retrained[2] else None))
+    return spark.createDataFrame(out, "week_start date, n_train bigint, n_test bigint, unseen_fixed bigint, unseen_retrained bigint, "
+                                      "accuracy_fixed double, accuracy_retrained double")
+
+
+def _tested(test: DataFrame, model, sections: list[str]) -> tuple[int, int]:
+    """How many hashed articles are of a section that the model never saw, and how many it gets right."""
+    if model is None:
+        return test.count(), 0
+    names = F.lit(sections)
+    scored = model.transform(test.withColumnRenamed(C.tf_col(1000), "features"))
+    row = scored.agg(F.count_if(~F.array_contains(names, F.col("section"))),
+                     F.count_if(F.get(names, F.col("prediction").cast("int")) == F.col("section"))).first()
+    return row[0], row[1]
+
+
+def train_on_collected_messages(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Train naive Bayes on messages collected from the topic; precision and recall per section on later ones.
+
+    The model is saved with its label dictionary and cleaning settings.
+    """
+    utc(spark)
+    codes = read_table(spark, folder, "section_codes").groupBy("label").agg(F.min("section").alias("section"))
+    messages = dedupe_messages(read_table(spark, folder, "news_messages")).withColumn("_d", decode_record(F.col("value")))
+    known = messages.where(F.col("_d.error").isNull()).select("partition", "offset", "timestamp", "_d.label", "_d.text") \
+        .join(bounded_broadcast(codes), "label").where(is_english(F.col("text"))) \
+        .withColumn("message", F.concat_ws(":", "partition", "offset"))
+    part = (F.when(in_days(F.col("timestamp"), *COLLECTED_RANGE), "train").when(F.to_date("timestamp") > COLLECTED_RANGE[1], "test"))
+    rows = materialize(clean(known.withColumn("part", part).where(F.col("part").isNotNull()), lexicon_entries(spark, folder), key="message")
+                       .select("message", "label", "section", "part", "cleaned_text"))
+    train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
+    sizes = rows.groupBy("label", "section").agg(F.count_if(F.col("part") == "train").alias("n_train"), F.count_if(F.col("part") == "test").alias("n_test"))
+    if train.isEmpty():
+        predicted = test.select("label", F.lit(None).cast("bigint").alias("prediction"))
+    else:
+        trained = C.fit_classifier(train, "naive_bayes", 1000, key="message")
+        save_model(trained, model_path or f"{run_dir(spark, 'models')}/collected", codes, lexicon(spark, folder), {"train_range": list(COLLECTED_RANGE)})
+        predicted = trained.predict(test, keep=["label"]).select("label", F.col("prediction").cast("bigint").alias("prediction"))
+    given = predicted.groupBy(F.col("prediction").alias("label")).agg(F.count("*").alias("predicted"), F.count_if(F.col("label") == F.col("prediction")).alias("correct"))
+    out = sizes.join(given, "label", "left").fillna(0, ["predicted", "correct"])
+    return materialize(out.select("label", "section", "n_train", "n_test", "predicted", "correct",
+                                  F.coalesce(safe_ratio(F.col("correct"), F.col("predicted")), F.lit(0.0)).alias("precision"),
+                                  F.coalesce(safe_ratio(F.col("correct"), F.col("n_test")), F.lit(0.0)).alias("recall")))
+
+
+def replay_with_new_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Score logged messages again with another model, and count what each running model would gain and lose by the swap.
+
+    Without ``model_path`` a naive Bayes model on the labels of ``section_codes``
+    is trained first.
+    """
+    utc(spark)
+    model = load_for_scoring(spark, model_path or fit_and_save(spark, folder, "naive_bayes", codes=read_table(spark, folder, "section_codes")))
+    log = dedupe_prediction_log(read_table(spark, folder, "prediction_log")).where("label is not null and prediction is not null") \
+        .select("model", "partition", "offset", is_correct().alias("old"), "label")
+    decoded = distinct_messages(read_table(spark, folder, "news_messages")).withColumn("_d", decode_record(F.col("value"))) \
+        .where(F.col("_d.error").isNull()).select("partition", "offset", F.col("_d.text").alias("text"))
+    # A message that several models scored is scored again only once.
+    texts = decoded.join(log.select("partition", "offset"), ["partition", "offset"], "left_semi")
+    again = model.trained.predict(clean_frame(texts, "text", model.lexicon, ["partition", "offset"], model.stop_words), keep=["partition", "offset"])
+    both = log.join(again, ["partition", "offset"]).withColumn("new", is_correct())
+    return materialize(both.groupBy("model").agg(
+        F.count("*").alias("n"), F.count_if("old").alias("old_correct"), F.count_if("new").alias("new_correct"),
+        F.count_if(F.col("new") & ~F.col("old")).alias("gained"), F.count_if(F.col("old") & ~F.col("new")).alias("lost")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from presswire.functions.records import compose_text
 from presswire.functions.text import normalize_text
-from presswire.ml.classifiers import make_features
+from presswire.ml.classifiers import fit_classifier
 from presswire.operators.labels import build_section_labels
 from presswire.operators.predictions import score
 from presswire.sources.messages import publish
@@ -18,9 +18,9 @@ from presswire.sources.sinks import prediction_documents
 
 
 def test_idf_weighting_is_a_choice(spark):
-    with_idf = [type(s).__name__ for s in make_features(weighting="tfidf").getStages()]
-    counts_only = [type(s).__name__ for s in make_features(weighting="tf").getStages()]
-    assert "IDF" in with_idf and "IDF" not in counts_only
+    rows = spark.createDataFrame([(f"a{i}", f"w{i % 2} x", i % 2) for i in range(8)], "article_id string, cleaned_text string, label long")
+    with_idf, counts_only = ({type(s).__name__ for s in fit_classifier(rows, "naive_bayes", 10, weighting=w).model.stages} for w in ("tfidf", "tf"))
+    assert "IDFModel" in with_idf and "IDFModel" not in counts_only
 
 
 def test_compose_separator(spark):
