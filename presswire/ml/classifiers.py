@@ -157,7 +157,7 @@ def fit_hashed(train: DataFrame, kind: str, num_features: int = 1000, params: di
 def fit_classifier(train: DataFrame, kind: str, num_features: int = 1000, params: dict | None = None,
                    weighting: str = "tfidf", key: str = "article_id") -> TrainedClassifier:
     """Fit one pipeline on rows with ``cleaned_text`` and ``label``."""
-    rows = hash_texts(stable_order(train.select(key, "cleaned_text", "label"), key), [num_features], ["label"]).persist()
+    rows = stable_order(hash_texts(train, [num_features], [key, "label"]), key).persist()
     try:
         return fit_hashed(rows, kind, num_features, params, weighting)
     finally:

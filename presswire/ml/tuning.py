@@ -48,8 +48,8 @@ def cross_validate(corpus: DataFrame, kind: str, grid: list[dict], num_folds: in
     and classifier parameters.  The texts are hashed once, for all widths, and
     the fits run concurrently on the result.
     """
-    known = stable_order(corpus.where(F.col("fold").isNotNull()))
-    rows = hash_texts(known, [setting["num_features"] for setting in grid], ["label", "fold"]).persist()
+    hashed = hash_texts(corpus.where(F.col("fold").isNotNull()), [setting["num_features"] for setting in grid], ["article_id", "label", "fold"])
+    rows = stable_order(hashed).persist()
 
     def one(task):
         setting, fold = task

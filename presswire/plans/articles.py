@@ -138,7 +138,7 @@ FROM current_articles WHERE section IS NOT NULL AND published_at IS NOT NULL GRO
 def latest_articles(spark: SparkSession, folder: str, from_date: str = "2018-12-31", to_date: str = "2018-12-31",
                     page_size: int = 200, page: int = 1) -> DataFrame:
     """One page of the newest current articles of a date range."""
-    return A.latest_articles(current_articles(spark, folder), from_date, to_date, page_size, page)
+    return A.latest_articles(article_index(spark, folder, headlines=True), from_date, to_date, page_size, page)
 
 
 LATEST_ARTICLES_SQL = "WITH" + S.CURRENT_ARTICLES + """

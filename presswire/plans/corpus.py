@@ -40,10 +40,10 @@ def current_articles(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_articles(article_rows(spark, folder))
 
 
-def article_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Current articles without their texts, for jobs that need only ids, sections and dates."""
+def article_index(spark: SparkSession, folder: str, headlines: bool = False) -> DataFrame:
+    """Current articles without their texts, for jobs that need only ids, sections and dates, and perhaps headlines."""
     utc(spark)
-    return dedupe_articles(flatten_page_index(read_table(spark, folder, "news_pages")))
+    return dedupe_articles(flatten_page_index(read_table(spark, folder, "news_pages"), headlines))
 
 
 def written_articles(spark: SparkSession, folder: str) -> DataFrame:

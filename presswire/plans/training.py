@@ -161,7 +161,8 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """All four classifiers fitted on one training set and compared on one holdout."""
     with training_data(spark, folder) as data:
         # The texts are hashed once for all four.
-        train, test = (C.hash_texts(C.stable_order(df), [1000], ["label"]).persist() for df in (data.corpus, data.test))
+        train = C.stable_order(C.hash_texts(data.corpus, [1000], ["article_id", "label"])).persist()
+        test = C.hash_texts(data.test, [1000], ["label"]).persist()
         frames = []
         for kind in C.KINDS:
             trained = C.fit_hashed(train, kind, 1000)

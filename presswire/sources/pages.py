@@ -38,18 +38,19 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
         "page_status")
 
 
-def flatten_page_index(pages: DataFrame) -> DataFrame:
-    """The article rows without their texts, which are never read.
+def flatten_page_index(pages: DataFrame, headlines: bool = False) -> DataFrame:
+    """The article rows without their texts, which are never read; with ``headlines`` these are there.
 
     Each field is taken from the array of results by itself, so the scan leaves
     out the others.
     """
     results = F.col("response.results")
     zipped = F.arrays_zip(results["id"].alias("id"), results["sectionName"].alias("section"),
-                          results["webPublicationDate"].alias("published"))
+                          results["webPublicationDate"].alias("published"), *([results["fields"]["headline"].alias("headline")] if headlines else []))
     return pages.select("page_id", "fetched_at", F.posexplode(zipped).alias("position", "r")).select(
         "page_id", "fetched_at", F.col("position").cast("int").alias("position"), F.col("r.id").alias("article_id"),
-        F.col("r.section").alias("section"), parse_publication_date(F.col("r.published")).alias("published_at"))
+        F.col("r.section").alias("section"), parse_publication_date(F.col("r.published")).alias("published_at"),
+        *(["r.headline"] if headlines else []))
 
 
 ARTICLE_COLUMNS = ["page_id", "fetched_at", "position", "article_id", "section", "published_at",

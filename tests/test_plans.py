@@ -30,3 +30,11 @@ def test_page_scan_prunes_nested_fields(spark, sf001):
 def test_prediction_dedupe_pre_aggregates(spark, sf001):
     text = plan_text(predictions.dedupe_prediction_log(spark, sf001))
     assert "Partial" in text or "partial" in text
+
+
+def test_newest_articles_are_found_without_reading_bodies(spark, sf001):
+    df = articles.latest_articles(spark, sf001)
+    explained = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    scan = [line for line in explained.splitlines() if "ReadSchema" in line][0]
+    assert "headline" in scan and "bodyText" not in scan
