@@ -16,8 +16,8 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswire.ml.classifiers import MIN_DOC_FREQ, tf_col
-from presswire.ml.svm import margin_model
+from presswire.ml.bayes_sums import linear_model
+from presswire.ml.classifiers import tf_col
 
 
 @dataclass
@@ -59,20 +59,12 @@ def daily_statistics(rows: DataFrame, width: int) -> DailyStatistics:
 def model_of(known: DailyStatistics, start: dt.date, end: dt.date) -> tuple[LogisticRegressionModel | None, list[str], int]:
     """The model of the days from ``start`` to before ``end``, its sections in the order of its classes, and its number of texts.
 
-    Naive Bayes picks the largest sum of a constant and the weighted counts, so
-    it is a linear model over plain counts.  Without texts there is no model.
+    Without texts there is no model.
     """
     days = slice(max((start - known.first_day).days, 0), max((end - known.first_day).days, 0))
     texts = known.texts[days].sum(axis=0)
     seen, n = np.flatnonzero(texts), texts.sum()
     if not len(seen):
         return None, [], 0
-    texts_with = known.texts_with[days].sum(axis=0)
-    idf = np.where(texts_with >= MIN_DOC_FREQ, np.log((n + 1) / (texts_with + 1)), 0)
-    weights = known.words[days].sum(axis=0)[seen] * idf
-    likelihood = np.log((weights + 1) / (weights.sum(axis=1, keepdims=True) + len(idf)))
-    sections = [known.sections[k] for k in seen]
-    if len(seen) == 1:
-        # A linear model needs two classes; the second is never the larger.
-        return margin_model(np.zeros((2, len(idf))), np.array([1.0, 0.0])), sections, int(n)
-    return margin_model(likelihood * idf, np.log((texts[seen] + 1) / (n + len(seen)))), sections, int(n)
+    model = linear_model(texts[seen], known.words[days].sum(axis=0)[seen], known.texts_with[days].sum(axis=0))
+    return model, [known.sections[k] for k in seen], int(n)

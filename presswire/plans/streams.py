@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswire.functions.records import decode_record
+from presswire.ml.bayes_sums import parameters
 from presswire.ml.storage import SavedModel, load_for_scoring
 from presswire.operators import labels as L
 from presswire.operators.common import bounded_broadcast
@@ -22,7 +23,7 @@ from presswire.plans.training import fit_and_save
 from presswire.session import run_dir
 from presswire.sources.pages import flatten_pages
 from presswire.sources.tables import read_table, stream_table
-from presswire.streaming import archive, changes, publish, scoring, state, windows
+from presswire.streaming import archive, changes, learning, publish, scoring, state, windows
 from presswire.streaming.runner import run_to_end
 
 
@@ -189,6 +190,18 @@ def publish_page_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/messages").select(F.decode("key", "UTF-8").alias("article_id"), "key", "value")
 
 
+def update_model_from_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes kept current by the message stream: its counts, priors and likelihoods per label and hash bucket.
+
+    Each micro-batch also saves the model, so that scoring can load the newest.
+    """
+    utc(spark)
+    out, checkpoint = _dirs(spark, "learn-stream")
+    learning.learn_from_stream(stream_table(spark, folder, "news_messages"), read_table(spark, folder, "section_codes"),
+                               lexicon(spark, folder), out, checkpoint)
+    return parameters(learning.learned_sums(spark, out), 1000)
+
+
 # DuckDB statements of the stream jobs whose final result is fixed by the tables.
 
 STREAM_ACCURACY_SQL = "WITH" + S.DEDUPED_LOG + """

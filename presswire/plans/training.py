@@ -13,6 +13,7 @@ import datetime as dt
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from presswire.functions.language import is_english
 from presswire.functions.records import decode_record
 from presswire.functions.text import clean_frame
 from presswire.ml import classifiers as C
+from presswire.ml import reviews
 from presswire.ml.daily_bayes import daily_statistics, model_of
 from presswire.ml.folds import stratified_folds as assign_folds
 from presswire.ml.storage import load_for_scoring, load_model, save_model
@@ -31,7 +33,7 @@ from presswire.operators.articles import ranges_overlap
 from presswire.operators.common import bounded_broadcast, in_days, safe_ratio
 from presswire.operators.messages import dedupe_messages, distinct_messages
 from presswire.operators.predictions import dedupe_prediction_log, is_correct, weighted_metrics
-from presswire.plans.corpus import (TEST_RANGE, TRAIN_RANGE, clean, complete_articles, current_articles, in_range,
+from presswire.plans.corpus import (TEST_RANGE, TRAIN_RANGE, clean, complete_articles, current_articles, english_articles, in_range,
                                     lexicon, lexicon_entries, utc)
 from presswire.session import run_dir, shared_dir
 from presswire.sources.tables import read_table
@@ -426,3 +428,32 @@ def replay_with_new_model(spark: SparkSession, folder: str, model_path: str | No
     return materialize(both.groupBy("model").agg(
         F.count("*").alias("n"), F.count_if("old").alias("old_correct"), F.count_if("new").alias("new_correct"),
         F.count_if(F.col("new") & ~F.col("old")).alias("gained"), F.count_if(F.col("old") & ~F.col("new")).alias("lost")))
+
+
+def misfiled_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """For every English article the section that its words suit best, judged by all other articles, and by how much.
+
+    Articles of any date count; those without a word after cleaning are left out.
+    """
+    cleaned = clean(english_articles(spark, folder), lexicon_entries(spark, folder)).where(F.size("words") > 0)
+    return reviews.misfiled(materialize(C.hash_texts(cleaned, [1000], ["article_id", "section"])), 1000)
+
+
+def explain_predictions(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The words that spoke most for each predicted section over the next best one, for the later articles.
+
+    The model is the one of ``naive_bayes_predict``.
+    """
+    with training_data(spark, folder, english=False) as data:
+        trained = C.fit_classifier(data.corpus, "naive_bayes", 1000)
+        weights, classes = trained.model.stages[-2], trained.model.stages[-1]
+        idf, theta = weights.idf.toArray(), classes.theta.toArray()
+        cells = [(label, bucket, float(w)) for label, row in zip(trained.labels, theta * idf, strict=True) for bucket, w in enumerate(row)]
+        table = spark.createDataFrame(cells, "label bigint, bucket int, weight double")
+        # Probabilities of long texts round to 0, their logarithms don't.
+        scores = vector_to_array("rawPrediction")
+        ranked = F.array_sort(F.transform(scores, lambda s, i: F.struct((-s).alias("low"), i.alias("at"))))
+        scored = trained.model.transform(data.test).withColumn("_ranked", ranked).where(F.size("_ranked") > 1)
+        label = F.array(*[F.lit(float(x)) for x in trained.labels])
+        predicted = scored.select("article_id", "words", label[F.col("_ranked")[0]["at"]].alias("prediction"), label[F.col("_ranked")[1]["at"]].alias("runner_up"))
+        return materialize(reviews.telling_words(predicted, table, 1000, k))
