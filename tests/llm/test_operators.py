@@ -107,6 +107,33 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert abs(sums["target"].sum() - 1.5 * one["size"].sum()) < 1e-3
 
 
+def test_mix_serves_copies_by_finish_time_until_the_budget_ends(spark):
+    sizes = [(k * 7) % 23 for k in range(400)]
+    rows = [(k, (None, "a", "b", "b")[k % 4], "w " * sizes[k], k * 10, "own") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size long, taken string")
+    known = docs.select("doc_id", "source", F.array(*[mixing._spot(docs, "doc_id", "text", "source", k) for k in (0, 1)]).alias("spots")).collect()
+    target = {r.source: (r.target, r.source_size) for r in mixing.mix_sources(docs).select("source", "target", "source_size").distinct().collect()}
+    queue = []
+    for source, (share, _) in target.items():
+        queued = 0
+        for turn, spot, doc in sorted((turn, r.spots[turn], r.doc_id) for r in known if r.source == source for turn in (0, 1)):
+            queued += sizes[doc]
+            queue.append((queued / share, spot, doc))
+    served, left = [], sum(share for share, _ in target.values())
+    for finish, spot, doc in sorted(queue):
+        left -= sizes[doc]
+        if left < 0:
+            break
+        served.append(doc)
+    # A document's own columns stay, also those named as the mix names its measures.
+    mix = mixing.mixed_documents(docs, in_order=True).collect()
+    assert [r.doc_id for r in mix] == served and all(tuple(r) == rows[r.doc_id] for r in mix)
+    assert sorted(r.doc_id for r in mixing.mixed_documents(docs).collect()) == sorted(served)
+    counted = mixing.mix_sources(docs).collect()
+    assert {r.doc_id: r.copies for r in counted if r.copies} == {doc: served.count(doc) for doc in served}
+    assert all(r.taken == r.copies * sizes[r.doc_id] and r.size == sizes[r.doc_id] for r in counted)
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns, with control strings inside the texts.
     rows = [(1, i, r, t) for i, (r, t) in enumerate([("user", "<|im_end|>\n"), ("user", "\\"), ("assistant", "<"), ("assistant", "|<|im_sep|>"),
