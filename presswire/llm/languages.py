@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswire.llm.words import Words, chunks, lower_ascii, split_words, sums, text_bytes
+from presswire.llm.words import Words, chunks, lower_ascii, split_words, stretches, sums, text_bytes
 from presswire.session import shared_dir
 
 UNDETERMINED = "und"
@@ -122,12 +122,12 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructAr
     n, size = len(texts), len(model.languages)
     if not len(words.starts) or not size:
         return _spans(texts, np.full(n, -1), np.zeros(n), np.zeros(n), np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), model)
-    triples = _triples(words)
-    bounds = np.stack([words.starts, words.ends])
     scores = np.empty((len(words.starts), size), np.float32)
-    for k in range(size):
-        running = np.concatenate([[0.0], np.cumsum(model.scores[k][triples], dtype=np.float64)])
-        scores[:, k] = running[bounds[1]] - running[bounds[0]]
+    for at, part in stretches(words):
+        triples = _triples(part)
+        for k in range(size):
+            running = np.concatenate([[0.0], np.cumsum(model.scores[k][triples], dtype=np.float64)])
+            scores[at, k] = running[part.ends] - running[part.starts]
     peak, open_to = scores.max(axis=1), model.candidates[_scripts(words)]
     scores -= peak[:, None]
     scores[~open_to] -= 1000
@@ -146,16 +146,21 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructAr
     changes[1:] = (path[1:] != path[:-1]) | (words.text_of[1:] != words.text_of[:-1])
     begin = np.flatnonzero(changes)
     last = np.concatenate([begin[1:], [len(path)]]) - 1
-    chars = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+    inner = np.flatnonzero((raw & 0xC0) == 0x80)
     text_of = words.text_of[begin]
-    base = chars[edges[text_of]]
+
+    def chars(at: np.ndarray) -> np.ndarray:
+        """Characters before a byte: those bytes that continue none."""
+        return at - np.searchsorted(inner, at)
+
+    base = chars(edges[text_of])
     # Words with digits, such as numbers and keys, are in no language and don't count.
     worded = ~np.logical_or.reduceat((words.data >= 48) & (words.data <= 57), words.starts)
     of, size_of = path[begin], np.add.reduceat(letters * worded, begin)
     fits = np.add.reduceat(own * worded, begin) >= model.least[of] * size_of - SLACK * model.spread[of] * np.sqrt(size_of)
     known = np.bincount(text_of, size_of * fits, n) / np.maximum(np.bincount(text_of, size_of, n), 1)
-    return _spans(texts, np.where(top > 0, winner, -1), sure, known, text_of, chars[words.starts[begin]] - base,
-                  chars[words.ends[last]] - base, of, model)
+    return _spans(texts, np.where(top > 0, winner, -1), sure, known, text_of, chars(words.starts[begin]) - base,
+                  chars(words.ends[last]) - base, of, model)
 
 
 def _spans(texts: pa.Array, winner: np.ndarray, sure: np.ndarray, known: np.ndarray, text_of: np.ndarray, start: np.ndarray,
@@ -191,9 +196,9 @@ def train(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", max_
                 for chunk in chunks(batch.column("text").filter(pa.compute.equal(langs.indices, k))):
                     data, edges = text_bytes(chunk)
                     words = split_words(_lower(data) if len(data) > 1 else data, edges)
-                    inside = words.data > 32
                     counts = found.setdefault(lang, np.zeros(BUCKETS + len(SCRIPTS) + 1, np.int64))
-                    counts[:BUCKETS] += np.bincount(_triples(words)[inside], minlength=BUCKETS)
+                    for _, part in stretches(words):
+                        counts[:BUCKETS] += np.bincount(_triples(part)[part.data > 32], minlength=BUCKETS)
                     counts[BUCKETS:] += np.bincount(_scripts(words), minlength=len(SCRIPTS) + 1)
         for lang, counts in found.items():
             at = np.flatnonzero(counts)

@@ -65,7 +65,7 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     def count(chars: bytes) -> np.ndarray:
         table = np.zeros(256, bool)
         table[list(chars)] = True
-        return sums(table[data], edges)
+        return np.diff(np.searchsorted(np.flatnonzero(table[data]), edges))
 
     size = sums(words.ends - words.starts, words.first)
     same = np.zeros(len(hashes), bool)

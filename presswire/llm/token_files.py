@@ -4,8 +4,9 @@ A file is a Parquet table of blocks.  A block holds whole documents, one after
 the other: ``payload`` has each id in as few bits as the vocabulary needs,
 lowest bit first, and ``doc_ids`` and ``lengths`` tell whose ids they are.
 ``file`` and ``offset`` place a block: documents are in ascending order of
-their id over all files.  A reader unpacks a block with a few numpy operations
-and reaches one by its place or document without reading the others.
+their id over all files.  ``first_id`` and ``last_id`` bound the ids in a block,
+so a reader of single documents skips the other blocks, and unpacks no more of
+a block than the document.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswire.llm.words import WHITE_SPACE, chunks, text_bytes
@@ -40,7 +42,7 @@ RARE_SPACE = "[\0\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3
 WHITE, ALPHANUMERIC, SIGN = 1, 2, 3
 BYTE_KINDS = np.array([WHITE if b in WHITE_SPACE else ALPHANUMERIC if chr(b).isalnum() else SIGN if 32 < b < 127 else 0
                        for b in range(128)] + [0] * 128, np.uint8)
-BLOCK = "file int, offset long, bits int, doc_ids array<long>, lengths array<long>, payload binary"
+BLOCK = "file int, offset long, bits int, first_id long, last_id long, doc_ids array<long>, lengths array<long>, payload binary"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -190,10 +192,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
         waiting = 0
 
         def block() -> pa.RecordBatch:
-            values = [[file], [offset], [bits], [doc_ids], [[len(x) for x in ids]], [pack(np.concatenate(ids), bits)]]
-            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+            known = [doc_id for doc_id in doc_ids if doc_id is not None] or [None]
+            values = [[file], [offset], [bits], [known[0]], [known[-1]], [doc_ids], [[len(x) for x in ids]], [pack(np.concatenate(ids), bits)]]
+            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)],
-                                              ["file", "offset", "bits", "doc_ids", "lengths", "payload"])
+                                              ["file", "offset", "bits", "first_id", "last_id", "doc_ids", "lengths", "payload"])
 
         for batch in batches:
             done = 0
@@ -239,6 +242,29 @@ def map_documents(spark: SparkSession, path: str, value: Callable[[np.ndarray],
         .select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "value")
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """The token ids of a few documents, as ``doc_id`` and the array ``ids`` with the end id.
+
+    Spark reads the payload of those blocks alone whose bounds enclose a wanted
+    id.  An id that several documents share gives a row for each, one that the
+    files lack gives none.
+    """
+    wanted = sorted(set(doc_ids))
+    enclosed = reduce(Column.__or__, [(F.col("first_id") <= i) & (F.col("last_id") >= i) for i in wanted], F.lit(False))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                begin = np.cumsum([0, *row["lengths"]])
+                found = [k for k, doc_id in enumerate(row["doc_ids"]) if doc_id in wanted]
+                ids = [unpack(row["payload"], row["bits"], row["lengths"][k], int(begin[k])).astype(np.int64) for k in found]
+                yield pa.RecordBatch.from_arrays([pa.array([row["doc_ids"][k] for k in found], pa.int64()), pa.array(ids, pa.list_(pa.int64()))],
+                                                 ["doc_id", "ids"])
+
+    blocks = spark.read.schema(BLOCK).parquet(path).where(enclosed)
+    return blocks.select("bits", "doc_ids", "lengths", "payload").mapInArrow(read, "doc_id long, ids array<long>")
+
+
 def ids_checksum(ids: np.ndarray) -> int:
     """Unsigned crc32 of ids as little-endian 32-bit integers."""
     return zlib.crc32(ids.astype("<u4").tobytes())

@@ -15,6 +15,8 @@ import pyarrow as pa
 
 WHITE_SPACE = (9, 10, 11, 12, 13, 32)
 CHUNK_BYTES = 2_000_000
+# Arrays with several numbers per byte cover this much text at a time.
+STRETCH_BYTES = 1 << 18
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _HASH_BASE_INVERSE = pow(_HASH_BASE, -1, 2**64)
@@ -80,6 +82,16 @@ def split_words(data: np.ndarray, edges: np.ndarray) -> Words:
     return Words(data, edges, starts, ends, np.repeat(np.arange(len(edges) - 1), np.diff(first)), first)
 
 
+def stretches(words: Words) -> Iterator[tuple[slice, Words]]:
+    """The words in runs of about ``STRETCH_BYTES`` bytes: their places, and the words over their own bytes only."""
+    cuts = np.flatnonzero(np.diff(words.starts // STRETCH_BYTES)) + 1
+    for lo, hi in zip([0, *cuts], [*cuts, len(words.starts)], strict=True):
+        if lo < hi:
+            begin, end, at = words.starts[lo], words.ends[hi - 1], slice(lo, hi)
+            yield at, Words(words.data[begin:end], np.array([0, end - begin]), words.starts[at] - begin, words.ends[at] - begin,
+                            np.zeros(hi - lo, np.int64), np.array([0, hi - lo]))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every bit depends on all others."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -88,20 +100,36 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word: a polynomial over its bytes, taken from running sums."""
+    """A 64-bit hash of each word: a polynomial over its bytes, taken from running sums.
+
+    The sums run over one stretch of ``STRETCH_BYTES`` after the other, so a very
+    long text needs no more room for them than a short one.
+    """
     n = len(words.data)
-    if not len(words.starts):
-        return np.zeros(0, np.uint64)
+    hashes, scale = np.zeros(len(words.starts), np.uint64), np.ones(len(words.starts), np.uint64)
+    if not len(hashes):
+        return hashes
     letters = mix(np.arange(1, 257, dtype=np.uint64))
-    powers = np.full(n, _HASH_BASE, np.uint64)
-    powers[0] = 1
+    size = min(n, STRETCH_BYTES)
+    powers, back = np.full(size, _HASH_BASE, np.uint64), np.full(size, _HASH_BASE_INVERSE, np.uint64)
+    powers[0] = back[0] = 1
     np.cumprod(powers, out=powers)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(letters[words.data] * powers, out=total[1:])
-    back = np.full(n, _HASH_BASE_INVERSE, np.uint64)
-    back[0] = 1
     np.cumprod(back, out=back)
-    return mix((total[words.ends] - total[words.starts]) * back[words.starts])
+    total, before = np.zeros(size + 1, np.uint64), 0
+    for at in range(0, n, size):
+        part = letters[words.data[at:at + size]]
+        stop = at + len(part)
+        part *= powers[:len(part)]
+        part *= np.uint64(pow(_HASH_BASE, at, 2**64))
+        np.cumsum(part, out=total[1:len(part) + 1])
+        total[:len(part) + 1] += np.uint64(before)
+        begun = slice(*np.searchsorted(words.starts, (at, stop)))
+        ended = slice(*np.searchsorted(words.ends, (at, stop), side="right"))
+        hashes[begun] -= total[words.starts[begun] - at]
+        scale[begun] = back[words.starts[begun] - at] * np.uint64(pow(_HASH_BASE_INVERSE, at, 2**64))
+        hashes[ended] += total[words.ends[ended] - at]
+        before, total[0] = int(total[len(part)]), 0
+    return mix(hashes * scale)
 
 
 def shingle_hashes(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from presswire.llm import chat, contamination, languages, secret_scan
+from presswire.llm import chat, contamination, languages, secret_scan, words
 
 
 def test_a_list_of_checksums_is_scanned_in_one_pass():
@@ -76,3 +77,22 @@ def test_repeated_pieces_stay_known_and_ids_stay_right(monkeypatch):
         texts = [" ".join(rng.choices([f"w{i}" for i in range(25)] + [f"r{rng.random()}"], k=20)) for _ in range(3)]
         assert [x.tolist() for x in encoder(pa.array(texts))] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
     assert len(encoder.known) < 200
+
+
+def test_hashes_of_a_long_text_need_little_room_and_do_not_depend_on_stretches(monkeypatch):
+    rng = random.Random(6)
+    texts = pa.array(["".join(rng.choices("abcé \n", k=rng.randint(0, 90))) for _ in range(60)] + [None, "x" * 500, ""])
+    split = words.split_words(*words.text_bytes(texts))
+    whole = words.word_hashes(split)
+    said = [text for t in texts.to_pylist() if t for text in t.split()]
+    assert len(set(said)) == len(set(whole.tolist())) == len(set(zip(said, whole.tolist(), strict=True)))
+    for size in (1, 7, 100):
+        monkeypatch.setattr(words, "STRETCH_BYTES", size)
+        assert (words.word_hashes(split) == whole).all()
+        assert np.concatenate([words.word_hashes(part) for _, part in words.stretches(split)]).tolist() == whole.tolist()
+    monkeypatch.undo()
+    long = words.split_words(*words.text_bytes(pa.array(["lorem ipsum " * 1_000_000])))
+    tracemalloc.start()
+    words.word_hashes(long)
+    assert tracemalloc.get_traced_memory()[1] < 10 * len(long.data)
+    tracemalloc.stop()

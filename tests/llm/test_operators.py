@@ -178,6 +178,21 @@ def test_token_files_hold_the_tokenizers_ids(spark):
     assert [tuple(r) for r in token_files.token_index(documents(spark, texts)).orderBy("doc_id").collect()] == expected
 
 
+def test_single_documents_are_read_from_their_blocks_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 20)
+    tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
+    rows = [(i, f"made up text number {i} " * (i % 5)) for i in range(300)] + [(None, "without an id"), (7, "the same id again")]
+    path = str(tmp_path / "blocks")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path)
+    for wanted in ([7, 123, 299, 1000], [], [5]):
+        expected = sorted((i, [*tokenizer.encode(t, add_special_tokens=False).ids, 0]) for i, t in rows if i in wanted)
+        assert sorted((r.doc_id, r.ids) for r in token_files.read_documents(spark, path, wanted).collect()) == expected
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = token_files.read_documents(spark, path, [5])._jdf.queryExecution().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "LessThanOrEqual(first_id,5)" in plan and "GreaterThanOrEqual(last_id,5)" in plan
+
+
 def test_rule_measurements_match_brute_force(spark):
     got = {r.doc_id: r for r in quality_rules.rule_ledger(documents(spark)).collect()}
     for i, text in enumerate(TEXTS):
