@@ -5,11 +5,17 @@ they find always counts.  Every other long run of token characters is a
 candidate.  The network reads its characters and those around it, and adds the
 candidates whose calibrated probability reaches a threshold, which is set so
 that it recalls a stated part of the known findings.
+
+Texts rarely say which of their runs are secrets.  So the network also learns
+from invented credentials of kinds that the rules don't know, planted between
+the words of real texts, against names and paths made of those words.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +39,10 @@ WIDTH, FILTERS = 5, 16
 # Findings to learn from, and texts to look for them in.
 MAX_FINDINGS, MAX_TEXTS = 6_000, 20_000
 RECALL = 0.98
+# What invented credentials are made of.
+LETTERS_DIGITS = string.ascii_letters + string.digits
+ALPHABETS = (LETTERS_DIGITS, LETTERS_DIGITS + "+/", LETTERS_DIGITS + "-_", string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits)
+PLACE = 2
 CHANNELS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "0123456789abcdef", "aeiouAEIOU",
             "\"'`:=", "+/_.-", " \t\n\r")
 
@@ -139,9 +149,40 @@ def train_detector(windows: list[str], labels: np.ndarray, recall: float = RECAL
     return net
 
 
+def invented_credential(rng: random.Random) -> str:
+    """Random characters, alone, after a short prefix or in several parts, as keys and signed tokens have them."""
+    alphabet, parts = rng.choice(ALPHABETS), rng.choice((1, 1, 1, 3))
+    body = ".".join("".join(rng.choices(alphabet, k=rng.randint(24, 64) // parts)) for _ in range(parts))
+    prefix = "".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 4))) + rng.choice("_-")
+    return rng.choice(("", prefix)) + body + rng.choice(("", "", "=="))
+
+
+def harmless_run(words: list[str], rng: random.Random) -> str:
+    """A long run such as file names, paths and compounds are: words, some with a short number."""
+    parts: list[str] = []
+    while sum(map(len, parts)) < 20:
+        parts.append(rng.choice(words) if rng.random() < 0.85 else str(rng.randint(1, 2030)))
+    return rng.choice(("-", "_", "/", ".", "", "")).join(parts)
+
+
+def practice_findings(places: list[str], seed: int = 11) -> list[tuple[str, int]]:
+    """Windows with 1 for a planted credential and 0 for a harmless run, one of each for a place in a text.
+
+    A place is the ``AROUND`` characters before it and some text after it.
+    """
+    rng, found = random.Random(seed), []
+    for place in places:
+        before, after = place[:AROUND], place[AROUND:]
+        words = re.findall("[A-Za-z]+", after)
+        for secret, value in ((1, invented_credential(rng)), (0, harmless_run(words, rng) if words else "")):
+            if value:
+                found += [(part, secret) for part in windows_of(f"{before}{value} {after}", AROUND, AROUND + len(value))[:1]]
+    return found
+
+
 def labelled_findings(docs: DataFrame, text_col: str = "text", max_texts: int = MAX_TEXTS,
                       max_findings: int = MAX_FINDINGS) -> tuple[list[str], np.ndarray]:
-    """Findings to learn from: what the rules find is a secret, other candidates are not.
+    """Findings to learn from: what the rules find and what is planted is a secret, other candidates are not.
 
     A candidate counts by its most suspicious window, so each secret gives one
     window, which it reaches at least, and other candidates give all of theirs.
@@ -160,15 +201,17 @@ def labelled_findings(docs: DataFrame, text_col: str = "text", max_texts: int =
                 values = [LONG_RUN.search(text, start, end) for start, _, end in found]
                 rows += [(windows_of(text, *m.span())[0], 1) for m in values if m]
                 rows += [(part, 0) for span in others for part in windows_of(text, *span)]
+                if gap := re.compile(r"\s(?=\S)").search(text, len(text) // 2):
+                    rows.append((text[max(0, gap.end() - AROUND):gap.end()].rjust(AROUND, "\0") + text[gap.end():gap.end() + 5 * AROUND], PLACE))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())],
                                              ["window", "secret"])
 
     sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(part * 1_000_000) + 1))
     found = sample.mapInArrow(find, "window string, secret int").distinct()
-    each = [found.filter(F.col("secret") == k).orderBy(F.xxhash64("window"), "window").limit(max_findings // 2).collect() for k in (0, 1)]
-    rows = [row for half in each for row in half]
-    alone = ["\0" * AROUND + row.window[AROUND:AROUND + INSIDE] + "\0" * AROUND for row in rows]
-    return [row.window for row in rows] + alone, np.array([row.secret for row in rows] * 2)
+    each = [found.filter(F.col("secret") == k).orderBy(F.xxhash64("window"), "window").limit(max_findings // 4).collect() for k in (0, 1, PLACE)]
+    rows = [(row.window, row.secret) for part in each[:2] for row in part] + practice_findings([row.window for row in each[2]])
+    alone = ["\0" * AROUND + part[AROUND:AROUND + INSIDE] + "\0" * AROUND for part, _ in rows]
+    return [part for part, _ in rows] + alone, np.array([secret for _, secret in rows] * 2)
 
 
 def find_secrets(docs: DataFrame, detector: Detector, text_col: str = "text") -> DataFrame:

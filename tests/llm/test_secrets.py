@@ -30,3 +30,14 @@ def test_a_key_in_the_middle_of_a_long_run_is_read(spark):
     texts = [f"see {words}{keys[0]}{words} now", f"see {words}{words} now"]
     found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), net).orderBy("doc_id").collect()
     assert [[(s.kind, s.start, s.end) for s in row.secrets] for row in found] == [[("model", 4, len(texts[0]) - 4)], []]
+
+
+def test_planted_credentials_are_found_in_texts_not_learned_from(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    net = secret_scan.train_detector(*secret_scan.labelled_findings(docs.filter("doc_id % 5 != 0")))
+    # Invented credentials and harmless names between the words of the other texts.
+    places = [row.text[80:250] for row in docs.filter("doc_id % 5 = 0 and length(text) > 250").collect()]
+    findings = secret_scan.practice_findings(places, seed=99)
+    labels = np.array([secret for _, secret in findings], dtype=bool)
+    found = net.probability([part for part, _ in findings]) >= net.threshold
+    assert found[labels].mean() > 0.9 and labels[found].mean() > 0.95
