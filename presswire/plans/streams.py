@@ -182,7 +182,8 @@ def publish_page_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Publish articles as saved pages arrive, each article id once, from its first copy."""
     utc(spark)
     out, checkpoint = _dirs(spark, "publish-pages")
-    pages = flatten_pages(stream_table(spark, folder, "news_pages"))
+    # All waiting files form one batch: split over several, a later copy could be sent before the earliest.
+    pages = flatten_pages(stream_table(spark, folder, "news_pages", max_files_per_trigger=None))
     copies = pages.where(F.col("article_id").isNotNull() & F.col("section").isNotNull()
                          & F.col("headline").isNotNull() & F.col("body").isNotNull())
     labelled = L.attach_section_labels(copies, read_table(spark, folder, "section_codes"))
