@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 
 def explode_terms(tokens: DataFrame, words_col: str = "words", keep=("article_id", "section")) -> DataFrame:
-    return tokens.select(*keep, F.explode(words_col).alias("term"))
+    """One row per word.
+
+    The outer form with a filter after it gives the same rows; a plain explode
+    makes Spark test the array's size first, for which every text is cleaned again.
+    """
+    return tokens.select(*keep, F.explode_outer(words_col).alias("term")).where(F.col("term").isNotNull())
 
 
 def term_frequencies(tokens: DataFrame, by: tuple[str, ...] = ("section",)) -> DataFrame:
-    """Occurrences and document counts of each term per group.
+    """Occurrences and document counts of each term per group; ``tokens`` has one row per document.
 
-    Counting per (group, term, article) first, then per (group, term), keeps
-    both steps plain hash aggregations with map-side combining; no per-term
-    distinct set is held in memory.
+    A document gives each of its words once for the occurrences and each
+    different word once more for the documents.  So one aggregation with
+    map-side combining does, which holds terms, not pairs of term and document.
     """
-    terms = explode_terms(tokens, keep=(*by, "article_id"))
-    per_doc = terms.groupBy(*by, "term", "article_id").agg(F.count(F.lit(1)).alias("k"))
-    return per_doc.groupBy(*by, "term").agg(F.sum("k").cast("bigint").alias("n"),
-                                            F.count(F.lit(1)).alias("n_docs"))
+    occurrences = F.transform("words", lambda w: F.struct(w.alias("term"), F.lit(False).alias("first")))
+    firsts = F.transform(F.array_distinct("words"), lambda w: F.struct(w.alias("term"), F.lit(True).alias("first")))
+    terms = tokens.select(*by, F.inline_outer(F.concat(occurrences, firsts))).where(F.col("term").isNotNull())
+    return terms.groupBy(*by, "term").agg(F.count_if(~F.col("first")).alias("n"), F.count_if("first").alias("n_docs"))
 
 
 def top_terms(freqs: DataFrame, k: int = 10, by: tuple[str, ...] = ("section",)) -> DataFrame:

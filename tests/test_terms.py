@@ -113,3 +113,11 @@ def test_section_term_drift_covers_sections_of_both_ranges(spark, sf001):
     rows = terms.section_term_drift(spark, sf001).collect()
     assert rows and len({(r["section"], r["rank"]) for r in rows}) == len(rows)
     assert all(r["rank"] <= 10 and r["words_train"] > 0 and r["words_serving"] > 0 for r in rows)
+
+
+def test_terms_are_counted_without_a_row_for_each_article(spark):
+    tokens = spark.createDataFrame([("s", "a", ["x", "y", "x"]), ("s", "b", ["x"]), ("t", "c", []), ("t", "d", None)],
+                                   "section string, article_id string, words array<string>")
+    counted = TM.term_frequencies(tokens)
+    assert sorted(map(tuple, counted.collect())) == [("s", "x", 3, 2), ("s", "y", 1, 1)]
+    assert "article_id" not in counted._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
