@@ -175,3 +175,12 @@ def test_published_pages_can_be_scored_and_no_position_repeats(spark, sf001):
     model = load_for_scoring(spark, training.fit_and_save(spark, sf001, "naive_bayes", path=f"{tmp}/model"))
     scoring.score_stream(spark.readStream.schema(NEWS_MESSAGES).parquet(f"{tmp}/out/messages"), model, "nb", f"{tmp}/scored", f"{tmp}/ck2")
     assert scoring.read_scored(spark, f"{tmp}/scored").where("error is null").count() == n
+
+
+def test_first_copies_are_found_without_python(spark):
+    copies = spark.sql("""select * from values ('a', timestamp'2018-11-02', 1L, 0, 'h', 'late', 3L), ('a', timestamp'2018-11-01', 2L, 1, 'h', 'second', 3L),
+        ('a', timestamp'2018-11-01', 2L, 0, 'h', 'first', 3L), ('b', timestamp'2018-11-05', 9L, 4, 'h', 'only', 5L)
+        as t(article_id, fetched_at, page_id, position, headline, body, label)""")
+    first = publish.first_copies(copies)
+    assert {r.article_id: bytes(r.value) for r in first.collect()} == {"a": b"3||hfirst", "b": b"5||honly"}
+    assert "Pandas" not in first._jdf.queryExecution().executedPlan().toString()
