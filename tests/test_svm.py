@@ -1,11 +1,14 @@
 """The jointly fitted support vector machines against one machine for each class."""
 
+import os
+
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegressionModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from presswire.ml.svm import fit_one_vs_rest
+from presswire.ml.svm import _packed, fit_one_vs_rest
+from presswire.session import shared_dir
 
 
 def _rows(spark, constant=False):
@@ -35,3 +38,20 @@ def test_features_without_signal_leave_the_larger_class(spark):
     rows = _rows(spark, constant=True)
     model = fit_one_vs_rest(rows, 3, reg_param=0.1, max_iter=10, tol=1e-3)
     assert [r[0] for r in model.transform(rows).select("prediction").distinct().collect()] == [2.0]
+
+
+def test_rows_are_not_copied_for_each_class(spark):
+    folder = shared_dir(spark)
+    size = lambda: sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+    rows = _rows(spark)
+    before = size()
+    fit_one_vs_rest(rows, 3, reg_param=0.1, max_iter=5, tol=1e-3)
+    assert size() == before
+    packed = b"".join(bytes(r) for r in _packed_labels(rows))
+    assert len(packed) == 4 * rows.count()
+
+
+def _packed_labels(rows):
+    v = F.unwrap_udt("features")
+    parts = rows.select("label_idx", F.sequence(F.lit(0), F.lit(2)).alias("place"), v["values"].alias("value"))
+    return [r["label"] for r in parts.mapInArrow(_packed, "label binary, size binary, place binary, value binary").collect()]
