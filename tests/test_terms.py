@@ -121,3 +121,10 @@ def test_terms_are_counted_without_a_row_for_each_article(spark):
     counted = TM.term_frequencies(tokens)
     assert sorted(map(tuple, counted.collect())) == [("s", "x", 3, 2), ("s", "y", 1, 1)]
     assert "article_id" not in counted._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+
+
+def test_top_terms_keep_terms_not_pairs_with_articles(spark):
+    tokens = spark.createDataFrame([("s", "a", ["x", "y", "x"]), ("s", "b", ["y", "z"])], "section string, article_id string, words array<string>")
+    top = TM.top_terms(TM.term_frequencies(tokens), 2)
+    assert sorted((r["rank"], r["term"], r["n"], r["n_docs"]) for r in top.collect()) == [(1, "y", 2, 2), (2, "x", 2, 1)]
+    assert top._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
