@@ -121,3 +121,11 @@ def test_clean_frame_same_for_inline_and_joined_lexicon(spark):
     a = sorted((r["id"], r["cleaned_text"], tuple(r["words"])) for r in inline.collect())
     b = sorted((r["id"], r["cleaned_text"], tuple(r["words"])) for r in joined.collect())
     assert a == b == [(1, "goose leaf goose", ("goose", "leaf", "goose")), (2, "", ()), (3, "", ())]
+
+
+def test_preprocess_text_equals_its_steps(spark):
+    entries = {"houses": "house", "cafe": "coffee"}
+    # Made up: letters, typographic marks and blanks of every kind that cleaning treats.
+    texts = ["".join(T.FOLD_TABLE), "Straße… ‘Houses’ – CAFÉ\t12a3\x1cthe\x0bÆon x y İ ΟΔΟΣ", "a[b]c\\d^e_f`g{h|i}j~k", "", " the ", None]
+    steps = one_col(spark, texts, lambda c: T.lemmatize_words(T.remove_stop_words(T.normalize_text(c)), entries))
+    assert one_col(spark, texts, lambda c: T.preprocess_text(c, entries)) == steps
