@@ -31,3 +31,9 @@ def test_detect_language_job_covers_every_document(spark, sf001):
     out = articles.detect_language(spark, sf001)
     assert out.count() == spark.read.parquet(f"{sf001}/documents.parquet").count()
     assert {r[0] for r in out.select("lang").distinct().collect()} <= {"en", "fr", "de", "es", "und"}
+
+
+def test_a_text_is_split_once_for_all_languages(spark):
+    plan = spark.range(3).select(detect_language(F.concat(F.lit("the house "), F.col("id"))).alias("lang")) \
+        ._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
