@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswire.ml.classifiers import fit_hashed, hash_texts, stable_order
+from presswire.ml.classifiers import fit_settings, hash_texts, stable_order
 from presswire.operators.predictions import weighted_metrics
 
 
@@ -45,25 +45,33 @@ def cross_validate(corpus: DataFrame, kind: str, grid: list[dict], num_folds: in
 
     ``corpus`` holds article_id, cleaned_text, label and fold (rows with a
     null fold take no part).  Each setting is a dict with ``num_features``
-    and classifier parameters.  The texts are hashed once, for all widths, and
-    the fits run concurrently on the result.
+    and classifier parameters.  The texts are hashed once, for all widths.  The
+    settings of a width are fitted together, and widths and folds concurrently.
     """
     hashed = hash_texts(corpus.where(F.col("fold").isNotNull()), [setting["num_features"] for setting in grid], ["article_id", "label", "fold"])
     rows = stable_order(hashed).persist()
 
-    def one(task):
-        setting, fold = task
+    by_width: dict[int, list[int]] = {}
+    for i, setting in enumerate(grid):
+        by_width.setdefault(setting["num_features"], []).append(i)
+
+    def fit_and_score(task):
+        width, fold = task
         train = rows.where(F.col("fold") != fold)
         test = rows.where(F.col("fold") == fold)
-        params = {k: v for k, v in setting.items() if k != "num_features"}
-        trained = fit_hashed(train, kind, setting["num_features"], params)
-        n_test, f1 = weighted_f1(trained, test)
-        return {**setting, "fold": fold, "n_train": train.count(), "n_test": n_test, "f1": f1}
-
-    tasks = [(setting, fold) for setting in grid for fold in range(num_folds)]
+        params = [{k: v for k, v in grid[i].items() if k != "num_features"} for i in by_width[width]]
+        n_train, scored = train.count(), {}
+        for i, trained in zip(by_width[width], fit_settings(train, kind, width, params), strict=True):
+            n_test, f1 = weighted_f1(trained, test)
+            scored[i, fold] = {**grid[i], "fold": fold, "n_train": n_train, "n_test": n_test, "f1": f1}
+        return scored
+
+    # The widest take longest, so they start first.
+    tasks = [(width, fold) for width in sorted(by_width, reverse=True) for fold in range(num_folds)]
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            return list(pool.map(one, tasks))
+            results = {place: result for scored in pool.map(fit_and_score, tasks) for place, result in scored.items()}
+        return [results[place] for place in sorted(results)]
     finally:
         rows.unpersist()
 

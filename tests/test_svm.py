@@ -7,7 +7,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegressionModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from presswire.ml.svm import _packed, fit_one_vs_rest
+from presswire.ml.svm import _packed, fit_one_vs_rest, fit_penalties
 from presswire.session import shared_dir
 
 
@@ -55,3 +55,18 @@ def _packed_labels(rows):
     v = F.unwrap_udt("features")
     parts = rows.select("label_idx", F.sequence(F.lit(0), F.lit(2)).alias("place"), v["values"].alias("value"))
     return [r["label"] for r in parts.mapInArrow(_packed, "label binary, size binary, place binary, value binary").collect()]
+
+
+def test_penalties_fitted_together_share_their_passes(spark):
+    rows = _rows(spark)
+    jobs = lambda group: len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    alone = []
+    for group, reg_params in (("one", [0.1]), ("other", [0.01]), ("both", [0.1, 0.01])):
+        spark.sparkContext.setJobGroup(group, group)
+        models = fit_penalties(rows, 3, reg_params, max_iter=20, tol=1e-3)
+        if group != "both":
+            alone += models
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for own, shared in zip(alone, models, strict=True):
+        assert np.allclose(own.coefficientMatrix.toArray(), shared.coefficientMatrix.toArray(), atol=1e-6)
+    assert jobs("both") <= max(jobs("one"), jobs("other"))
